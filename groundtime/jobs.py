@@ -213,3 +213,108 @@ def normalize_belavia(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical unscheduled Belavia events of the stored fleet's registrations."""
     t = Tables(spark, folder)
     return _norm.normalize_belavia(_linkage(spark, folder), _norm.fleet_allow_list(t.aircraft))
+
+
+# ---- ingestion -------------------------------------------------------------
+
+
+def _ingest_sources(spark: SparkSession, folder: str):
+    from groundtime.plans.ingest import IngestSources
+
+    t = Tables(spark, folder)
+    return IngestSources(t.feed_files, t.sheet_cells, t.interruptions, t.aircraft, t.stored_events, t.file_log)
+
+
+def _ingest_params():
+    from groundtime.plans.ingest import IngestParams
+
+    return IngestParams(since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF)
+
+
+def _run_ingest(spark: SparkSession, folder: str):
+    from groundtime.plans.ingest import run_ingest
+    from groundtime.session import fresh_dir
+
+    return run_ingest(spark, _ingest_sources(spark, folder), _ingest_params(), fresh_dir(spark, "ingest"))
+
+
+def resolve_aircraft(spark: SparkSession, folder: str) -> DataFrame:
+    """Aircraft id and fleet type of every normalized row of the listing."""
+    from groundtime.operators.store import resolve_aircraft as _resolve
+
+    t = Tables(spark, folder)
+    link = _linkage(spark, folder)
+    rows = _norm.normalize_all(link, _norm.fleet_allow_list(t.aircraft))
+    return _resolve(rows, t.aircraft).select(
+        "source_file", "row_idx", "problem_id", "registration", "aircraft_id", "fleet_type", "in_scope", "error"
+    )
+
+
+def _insert_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    from groundtime.operators.store import insert_records as _insert
+    from groundtime.operators.store import resolve_aircraft as _resolve
+
+    t = Tables(spark, folder)
+    link = _linkage(spark, folder)
+    rows = _resolve(_norm.normalize_all(link, _norm.fleet_allow_list(t.aircraft)), t.aircraft)
+    return _insert(rows.where(F.col("in_scope")), t.stored_events)
+
+
+def insert_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert outcome of every in-scope normalized row of the listing."""
+    return _insert_outcomes(spark, folder).select(
+        "source_file", "row_idx", "problem_id", "event_description", "success", "status_code", "id"
+    )
+
+
+def explain_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable messages for the failed inserts of the listing."""
+    from groundtime.operators.store import explain_error as _explain
+
+    return _explain(_insert_outcomes(spark, folder))
+
+
+def ingest_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """One ingestion run over the default scan window; per-row outcomes."""
+    return spark.read.parquet(_run_ingest(spark, folder).outcome_path)
+
+
+def dead_letter_io(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected files of one ingestion run, read back from the dead-letter list."""
+    from groundtime.plans.ingest import read_dead_letter
+
+    return read_dead_letter(spark, _run_ingest(spark, folder).dead_letter_path)
+
+
+def append_run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger rows one ingestion run appended."""
+    return spark.read.parquet(_run_ingest(spark, folder).ledger_path)
+
+
+def reject_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of every candidate file: ok with its row count, rejected with why, or no feed."""
+    from groundtime.plans.ingest import file_rejects
+
+    t = Tables(spark, folder)
+    scanned = _listing.scan_month_folders(t.feed_files, DEFAULT_SINCE, DEFAULT_AS_OF)
+    files = _listing.retry_rejected(scanned, t.file_log, t.feed_files)
+    inputs = FeedInputs(t.feed_files, t.sheet_cells, files=files)
+    link = Linkage(inputs, t.interruptions)
+    rows = _norm.normalize_all(link, _norm.fleet_allow_list(t.aircraft))
+    counts = rows.select("source_file", "row_idx").distinct().groupBy("source_file").agg(F.count("*").alias("n"))
+    rejects = file_rejects(inputs)
+    out = (
+        inputs.routed.select("path", "feed")
+        .join(rejects.withColumnRenamed("source_file", "path"), "path", "left")
+        .join(counts.withColumnRenamed("source_file", "path"), "path", "left")
+    )
+    status = (
+        F.when(F.col("feed").isNull(), F.lit("no feed"))
+        .when(F.col("error").isNotNull(), F.lit("rejected"))
+        .otherwise(F.lit("ok"))
+    )
+    return out.select(
+        "path", "feed", status.alias("status"),
+        F.when(F.col("feed").isNotNull(), F.col("error")).alias("error"),
+        F.when(status == "ok", F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows"),
+    )

@@ -25,6 +25,7 @@ from groundtime.functions.text import (
     strip_station_suffix,
     text_to_html,
 )
+from groundtime.session import materialize
 from groundtime.sources.listing import route_by_path
 from groundtime.sources.sheets import SHEET_KEY, cell, data_rows, repair_klm_pilot_header, sheet_headers
 
@@ -225,8 +226,16 @@ class FeedInputs:
             routed = routed.join(files.select("path"), "path", "left_semi")
         self.routed = routed
         self.grid = repair_klm_pilot_header(cells)
-        self.headers = sheet_headers(self.grid)
+        self._headers: DataFrame | None = None
         self._problems: DataFrame | None = None
+        self._passing: DataFrame | None = None
+
+    @property
+    def headers(self) -> DataFrame:
+        """One row per sheet with a header, written once for every later use."""
+        if self._headers is None:
+            self._headers = materialize(sheet_headers(self.grid), "headers")
+        return self._headers
 
     @property
     def spark(self) -> SparkSession:
@@ -237,13 +246,16 @@ class FeedInputs:
 
     def problems(self) -> DataFrame:
         if self._problems is None:
-            self._problems = check_required_columns(self.routed, self.grid, self.headers)
+            self._problems = materialize(check_required_columns(self.routed, self.grid, self.headers), "problems")
         return self._problems
 
     def passing_files(self, feed: str) -> DataFrame:
         """Files of a feed with no missing sheet, header or column."""
-        bad = self.problems().select("source_file").distinct()
-        return self.files_of(feed).join(bad, "source_file", "left_anti")
+        if self._passing is None:
+            bad = self.problems().select("source_file").distinct()
+            files = self.routed.where(F.col("feed").isNotNull()).select(F.col("path").alias("source_file"), "feed")
+            self._passing = materialize(files.join(bad, "source_file", "left_anti"), "passing")
+        return self._passing.where(F.col("feed") == feed).select("source_file")
 
     def sheet_rows(self, feed: str, sheet: SheetCheck, only_passing: bool = True) -> DataFrame:
         """Data rows of one sheet of the feed's files."""
@@ -316,22 +328,43 @@ def _text(spec: FeedSpec, canonical: str) -> Column:
     return cell(name) if name else F.lit(None).cast("string")
 
 
+def _cell_columns(spec: FeedSpec) -> list[str]:
+    names = [spec.registration, spec.start[0], spec.release[0]]
+    names += [n for n in (spec.start[1], spec.release[1], spec.duration) if n]
+    names += list(spec.mapped.values())
+    return list(dict.fromkeys(names))
+
+
+def _raw(name: str | None) -> Column:
+    return F.col(f"`c:{name}`") if name else F.lit(None).cast("string")
+
+
 def feed_rows(inputs: FeedInputs, spec: FeedSpec, apply_filters: bool = True) -> DataFrame:
     """Canonical rows of one feed before enrichment, with timestamps kept.
 
     Keeps `cells` and `names` so the feed's own rules can read more cells.
     Without `apply_filters` the feed's row filters (fleet, event type, short
     registrations) are skipped, which gives every row with a registration.
+    Cells are looked up once in their own projection, so each parsing rule
+    reads a plain column.
     """
     rows = inputs.sheet_rows(spec.feed, spec.event_sheet)
-    reg = cell(spec.registration)
+    rows = rows.select(
+        "source_file", "sheet_idx", "row_idx", "cells", "names",
+        *[cell(n).alias(f"c:{n}") for n in _cell_columns(spec)],
+    )
+    reg = _raw(spec.registration)
     registration = registration_with_prefix(reg, spec.prefix) if spec.prefix else clean_key(reg)
-    start_ts = combine_date_time(cell(spec.start[0]), cell(spec.start[1]) if spec.start[1] else None, spec.layout)
+    start_ts = combine_date_time(_raw(spec.start[0]), _raw(spec.start[1]) if spec.start[1] else None, spec.layout)
     release_ts = combine_date_time(
-        cell(spec.release[0]), cell(spec.release[1]) if spec.release[1] else None, spec.layout
+        _raw(spec.release[0]), _raw(spec.release[1]) if spec.release[1] else None, spec.layout
     )
-    raw_duration = cell(spec.duration) if spec.duration else F.lit(None).cast("string")
-    station = clean_key(_text(spec, "station"))
+    mapped = {k: _raw(v) for k, v in spec.mapped.items()}
+
+    def text(canonical_name: str) -> Column:
+        return mapped.get(canonical_name, F.lit(None).cast("string"))
+
+    station = clean_key(text("station"))
     if spec.feed == "azul":
         station = strip_station_suffix(station)
     out = rows.select(
@@ -343,15 +376,15 @@ def feed_rows(inputs: FeedInputs, spec: FeedSpec, apply_filters: bool = True) ->
         registration.alias("registration"),
         start_ts.alias("start_ts"),
         release_ts.alias("release_ts"),
-        raw_duration.alias("raw_duration"),
+        _raw(spec.duration).alias("raw_duration"),
         station.alias("station"),
-        chapter_number(_text(spec, "chapter")).alias("chapter"),
-        clean_key(_text(spec, "log_number")).alias("log_number"),
-        _text(spec, "record_type").alias("record_type"),
-        _text(spec, "event_description").alias("event_description"),
-        _text(spec, "action_description").alias("action_description"),
-        _text(spec, "header").alias("header"),
-        clean_key(_text(spec, "flight_number")).alias("flight_number"),
+        chapter_number(text("chapter")).alias("chapter"),
+        clean_key(text("log_number")).alias("log_number"),
+        text("record_type").alias("record_type"),
+        text("event_description").alias("event_description"),
+        text("action_description").alias("action_description"),
+        text("header").alias("header"),
+        clean_key(text("flight_number")).alias("flight_number"),
         "cells",
         "names",
     ).where(F.col("registration").isNotNull())

@@ -21,7 +21,8 @@ from groundtime.functions.text import (
     strip_leading_zeros,
     strip_ws,
 )
-from groundtime.operators.feeds import AZUL, KLM, FeedInputs, feed_rows
+from groundtime.operators.feeds import AZUL, FEEDS, KLM, FeedInputs, feed_rows
+from groundtime.session import materialize
 from groundtime.sources.sheets import cell
 
 # Operator code of each feed in the interruption database.
@@ -213,11 +214,14 @@ class Linkage:
         self.inputs = inputs
         self.codes = dict(DEFAULT_OPERATOR_CODES if codes is None else codes)
         self.scanned = scan_interruptions(interruptions, None, list(self.codes.values()))
+        self._events: dict[str, DataFrame] = {}
+        self._pilots: dict[str, DataFrame] = {}
 
     def events(self, feed: str) -> DataFrame:
-        from groundtime.operators.feeds import FEEDS
-
-        return feed_rows(self.inputs, FEEDS[feed])
+        """A feed's rows before enrichment, written once per linkage."""
+        if feed not in self._events:
+            self._events[feed] = materialize(feed_rows(self.inputs, FEEDS[feed]), f"rows-{feed}")
+        return self._events[feed]
 
     def interruption_pairs(self, feed: str) -> DataFrame:
         return pair_by_day_registration_chapter(self.events(feed), self.scanned, self.codes)
@@ -226,9 +230,13 @@ class Linkage:
         return self.interruption_pairs("azul").unionByName(self.interruption_pairs("klm"))
 
     def pilot_pairs(self, feed: str) -> DataFrame:
-        if feed == "azul":
-            return pair_pilot_reports(self.events("azul"), azul_pilot_reports(self.inputs), compact=False)
-        return pair_pilot_reports(self.events("klm"), klm_pilot_reports(self.inputs), compact=True)
+        if feed not in self._pilots:
+            if feed == "azul":
+                pairs = pair_pilot_reports(self.events("azul"), azul_pilot_reports(self.inputs), compact=False)
+            else:
+                pairs = pair_pilot_reports(self.events("klm"), klm_pilot_reports(self.inputs), compact=True)
+            self._pilots[feed] = pairs
+        return self._pilots[feed]
 
     def match_pilot_reports(self) -> DataFrame:
         return self.pilot_pairs("azul").unionByName(self.pilot_pairs("klm"))

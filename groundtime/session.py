@@ -54,6 +54,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> Spar
         SparkSession.builder.master(master)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -62,3 +63,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> Spar
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .getOrCreate()
     )
+
+
+def materialize(df, label: str):
+    """Write a DataFrame under the work root and read it back.
+
+    Cuts the lineage and the plan at a shared, durable copy: later stages
+    reuse it without recomputation, and a lost executor costs only the
+    tasks reading it.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, f"stage/{label}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

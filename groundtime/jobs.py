@@ -318,3 +318,219 @@ def reject_report(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("feed").isNotNull(), F.col("error")).alias("error"),
         F.when(status == "ok", F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows"),
     )
+
+
+# ---- store and review --------------------------------------------------------
+
+
+def _store(spark: SparkSession, folder: str):
+    from groundtime.plans.review import Store
+
+    t = Tables(spark, folder)
+    return Store(t.stored_events, t.event_code_links, t.fail_codes, t.root_codes, t.component_suppliers,
+                 t.part_removals)
+
+
+def _typed(spark: SparkSession, folder: str) -> DataFrame:
+    from groundtime.operators.reconcile import scan_review_sheet as _scan
+
+    return _scan(Tables(spark, folder).review_rows)
+
+
+def scan_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Event columns of every stored event with a reference date."""
+    from groundtime.plans.review import scan_records as _scan
+
+    return _scan(Tables(spark, folder).stored_events, None, None)
+
+
+def scan_review_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The edited review sheet with typed dates and flags."""
+    return _typed(spark, folder)
+
+
+def html_to_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Plain review text of the rich-text fields of every stored event."""
+    from groundtime.functions.text import html_to_text as _h
+    from groundtime.operators.reconcile import RICH_TEXT_COLUMNS
+
+    return Tables(spark, folder).stored_events.select("id", *[_h(F.col(c)).alias(c) for c in RICH_TEXT_COLUMNS])
+
+
+def export_review(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide review table of every stored event with a reference date."""
+    from groundtime.plans.review import export_review as _export
+
+    return _export(_store(spark, folder), None, None)
+
+
+def write_review_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the review table as CSV under a timestamped name and reads it back."""
+    from groundtime.plans.review import export_review as _export, read_review_export, write_review_export as _write
+    from groundtime.session import fresh_dir
+
+    path = _write(_export(_store(spark, folder), None, None), fresh_dir(spark, "exports"))
+    return read_review_export(spark, path)
+
+
+def update_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored event after patching it from the review sheet."""
+    from groundtime.operators.reconcile import update_records as _update
+
+    events, _ = _update(_typed(spark, folder), Tables(spark, folder).stored_events)
+    return events
+
+
+def review_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored fields the review sheet would change, with old and new values."""
+    from groundtime.operators.reconcile import review_diff as _diff
+
+    return _diff(_typed(spark, folder), Tables(spark, folder).stored_events)
+
+
+def review_children(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct child records per event in the review sheet."""
+    from groundtime.operators.reconcile import review_children as _children
+
+    return _children(Tables(spark, folder).review_rows)
+
+
+def _codes(spark: SparkSession, folder: str) -> DataFrame:
+    from groundtime.operators.reconcile import code_names
+
+    t = Tables(spark, folder)
+    return code_names(t.fail_codes, t.root_codes)
+
+
+def links_to_add(spark: SparkSession, folder: str) -> DataFrame:
+    """Links the review sheet lists that the store lacks."""
+    from groundtime.operators.reconcile import links_to_add as _add
+
+    t = Tables(spark, folder)
+    added, _ = _add(_typed(spark, folder), t.stored_events, t.event_code_links, _codes(spark, folder))
+    return added
+
+
+def links_to_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored links of reviewed events whose code the sheet dropped."""
+    from groundtime.operators.reconcile import links_to_delete as _del
+
+    t = Tables(spark, folder)
+    return _del(_typed(spark, folder), t.stored_events, t.event_code_links, _codes(spark, folder))
+
+
+def links_only_in_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored links of reviewed events whose code id the resolved sheet lacks."""
+    from groundtime.operators.reconcile import links_only_in_store as _only
+
+    t = Tables(spark, folder)
+    return _only(_typed(spark, folder), t.stored_events, t.event_code_links, _codes(spark, folder))
+
+
+def delete_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The link table after deleting the links the sheet dropped."""
+    from groundtime.operators.reconcile import delete_records as _delete, links_to_delete as _del
+
+    t = Tables(spark, folder)
+    gone = _del(_typed(spark, folder), t.stored_events, t.event_code_links, _codes(spark, folder))
+    return _delete(t.event_code_links, gone).select("id", "event_id", "code_id", "relation")
+
+
+def upsert_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The supplier table after upserting the sheet's supplier names."""
+    from groundtime.operators.reconcile import sheet_suppliers, upsert_by_name as _upsert
+
+    t = Tables(spark, folder)
+    return _upsert(t.component_suppliers.select("id", "name"), sheet_suppliers(t.review_rows), "s")
+
+
+def upsert_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Part removals after updating known ones and inserting new ones."""
+    from groundtime.operators.reconcile import upsert_by_id as _upsert
+
+    t = Tables(spark, folder)
+    return _upsert(_typed(spark, folder), t.stored_events, t.part_removals)
+
+
+def sync_fail_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fail-code links after making each reviewed event's codes equal the sheet's."""
+    from groundtime.operators.reconcile import sync_fail_codes as _sync
+
+    t = Tables(spark, folder)
+    links, _, _ = _sync(_typed(spark, folder), t.stored_events, t.event_code_links, t.fail_codes)
+    return links
+
+
+def sync_root_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Root-code links after cleaning and upserting the sheet's codes and suppliers."""
+    from groundtime.operators.reconcile import sync_root_codes as _sync
+
+    t = Tables(spark, folder)
+    links, _, _, _ = _sync(_typed(spark, folder), t.stored_events, t.event_code_links, t.root_codes,
+                           t.component_suppliers)
+    return links
+
+
+def sync_part_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """Part removals after update, insert and deletion from the sheet."""
+    from groundtime.operators.reconcile import sync_part_removals as _sync
+
+    t = Tables(spark, folder)
+    return _sync(_typed(spark, folder), t.stored_events, t.part_removals)
+
+
+def apply_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies the whole review sheet to the store; returns the events written."""
+    from groundtime.plans.review import apply_review as _apply
+    from groundtime.session import fresh_dir
+
+    t = Tables(spark, folder)
+    return _apply(spark, t.review_rows, _store(spark, folder), fresh_dir(spark, "review")).events
+
+
+def sparse_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """One JSON payload per stored event with only its supplied fields."""
+    from groundtime.functions.payload import sparse_payload as _payload
+
+    return _payload(Tables(spark, folder).stored_events)
+
+
+def pad_chapter(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-digit chapters of the review sheet's root codes."""
+    from groundtime.functions.text import pad_chapter as _pad
+
+    raw = Tables(spark, folder).review_rows.select(F.col("root_code_chapter").alias("raw")).distinct()
+    return raw.select("raw", _pad(F.col("raw")).alias("chapter"))
+
+
+def null_sentinels(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned root-code and supplier names of the review sheet."""
+    from groundtime.functions.text import null_sentinel
+
+    r = Tables(spark, folder).review_rows
+    pairs = r.select(F.lit("root_code_name").alias("column"), F.col("root_code_name").alias("raw")).unionByName(
+        r.select(F.lit("root_code_supplier_name").alias("column"), F.col("root_code_supplier_name").alias("raw"))
+    ).distinct()
+    return pairs.select("column", "raw", null_sentinel(F.col("raw")).alias("value"))
+
+
+def null_placeholder_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Part and serial numbers with placeholder texts nulled."""
+    from groundtime.functions.text import null_placeholder_part as _np
+
+    return Tables(spark, folder).part_removals.select(
+        "id", *[_np(F.col(c)).alias(c) for c in ["part_on", "serial_off", "serial_on"]]
+    )
+
+
+def parse_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Review-sheet flag cells read as booleans."""
+    from groundtime.functions.text import parse_flag as _flag
+
+    r = Tables(spark, folder).review_rows
+    cols = ["chargeable", "part_removal_pool", "part_removal_spares_list"]
+    pairs = None
+    for c in cols:
+        p = r.select(F.lit(c).alias("column"), F.col(c).alias("raw"))
+        pairs = p if pairs is None else pairs.unionByName(p)
+    return pairs.distinct().select("column", "raw", _flag(F.col("raw")).alias("flag"))

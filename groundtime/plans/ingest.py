@@ -167,7 +167,7 @@ def run_ingest(spark: SparkSession, src: IngestSources, params: IngestParams, ou
     events_path = f"{out_dir}/stored_events"
     new_events(written, run_time).write.mode("errorifexists").parquet(events_path)
     dead_letter_path = f"{out_dir}/dead_letter"
-    rejects.coalesce(1).write.mode("errorifexists").option("sep", ";").option("header", True).csv(dead_letter_path)
+    rejects.write.mode("errorifexists").option("sep", ";").option("header", True).csv(dead_letter_path)
     stats = written.agg(F.count_if(F.col("success")).alias("ins")).first()
     any_reject = spark.read.schema(REJECT_SCHEMA).option("sep", ";").option("header", True).csv(
         dead_letter_path

@@ -534,3 +534,128 @@ def parse_flag(spark: SparkSession, folder: str) -> DataFrame:
         p = r.select(F.lit(c).alias("column"), F.col(c).alias("raw"))
         pairs = p if pairs is None else pairs.unionByName(p)
     return pairs.distinct().select("column", "raw", _flag(F.col("raw")).alias("flag"))
+
+
+# ---- correlation and feed checks ---------------------------------------------
+
+
+def correlate_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Match rows of every feed and month of the listing."""
+    from groundtime.plans.correlate import correlate
+
+    return correlate(_linkage(spark, folder))
+
+
+def match_table_io(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the match tables per feed and month, then reads them back."""
+    from groundtime.plans.correlate import correlate, read_match_tables, write_match_tables
+    from groundtime.session import fresh_dir
+
+    path = fresh_dir(spark, "match-tables")
+    write_match_tables(correlate(_linkage(spark, folder)), path)
+    return read_match_tables(spark, path)
+
+
+def _normalized(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return _norm.normalize_all(_linkage(spark, folder), _norm.fleet_allow_list(t.aircraft))
+
+
+def feed_event_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Downtime events reported by more than one feed row."""
+    from groundtime.plans.feed_quality import feed_event_duplicates as _dups
+
+    return _dups(_normalized(spark, folder))
+
+
+def event_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows grouped into events linked by start or work order."""
+    from groundtime.plans.feed_quality import event_identity_clusters as _clusters
+    from groundtime.session import ensure_checkpoint_dir, materialize
+
+    ensure_checkpoint_dir(spark)
+    return _clusters(materialize(_normalized(spark, folder), "normalized"))
+
+
+# ---- store reports ---------------------------------------------------------------
+
+
+def downtime_by_aircraft_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored downtime per aircraft and start month."""
+    from groundtime.plans.analytics import downtime_by_aircraft_month as _f
+
+    return _f(Tables(spark, folder).stored_events)
+
+
+def aircraft_oos_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-service hours per aircraft and month, overlaps counted once."""
+    from groundtime.plans.analytics import aircraft_oos_hours as _f
+
+    return _f(Tables(spark, folder).stored_events)
+
+
+def store_interruption_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of stored events with a matching interruption per operator and month."""
+    from groundtime.plans.analytics import store_interruption_coverage as _f
+
+    t = Tables(spark, folder)
+    return _f(t.stored_events, t.interruptions)
+
+
+def repeat_defects(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored events repeating a defect of the same aircraft system within 240 hours."""
+    from groundtime.plans.analytics import repeat_defects as _f
+
+    return _f(Tables(spark, folder).stored_events)
+
+
+def open_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored events still out of service at the default as-of time."""
+    from groundtime.plans.analytics import open_events as _f
+
+    return _f(Tables(spark, folder).stored_events)
+
+
+def top_fail_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten fail codes on most stored events per chapter."""
+    from groundtime.plans.analytics import top_fail_codes as _f
+
+    t = Tables(spark, folder)
+    return _f(t.event_code_links, t.stored_events, t.fail_codes)
+
+
+def supplier_downtime(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored downtime per supplier through root codes."""
+    from groundtime.plans.analytics import supplier_downtime as _f
+
+    t = Tables(spark, folder)
+    return _f(t.event_code_links, t.stored_events, t.root_codes, t.component_suppliers)
+
+
+def downtime_by_chapter(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored downtime per operator, chapter and year."""
+    from groundtime.plans.analytics import downtime_by_chapter as _f
+
+    return _f(Tables(spark, folder).stored_events)
+
+
+def orphan_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored links pointing at missing events or codes."""
+    from groundtime.plans.analytics import orphan_links as _f
+
+    t = Tables(spark, folder)
+    return _f(t.event_code_links, t.stored_events, t.fail_codes, t.root_codes)
+
+
+def approx_distinct_tails(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct tails with interruptions per operator and month."""
+    from groundtime.plans.analytics import approx_distinct_tails as _f
+
+    return _f(Tables(spark, folder).interruptions)
+
+
+def approx_downtime_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate downtime percentiles per operator."""
+    from groundtime.plans.analytics import approx_downtime_quantiles as _f
+
+    return _f(Tables(spark, folder).stored_events)

@@ -659,3 +659,72 @@ def approx_downtime_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     from groundtime.plans.analytics import approx_downtime_quantiles as _f
 
     return _f(Tables(spark, folder).stored_events)
+
+
+# ---- reference SQL ------------------------------------------------------------
+# DuckDB statements over the input tables (registered under their names) that
+# state exactly what some jobs above return; the tests compare both.
+
+SPLIT_PROBLEM_ACTION_SQL = """
+SELECT problem_id,
+  CASE WHEN instr(narrative, 'PROB:') > 0 AND instr(narrative, 'ACTION:') > 0
+       THEN substr(narrative, 1, instr(narrative, 'ACTION:') - 1) ELSE narrative END AS description,
+  CASE WHEN instr(narrative, 'PROB:') > 0 AND instr(narrative, 'ACTION:') > 0
+       THEN substr(narrative, instr(narrative, 'ACTION:')) ELSE narrative END AS action
+FROM interruptions
+"""
+
+ROUTE_BY_PATH_SQL = """
+SELECT path, feed, CASE WHEN feed IS NULL THEN 'no parser for this file' END AS error
+FROM (SELECT path,
+  CASE WHEN contains(path, 'AZUL') THEN 'azul' WHEN contains(path, 'WIDEROE') THEN 'wideroe'
+       WHEN contains(path, 'AIR ASTANA') THEN 'astana' WHEN contains(path, 'HELVETIC AIRWAYS') THEN 'helvetic'
+       WHEN contains(path, 'BELAVIA') THEN 'belavia' WHEN contains(path, 'KLM CITYHOPPER') THEN 'klm' END AS feed
+  FROM feed_files)
+"""
+
+SCAN_RECORDS_SQL = """
+SELECT id, name, aircraft_id, registration, start_date, reference_date
+FROM stored_events WHERE reference_date IS NOT NULL
+"""
+
+NULL_PLACEHOLDER_PARTS_SQL = """
+SELECT id,
+  CASE WHEN regexp_full_match(part_on, '[A-z\\\\/\\- ]+') THEN NULL ELSE part_on END AS part_on,
+  CASE WHEN regexp_full_match(serial_off, '[A-z\\\\/\\- ]+') THEN NULL ELSE serial_off END AS serial_off,
+  CASE WHEN regexp_full_match(serial_on, '[A-z\\\\/\\- ]+') THEN NULL ELSE serial_on END AS serial_on
+FROM part_removals
+"""
+
+PARSE_FLAG_SQL = """
+SELECT DISTINCT "column", raw, COALESCE(raw IN ('True', 'true', '1', 'Verdadeiro'), false) AS flag
+FROM (SELECT 'chargeable' AS "column", chargeable AS raw FROM review_rows
+      UNION ALL SELECT 'part_removal_pool', part_removal_pool FROM review_rows
+      UNION ALL SELECT 'part_removal_spares_list', part_removal_spares_list FROM review_rows)
+"""
+
+NULL_SENTINELS_SQL = """
+SELECT "column", raw,
+  CASE WHEN v = '' OR v IN ('NOT CLASSIFIED', 'N/A', '0', 'NI') THEN NULL ELSE v END AS value
+FROM (SELECT DISTINCT "column", raw, upper(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')) AS v
+      FROM (SELECT 'root_code_name' AS "column", root_code_name AS raw FROM review_rows
+            UNION ALL SELECT 'root_code_supplier_name', root_code_supplier_name FROM review_rows))
+"""
+
+PAD_CHAPTER_SQL = """
+SELECT raw,
+  CASE WHEN regexp_full_match(t, '[0-9]+(\\.[0-9]*)?')
+       THEN CASE WHEN length(w) = 1 THEN '0' || w ELSE w END END AS chapter
+FROM (SELECT raw, t, regexp_replace(regexp_extract(t, '^([0-9]+)', 1), '^0+([0-9])', '\\1') AS w
+      FROM (SELECT DISTINCT root_code_chapter AS raw, regexp_replace(root_code_chapter, '^\\s+|\\s+$', '', 'g') AS t
+            FROM review_rows))
+"""
+
+HTML_TO_TEXT_SQL = "SELECT id, " + ", ".join(
+    f"regexp_replace(regexp_replace({c}, '(?i)<br\\s*/?>', ' // ', 'g'), '<[^>\\n]*>', '', 'g') AS {c}"
+    for c in [
+        "header", "event_description", "action_description", "solution_description", "support_comments",
+        "troubleshooting_status", "engineering_comments", "return_to_service_comments", "meeting_comments",
+        "materials_comments", "quality_comments",
+    ]
+) + " FROM stored_events"

@@ -291,14 +291,14 @@ def check_required_columns(routed: DataFrame, grid: DataFrame, headers: DataFram
     checks = routed.where(F.col("feed").isNotNull()).select(F.col("path").alias("source_file"), "feed").join(
         F.broadcast(_check_table(spark)), "feed"
     )
-    sheets = grid.select("source_file", "sheet_idx", "sheet").distinct()
+    sheets = headers.select("source_file", "sheet_idx", "sheet")
     by_name = checks.where(F.col("want_name").isNotNull()).join(
         sheets, (checks["source_file"] == sheets["source_file"]) & (checks["want_name"] == sheets["sheet"]), "left"
     ).select(checks["*"], sheets["sheet_idx"], sheets["sheet"])
     by_idx = checks.where(F.col("want_idx").isNotNull()).join(
         sheets, (checks["source_file"] == sheets["source_file"]) & (checks["want_idx"] == sheets["sheet_idx"]), "left"
     ).select(checks["*"], sheets["sheet_idx"], sheets["sheet"])
-    found = by_name.unionByName(by_idx).join(headers, SHEET_KEY, "left")
+    found = by_name.unionByName(by_idx).join(headers.drop("sheet"), SHEET_KEY, "left")
     sheet = F.coalesce(F.col("sheet"), F.col("label"))
     no_header = found.where(F.col("header_row_idx").isNull()).select(
         "source_file", "feed", sheet.alias("sheet"), F.lit("no header").alias("problem"),

@@ -53,7 +53,11 @@ UPDATABLE_COLUMNS = [
     "quality_classification", "quality_comments", "corrective_document",
 ]
 FAIL, ROOT = "fail_code", "root_code"
-SHEET_ORDER = F.struct("sheet_file", "row_idx")
+
+
+def sheet_order() -> Column:
+    """Ordering of sheet rows: by sheet file, then row index."""
+    return F.struct("sheet_file", "row_idx")
 
 
 def scan_review_sheet(review: DataFrame) -> DataFrame:
@@ -73,7 +77,7 @@ def _supplied(c: Column) -> Column:
 def first_sheet_rows(typed: DataFrame) -> DataFrame:
     """Per event id, the sheet row with the lowest (sheet_file, row_idx)."""
     return typed.groupBy("event_id").agg(
-        F.min_by(F.struct(*UPDATABLE_COLUMNS), SHEET_ORDER).alias("s")
+        F.min_by(F.struct(*UPDATABLE_COLUMNS), sheet_order()).alias("s")
     ).select("event_id", "s.*")
 
 
@@ -272,7 +276,7 @@ def upsert_root_codes(typed: DataFrame, root_codes: DataFrame, suppliers: DataFr
     """Root-code table after the sheet's first row per name sets new or non-null values."""
     rows = _clean_roots(typed).where(F.col("root_name").isNotNull())
     first = rows.groupBy("root_name").agg(
-        F.min_by(F.struct("root_chapter", "root_supplier"), SHEET_ORDER).alias("f")
+        F.min_by(F.struct("root_chapter", "root_supplier"), sheet_order()).alias("f")
     ).select(F.col("root_name").alias("name"), F.col("f.root_chapter").alias("s_chapter"),
              F.col("f.root_supplier").alias("s_supplier"))
     sup = suppliers.select(F.col("id").alias("s_supplier_id"), F.col("name").alias("s_supplier"))
@@ -334,7 +338,7 @@ def sheet_removals(typed: DataFrame, stored: DataFrame) -> DataFrame:
         F.col("part_removal_spares_list").alias("spares_list"),
     ).where(F.col("name").isNotNull())
     return cleaned.groupBy("event_id", "name").agg(
-        F.min_by(F.struct("part_on", "serial_off", "serial_on", "pool", "spares_list"), SHEET_ORDER).alias("r")
+        F.min_by(F.struct("part_on", "serial_off", "serial_on", "pool", "spares_list"), sheet_order()).alias("r")
     ).select("event_id", "name", "r.*")
 
 

@@ -25,6 +25,7 @@ from groundtime.operators.store import (
     resolve_aircraft,
 )
 from groundtime.plans.normalize import fleet_allow_list, normalize_all
+from groundtime.session import materialize
 from groundtime.sources import listing as L
 
 INSERTED = "inserted"
@@ -76,7 +77,7 @@ def file_rejects(inputs: FeedInputs) -> DataFrame:
     """
     routed = inputs.routed
     no_feed = routed.where(F.col("feed").isNull()).select(F.col("path").alias("source_file"), "error")
-    readable = inputs.grid.select("source_file").distinct()
+    readable = inputs.headers.select("source_file").distinct()
     with_feed = routed.where(F.col("feed").isNotNull()).select(F.col("path").alias("source_file"))
     unreadable = with_feed.join(readable, "source_file", "left_anti").select(
         "source_file", F.lit(UNREADABLE).alias("error")
@@ -92,7 +93,7 @@ def plan_ingest(src: IngestSources, params: IngestParams) -> tuple[DataFrame, Da
     inputs = FeedInputs(src.listing, src.cells, files=candidates)
     link = Linkage(inputs, src.interruptions, params.operator_codes or DEFAULT_OPERATOR_CODES)
     allow = params.belavia_allow if params.belavia_allow is not None else fleet_allow_list(src.aircraft)
-    resolved = resolve_aircraft(normalize_all(link, allow), src.aircraft)
+    resolved = materialize(resolve_aircraft(normalize_all(link, allow), src.aircraft), "resolved")
     unknown = resolved.where(F.col("aircraft_id").isNull()).select(
         "source_file", F.lit(UNKNOWN_REGISTRATION).alias("error")
     )

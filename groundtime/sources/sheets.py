@@ -35,17 +35,23 @@ def header_name(cell: Column) -> Column:
 
 
 def sheet_headers(grid: DataFrame) -> DataFrame:
-    """One row per sheet that has a header: (source_file, sheet_idx, header_row_idx, names).
+    """One row per sheet: (source_file, sheet_idx, sheet, header_row_idx, names).
 
-    The header is the lowest row with at least five non-blank cells. min_by is
-    combined map-side, so only one small row per sheet is shuffled.
+    The header is the lowest row with at least five non-blank cells; sheets
+    without one keep a null header_row_idx, so the same single aggregation
+    also lists every sheet. min_by is combined map-side, so only one small
+    row per sheet and task is shuffled.
     """
+    qualifies = filled_cells(F.col("cells")) >= MIN_HEADER_CELLS
     return (
-        grid.where(filled_cells(F.col("cells")) >= MIN_HEADER_CELLS)
-        .groupBy(*SHEET_KEY)
-        .agg(F.min_by(F.struct("row_idx", "cells"), F.col("row_idx")).alias("h"))
+        grid.groupBy(*SHEET_KEY)
+        .agg(
+            F.first("sheet").alias("sheet"),
+            F.min_by(F.when(qualifies, F.struct("row_idx", "cells")), F.when(qualifies, F.col("row_idx"))).alias("h"),
+        )
         .select(
             *SHEET_KEY,
+            "sheet",
             F.col("h.row_idx").alias("header_row_idx"),
             F.transform("h.cells", header_name).alias("names"),
         )
@@ -58,8 +64,9 @@ def data_rows(grid: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     Adds header_row_idx and names. Sheets without a header give no rows.
     """
     headers = sheet_headers(grid) if headers is None else headers
+    found = headers.where(F.col("header_row_idx").isNotNull()).drop("sheet")
     rows = grid.where(filled_cells(F.col("cells")) > 0)
-    return rows.join(headers, SHEET_KEY, "inner").where(F.col("row_idx") > F.col("header_row_idx"))
+    return rows.join(found, SHEET_KEY, "inner").where(F.col("row_idx") > F.col("header_row_idx"))
 
 
 def cell(name: str) -> Column:

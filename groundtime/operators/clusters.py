@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 from groundtime.session import materialize
 
 MAX_ROUNDS = 64
+HOPS_PER_ROUND = 2
+
+
+def _spread(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """One hop: each hub takes its nodes' smallest label and offers it back."""
+    hub_label = edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
+    offered = edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("offer"))
+    return labels.join(offered, "node", "left").select(
+        "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+    )
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_cols: list[str]) -> DataFrame:
@@ -28,11 +38,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_cols: list[str
     labels = materialize(nodes.select(node.alias("node"), node.alias("label")), "cc-labels")
     e = materialize(edges.select(node.alias("node"), "hub").distinct(), "cc-edges")
     for _ in range(MAX_ROUNDS):
-        hub_label = e.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        offered = e.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("offer"))
-        nxt = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
+        nxt = labels
+        for _hop in range(HOPS_PER_ROUND):
+            nxt = _spread(nxt, e)
         nxt = materialize(nxt, "cc-labels")
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         labels = nxt

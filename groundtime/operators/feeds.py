@@ -26,7 +26,7 @@ from groundtime.functions.text import (
     text_to_html,
 )
 from groundtime.session import materialize
-from groundtime.sources.listing import route_by_path
+from groundtime.sources.listing import feed_of, route_by_path
 from groundtime.sources.sheets import SHEET_KEY, cell, data_rows, repair_klm_pilot_header, sheet_headers
 
 
@@ -229,6 +229,7 @@ class FeedInputs:
         self._headers: DataFrame | None = None
         self._problems: DataFrame | None = None
         self._passing: DataFrame | None = None
+        self._feed_rows: DataFrame | None = None
 
     @property
     def headers(self) -> DataFrame:
@@ -249,25 +250,52 @@ class FeedInputs:
             self._problems = materialize(check_required_columns(self.routed, self.grid, self.headers), "problems")
         return self._problems
 
-    def passing_files(self, feed: str) -> DataFrame:
-        """Files of a feed with no missing sheet, header or column."""
+    def _passing_all(self) -> DataFrame:
         if self._passing is None:
             bad = self.problems().select("source_file").distinct()
             files = self.routed.where(F.col("feed").isNotNull()).select(F.col("path").alias("source_file"), "feed")
             self._passing = materialize(files.join(bad, "source_file", "left_anti"), "passing")
-        return self._passing.where(F.col("feed") == feed).select("source_file")
+        return self._passing
+
+    def passing_files(self, feed: str) -> DataFrame:
+        """Files of a feed with no missing sheet, header or column."""
+        return self._passing_all().where(F.col("feed") == feed).select("source_file")
 
     def sheet_rows(self, feed: str, sheet: SheetCheck, only_passing: bool = True) -> DataFrame:
         """Data rows of one sheet of the feed's files."""
-        rows = self.grid
-        if sheet.sheet_name is not None:
-            rows = rows.where(F.col("sheet") == sheet.sheet_name)
-        else:
-            rows = rows.where(F.col("sheet_idx") == sheet.sheet_idx)
-        files = self.passing_files(feed) if only_passing else self.files_of(feed)
-        rows = rows.join(files, "source_file", "left_semi")
+        if only_passing:
+            return self.feed_sheet_rows().where(F.col("feed") == feed).where(_sheet_match(sheet)).drop("feed")
+        rows = self.grid.where(_sheet_match(sheet)).join(self.files_of(feed), "source_file", "left_semi")
         return data_rows(rows, self.headers)
 
+    def feed_sheet_rows(self) -> DataFrame:
+        """Data rows of every feed's event and pilot sheets in passing files.
+
+        One pass over the grid selects the sheets each file's feed reads (the
+        feed follows from the path, so no join is needed to pick sheets),
+        keeps passing files and attaches headers; the result is written once
+        and every feed reads its part of it.
+        """
+        if self._feed_rows is None:
+            feed = feed_of(F.col("source_file"))
+            wanted = None
+            for spec in FEEDS.values():
+                for check in (spec.event_sheet, spec.pilot_sheet):
+                    if check is None:
+                        continue
+                    cond = (feed == spec.feed) & _sheet_match(check)
+                    wanted = cond if wanted is None else wanted | cond
+            passing = self._passing_all().select("source_file")
+            rows = self.grid.where(wanted).join(passing, "source_file", "left_semi")
+            self._feed_rows = materialize(data_rows(rows, self.headers).withColumn("feed", feed), "feed-rows")
+        return self._feed_rows
+
+
+def _sheet_match(sheet: SheetCheck) -> Column:
+    if sheet.sheet_name is not None:
+        return F.col("sheet") == sheet.sheet_name
+    return F.col("sheet_idx") == sheet.sheet_idx
+
 
 def _check_table(spark: SparkSession) -> DataFrame:
     rows = []

@@ -214,14 +214,22 @@ class Linkage:
         self.inputs = inputs
         self.codes = dict(DEFAULT_OPERATOR_CODES if codes is None else codes)
         self.scanned = scan_interruptions(interruptions, None, list(self.codes.values()))
-        self._events: dict[str, DataFrame] = {}
+        self._events: DataFrame | None = None
         self._pilots: dict[str, DataFrame] = {}
 
+    def all_events(self) -> DataFrame:
+        """Every feed's rows before enrichment, built in one job and written once."""
+        if self._events is None:
+            parts = [feed_rows(self.inputs, spec) for spec in FEEDS.values()]
+            union = parts[0]
+            for p in parts[1:]:
+                union = union.unionByName(p)
+            self._events = materialize(union, "feed-events")
+        return self._events
+
     def events(self, feed: str) -> DataFrame:
-        """A feed's rows before enrichment, written once per linkage."""
-        if feed not in self._events:
-            self._events[feed] = materialize(feed_rows(self.inputs, FEEDS[feed]), f"rows-{feed}")
-        return self._events[feed]
+        """A feed's rows before enrichment."""
+        return self.all_events().where(F.col("feed") == feed)
 
     def interruption_pairs(self, feed: str) -> DataFrame:
         return pair_by_day_registration_chapter(self.events(feed), self.scanned, self.codes)

@@ -27,14 +27,17 @@ from groundtime.sources.tables import Tables
 DEFAULT_SINCE = _dt.date(2021, 1, 1)
 DEFAULT_AS_OF = _dt.date(2026, 12, 31)
 
+# Feeds that have match tables; Astana and Belavia rows are never linked.
+CORRELATED_FEEDS = ["azul", "klm", "wideroe", "helvetic"]
 
-def _inputs(spark: SparkSession, folder: str) -> tuple[Tables, FeedInputs]:
+
+def _inputs(spark: SparkSession, folder: str, feeds: list[str] | None = None) -> tuple[Tables, FeedInputs]:
     t = Tables(spark, folder)
-    return t, FeedInputs(t.feed_files, t.sheet_cells)
+    return t, FeedInputs(t.feed_files, t.sheet_cells, feeds=feeds)
 
 
-def _linkage(spark: SparkSession, folder: str) -> Linkage:
-    t, inputs = _inputs(spark, folder)
+def _linkage(spark: SparkSession, folder: str, feeds: list[str] | None = None) -> Linkage:
+    t, inputs = _inputs(spark, folder, feeds)
     return Linkage(inputs, t.interruptions)
 
 
@@ -157,27 +160,27 @@ def scan_interruptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_interruptions(spark: SparkSession, folder: str) -> DataFrame:
     """Azul and KLM rows paired with interruptions on day, tail and chapter."""
-    return _linkage(spark, folder).match_interruptions()
+    return _linkage(spark, folder, ["azul", "klm"]).match_interruptions()
 
 
 def match_pilot_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Azul and KLM rows paired with pilot reports of the same file."""
-    return _linkage(spark, folder).match_pilot_reports()
+    return _linkage(spark, folder, ["azul", "klm"]).match_pilot_reports()
 
 
 def match_by_work_order(spark: SparkSession, folder: str) -> DataFrame:
     """Wideroe rows paired with interruptions on work order."""
-    return _linkage(spark, folder).match_by_work_order()
+    return _linkage(spark, folder, ["wideroe"]).match_by_work_order()
 
 
 def match_either_key(spark: SparkSession, folder: str) -> DataFrame:
     """Helvetic rows paired by work order or by day, tail and chapter."""
-    return _linkage(spark, folder).match_either_key()
+    return _linkage(spark, folder, ["helvetic"]).match_either_key()
 
 
 def block_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Cause shares and comments of every Astana block."""
-    _, inputs = _inputs(spark, folder)
+    _, inputs = _inputs(spark, folder, ["astana"])
     return _block_breakdown(inputs)
 
 
@@ -186,33 +189,33 @@ def block_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_azul(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical Azul events with interruption and logbook links."""
-    return _norm.normalize_azul(_linkage(spark, folder))
+    return _norm.normalize_azul(_linkage(spark, folder, ["azul"]))
 
 
 def normalize_wideroe(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical Wideroe events with work-order interruption links."""
-    return _norm.normalize_wideroe(_linkage(spark, folder))
+    return _norm.normalize_wideroe(_linkage(spark, folder, ["wideroe"]))
 
 
 def normalize_helvetic(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical Helvetic events with fallback texts and interruption links."""
-    return _norm.normalize_helvetic(_linkage(spark, folder))
+    return _norm.normalize_helvetic(_linkage(spark, folder, ["helvetic"]))
 
 
 def normalize_astana(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical Astana events, one per block."""
-    return _norm.normalize_astana(_linkage(spark, folder))
+    return _norm.normalize_astana(_linkage(spark, folder, ["astana"]))
 
 
 def normalize_klm(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical KLM E195E2 events with interruption and pilot-report links."""
-    return _norm.normalize_klm(_linkage(spark, folder))
+    return _norm.normalize_klm(_linkage(spark, folder, ["klm"]))
 
 
 def normalize_belavia(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical unscheduled Belavia events of the stored fleet's registrations."""
     t = Tables(spark, folder)
-    return _norm.normalize_belavia(_linkage(spark, folder), _norm.fleet_allow_list(t.aircraft))
+    return _norm.normalize_belavia(_linkage(spark, folder, ["belavia"]), _norm.fleet_allow_list(t.aircraft))
 
 
 # ---- ingestion -------------------------------------------------------------
@@ -543,7 +546,7 @@ def correlate_month(spark: SparkSession, folder: str) -> DataFrame:
     """Match rows of every feed and month of the listing."""
     from groundtime.plans.correlate import correlate
 
-    return correlate(_linkage(spark, folder))
+    return correlate(_linkage(spark, folder, CORRELATED_FEEDS))
 
 
 def match_table_io(spark: SparkSession, folder: str) -> DataFrame:
@@ -552,7 +555,7 @@ def match_table_io(spark: SparkSession, folder: str) -> DataFrame:
     from groundtime.session import fresh_dir
 
     path = fresh_dir(spark, "match-tables")
-    write_match_tables(correlate(_linkage(spark, folder)), path)
+    write_match_tables(correlate(_linkage(spark, folder, CORRELATED_FEEDS)), path)
     return read_match_tables(spark, path)
 
 

@@ -220,10 +220,14 @@ class FeedInputs:
     once per plan; every feed reads the same lazily built frames.
     """
 
-    def __init__(self, listing: DataFrame, cells: DataFrame, files: DataFrame | None = None):
+    def __init__(self, listing: DataFrame, cells: DataFrame, files: DataFrame | None = None,
+                 feeds: list[str] | None = None):
         routed = route_by_path(listing)
         if files is not None:
             routed = routed.join(files.select("path"), "path", "left_semi")
+        self.feeds = list(FEEDS) if feeds is None else list(feeds)
+        if feeds is not None:
+            routed = routed.where(F.col("feed").isin(*self.feeds))
         self.routed = routed
         self.grid = repair_klm_pilot_header(cells)
         self._headers: DataFrame | None = None
@@ -279,7 +283,7 @@ class FeedInputs:
         if self._feed_rows is None:
             feed = feed_of(F.col("source_file"))
             wanted = None
-            for spec in FEEDS.values():
+            for spec in (FEEDS[f] for f in self.feeds):
                 for check in (spec.event_sheet, spec.pilot_sheet):
                     if check is None:
                         continue

@@ -220,7 +220,7 @@ class Linkage:
     def all_events(self) -> DataFrame:
         """Every feed's rows before enrichment, built in one job and written once."""
         if self._events is None:
-            parts = [feed_rows(self.inputs, spec) for spec in FEEDS.values()]
+            parts = [feed_rows(self.inputs, FEEDS[f]) for f in self.inputs.feeds]
             union = parts[0]
             for p in parts[1:]:
                 union = union.unionByName(p)

@@ -8,13 +8,22 @@ import duckdb
 import pytest
 
 from groundtime import jobs
-from groundtime.operators.clusters import connected_components
+from groundtime.operators.clusters import component_roots, connected_components
 from groundtime.plans import analytics
 
 TABLES = ["interruptions", "stored_events", "fail_codes", "root_codes", "component_suppliers", "event_code_links",
           "part_removals", "review_rows", "feed_files"]
 
 
+def test_a_long_chain_is_one_component(spark):
+    chain = list(range(1000))
+    random.Random(3).shuffle(chain)
+    links = spark.createDataFrame(list(zip(chain, chain[1:])), "node long, other long")
+    roots = component_roots(links).collect()
+    assert len(roots) == 999
+    assert {r.root for r in roots} == {0}
+
+
 def test_components_match_union_find(spark):
     random.seed(3)
     nodes = [(f"f{i % 3}", i) for i in range(60)]

@@ -28,8 +28,8 @@ from groundtime.llm.words import split_words, window_hashes
 WINDOW = 13
 #: Length of the inner word groups that decide an edge's bucket.
 _ANCHOR = 4
-_CHUNK_BYTES = 4_000_000
-_EDGES_PER_BUCKET = 1_000_000
+_CHUNK_BYTES = 2_000_000
+_EDGES_PER_BUCKET = 500_000
 _BYTES_PER_WORD = 6
 
 _PACKED = "bucket int, edges binary, doc binary, mark binary, start binary, size binary"

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at once; one longer text is handled alone.
 CHUNK_BYTES = 2_000_000
+_BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -33,7 +34,7 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, at least `size` of each."""
     if len(_powers.get("up", ())) < size:
         for name, base in (("up", _BASE), ("down", _INVERSE)):
-            table = np.full(max(size, CHUNK_BYTES + 1), base, np.uint64)
+            table = np.full(max(size, _BLOCK_BYTES + 1), base, np.uint64)
             table[0] = 1
             _powers[name] = np.cumprod(table, dtype=np.uint64)
     return _powers["up"], _powers["down"]
@@ -73,11 +74,20 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes."""
-        up, down = _power_tables(len(self.data))
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * up[: len(self.data)], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        """A 64-bit hash of each word's bytes, worked out for a block of words at a time."""
+        out = np.empty(len(self.starts), np.uint64)
+        word = 0
+        while word < len(out):
+            low = self.starts[word]
+            stop = max(word + 1, int(np.searchsorted(self.ends, low + _BLOCK_BYTES)))
+            block = self.data[low : self.ends[stop - 1]]
+            up, down = _power_tables(len(block))
+            sums = np.zeros(len(block) + 1, np.uint64)
+            np.cumsum(_BYTE_VALUES[block] * up[: len(block)], out=sums[1:])
+            starts, ends = self.starts[word:stop] - low, self.ends[word:stop] - low
+            out[word:stop] = (sums[ends] - sums[starts]) * down[starts]
+            word = stop
+        return mix(out)
 
     def windows(self, size: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of `size` words inside one text."""

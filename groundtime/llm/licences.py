@@ -3,8 +3,9 @@
 A paragraph (a line of text) is a bag of hashed words and word pairs. Logistic
 regression over the licence families, ordinary text and a class for unknown
 licences gives each paragraph a family. A prediction counts as confirmed if the
-paragraph shares enough word pairs with a template of that family; a notice
-that is sure of no family, or confirmed by none, is reported as unknown.
+paragraph shares enough word pairs with a template of that family. A paragraph
+that is sure of no family, or confirmed by none, is reported as unknown if it
+has wording that licences use and ordinary text lacks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.llm.words import split_words, window_hashes
+from groundtime.llm.words import mix, split_words
 
 #: Short notices and first sentences of public licences, by family.
 TEMPLATES = {
@@ -67,6 +68,8 @@ CLASSES = [NONE, OTHER, *TEMPLATES]
 BACKGROUND_PARAGRAPHS = 4_000
 #: Least probability of a family, and least share of word pairs found in a template.
 SURE, CONFIRMED = 0.6, 0.5
+#: Word pairs typical of licences that a notice of an unknown licence needs.
+LEAST_WORDING = 2
 _FEATURES = 1 << 18
 _VARIANTS = 120
 _CHUNK_BYTES = 500_000
@@ -74,11 +77,13 @@ _CHUNK_BYTES = 500_000
 
 @dataclass
 class LicenceModel:
-    """Weights by feature and class, class biases, and the temperature of the probabilities."""
+    """Weights by feature and class, class biases, the temperature of the probabilities,
+    and hashes of word pairs that licences have and ordinary text lacks."""
 
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
+    wording: np.ndarray
 
 
 def _paragraphs(words) -> np.ndarray:
@@ -88,18 +93,21 @@ def _paragraphs(words) -> np.ndarray:
 
 
 def _features(words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words and pairs. A paragraph's last word pairs with the paragraph's end."""
+    """Hashes of words and of pairs. A paragraph's last word pairs with the paragraph's end."""
     hashes = words.hashes()
     follower = hashes.copy()
     follower[:-1] = hashes[1:]
     follower[np.append(first[1:], len(hashes)) - 1] = 0
-    pairs = window_hashes(hashes, 1) * np.uint64(7) ^ follower
-    low = np.uint64(_FEATURES - 1)
-    return (hashes & low).astype(np.int64), ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
+    return hashes, mix(hashes * np.uint64(7) ^ follower)
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    """Places of hashes in the weight table."""
+    return (hashes & np.uint64(_FEATURES - 1)).astype(np.int64)
 
 
 def _bags(texts: list[str]) -> list[np.ndarray]:
-    """Feature numbers of each text, taken as one paragraph."""
+    """Hashes of each text's words, then of its pairs, the text taken as one paragraph."""
     out: list[np.ndarray] = []
     for words in split_words(pa.array([t.replace("\n", " ") for t in texts], pa.string()), True):
         single, pairs = _features(words, words.first[:-1][words.counts > 0])
@@ -164,17 +172,25 @@ def train(documents: DataFrame, paragraphs: int = BACKGROUND_PARAGRAPHS) -> Lice
         for template in TEMPLATES.get(family, UNKNOWN):
             texts += [template, *(_variants(rng, template, background) for _ in range(_VARIANTS))]
             labels += [number] * (1 + _VARIANTS)
-    bags, target = _bags(texts), np.array(labels)
+    hashed, target = _bags(texts), np.array(labels)
+    bags = [_slots(bag) for bag in hashed]
     held = np.arange(len(bags)) % 3 == 2
     weights, bias = _fit([b for b, h in zip(bags, held, strict=True) if not h], target[~held])
     scores = np.array([weights[b].sum(0) / np.sqrt(max(1, len(b))) + bias for b, h in zip(bags, held, strict=True) if h])
     loss = {t: -np.log(_softmax(scores / t)[np.arange(len(scores)), target[held]] + 1e-12).mean() for t in (0.25, 0.5, 1, 1.5, 2, 3, 5)}
-    return LicenceModel(weights, bias, min(loss, key=loss.get))
+    plain = [_pairs(bag) for bag in hashed[: len(background)]]
+    known = np.concatenate([pairs for group in (*TEMPLATES.values(), UNKNOWN) for pairs in map(_pairs, _bags(group))])
+    return LicenceModel(weights, bias, min(loss, key=loss.get), np.setdiff1d(known, np.concatenate([*plain, known[:0]])))
+
+
+def _pairs(bag: np.ndarray) -> np.ndarray:
+    """The distinct word pairs of a bag, less the one with the paragraph's end."""
+    return np.unique(bag[len(bag) // 2 : -1])
 
 
 def _template_pairs() -> dict[str, list[np.ndarray]]:
     """Hashed word pairs of each template, by family."""
-    return {family: [np.unique(b[len(b) // 2 : -1]) for b in _bags(texts)] for family, texts in TEMPLATES.items()}
+    return {family: [_pairs(bag) for bag in _bags(texts)] for family, texts in TEMPLATES.items()}
 
 
 def _scan(model: LicenceModel):
@@ -187,7 +203,7 @@ def _scan(model: LicenceModel):
                 first = _paragraphs(words)
                 single, pairs = _features(words, first)
                 sizes = 2 * np.diff(np.append(first, len(single)))
-                sums = np.add.reduceat(model.weights[single] + model.weights[pairs], first, axis=0)
+                sums = np.add.reduceat(model.weights[_slots(single)] + model.weights[_slots(pairs)], first, axis=0)
                 scores = sums / np.sqrt(sizes)[:, None] + model.bias
                 found = np.flatnonzero(scores.argmax(1) != 0)
                 chance = _softmax(scores[found] / model.temperature)
@@ -199,6 +215,8 @@ def _scan(model: LicenceModel):
                     match = max((float(np.isin(t, own).mean()) for t in templates.get(family, [])), default=0.0)
                     if sure < SURE or match < CONFIRMED:
                         family, sure = OTHER, float(row[1:].sum())
+                        if sure < SURE or np.isin(model.wording, own).sum() < LEAST_WORDING:
+                            continue
                     text = int(words.text_of_word[first[at]])
                     start = words.text_ends[text - 1] if text else 0
                     line = int((words.data[start : words.starts[first[at]]] == 0x0A).sum())

@@ -31,15 +31,21 @@ TRAINING_DOCUMENTS = 4_000
 #: Words of clean documents used as negative examples at most.
 NEGATIVE_WORDS = 20_000
 _POSITIVE_WORDS = 200
-_LANDMARKS = 160
+_LANDMARKS = 200
+#: Times that ordinary words close to insults are looked for, and how many are taken.
+_HARD_ROUNDS = 2
+_HARD_WORDS = 1_000
 #: Weight of one more letter in a triple's span, and the longest span.
 _DECAY = 0.75
 _SPAN = 5
 _CHUNK_BYTES = 500_000
-_LETTERS = 27
-_OTHER = 26
+_LETTERS = 32
+#: A term's end counts as a letter; other signs only widen the gaps.
+_END, _OTHER = 26, -1
 
 _CODES = np.full(256, _OTHER, np.int32)
+#: The second byte of a letter such as e-acute stands for it, as one of five kinds.
+_CODES[0x80:0xC0] = 27 + np.arange(64) % 5
 for _letter in range(26):
     _CODES[[ord("a") + _letter, ord("A") + _letter]] = _letter
 #: Signs often written for a letter.
@@ -83,12 +89,17 @@ def _triples(codes: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def _layout(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letter codes, the end of the term at each byte, and where terms start."""
+    """Letter codes, the end of the term at each byte, and where terms start.
+
+    The sign after a term belongs to it and marks its end.
+    """
     starts, ends = _terms(words)
-    change = np.zeros(len(words.data) + 1, np.int64)
-    change[starts] += ends
-    np.subtract.at(change, ends, ends)
-    return _CODES[words.data], np.cumsum(change[:-1]), starts
+    change = np.zeros(len(words.data) + 2, np.int64)
+    change[starts] += ends + 1
+    np.subtract.at(change, ends + 1, ends + 1)
+    codes = _CODES[words.data]
+    codes[ends] = _END
+    return codes, np.cumsum(change[:-2]), starts
 
 
 def _vectors(terms: list[str]) -> np.ndarray:
@@ -137,34 +148,74 @@ def _separate(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, cos
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word of the training documents with a hash of the words around it."""
+    """Each document's distinct words, each with a hash of the words around one of its places.
+
+    The place with the smallest hash is taken. So a word counts once per
+    document, however often it stands there, and copies of a document agree.
+    """
     for batch in batches:
         for words in split_words(batch.column(0), True):
             hashes = words.hashes()
             long = np.flatnonzero((words.ends - words.starts >= 3) & (words.ends - words.starts <= 24))
             around = np.roll(hashes, 1) ^ (np.roll(hashes, -1) * np.uint64(3))
+            order = np.lexsort((around[long], hashes[long], words.text_of_word[long]))
+            long = long[order]
+            owner = words.text_of_word[long]
+            long = long[(np.diff(owner, prepend=-1) != 0) | (hashes[long] != hashes[np.roll(long, 1)])]
             text = words.data.tobytes()
             terms = [text[a:b] for a, b in zip(words.starts[long].tolist(), words.ends[long].tolist(), strict=True)]
             toxic = batch.column(1).take(pa.array(words.rows + words.text_of_word[long]))
             yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), toxic, pa.array(around[long].view(np.int64))], ["word", "toxic", "around"])
 
 
-def _examples(training: DataFrame) -> tuple[list[str], list[str]]:
-    """Words tied to toxic documents, and words of clean ones."""
+def _word_counts(training: DataFrame) -> DataFrame:
+    """Each word with the number of documents, `n`, and of toxic ones, `t`, that hold it."""
     seen = training.select("text", "toxic").mapInArrow(_surroundings, "word string, toxic int, around long").distinct()
-    words = seen.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("t"))
+    return seen.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("t"))
+
+
+def _tied_words(words: DataFrame) -> list[str]:
+    """Words that toxic documents hold far more often than chance would have it."""
     all_n, all_t, kinds = words.agg(F.sum("n"), F.sum("t"), F.count(F.lit(1))).first()
     if not all_t or all_t == all_n:
-        return [], []
+        return []
     base, share = all_t / all_n, F.col("t") / F.col("n")
     clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - base))).otherwise(0.0)
     # Bound on the chance to see the word this often in toxic documents if it had no tie to them.
     evidence = F.col("n") * (share * F.log(share / base) + clean)
     tied = words.where((F.col("t") > 0) & (share > (1 + base) / 2)).select("word", evidence.alias("evidence"))
     best = tied.orderBy(F.desc("evidence"), "word").limit(_POSITIVE_WORDS).collect()
-    sure = [r.word for r in best if r.evidence > np.log(100 * kinds)]
-    others = words.where("t < n").orderBy(F.xxhash64("word"), "word").limit(NEGATIVE_WORDS)
-    return sure or [r.word for r in best[:10]], [r.word for r in others.select("word").collect()]
+    return [r.word for r in best if r.evidence > np.log(100 * kinds)] or [r.word for r in best[:10]]
+
+
+def _word_margins(model: ToxicityModel):
+    def word_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            margins = [_margins(words, model.triples, model.bias)[1] for words in split_words(batch.column(0), size=_CHUNK_BYTES)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate([np.zeros(0), *margins]))], ["word", "margin"])
+
+    return word_margins
+
+
+def _disguised(word: str) -> list[str]:
+    """The word as people write it to get past a filter."""
+    half = len(word) // 2
+    return [word, "-".join(word), f"{word[:half]}*{word[half:]}", word[:half] + word[half - 1 :], word + "!"]
+
+
+def _fit(positive: list[str], negative: list[str], marks: list[str]) -> ToxicityModel:
+    """The machine that tells the two lists apart, in the space that the landmarks span."""
+    positive = [form for word in positive for form in _disguised(word)]
+    landmarks = _vectors(marks)
+    value, vector = np.linalg.eigh(landmarks @ landmarks.T)
+    kept = value > 1e-4 * value[-1]
+    root = vector[:, kept] / np.sqrt(value[kept])
+    examples = [*positive, *negative]
+    features = np.vstack([_vectors(examples[k : k + 1000]) @ landmarks.T for k in range(0, len(examples), 1000)]) @ root
+    labels = np.where(np.arange(len(examples)) < len(positive), 1.0, -1.0)
+    weights = np.where(labels > 0, 1000 / len(positive), 1000 / len(negative))
+    beta = _separate(features, labels, weights)
+    return ToxicityModel(landmarks.T @ (root @ beta[:-1]), float(beta[-1]), 1.0, 0.0)
 
 
 def train(labelled: DataFrame, documents_per_class: int = TRAINING_DOCUMENTS) -> ToxicityModel:
@@ -177,22 +228,22 @@ def train(labelled: DataFrame, documents_per_class: int = TRAINING_DOCUMENTS) ->
     rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     parts = [rows.where(F.col("toxic") == label).orderBy(F.xxhash64("text")).limit(documents_per_class) for label in (0, 1)]
     training = parts[0].unionByName(parts[1]).repartition(8 * max(1, documents_per_class // 4000)).cache()
-    positive, negative = _examples(training)
-    flat = np.zeros(_LETTERS**3)
+    words = _word_counts(training).cache()
+    positive = _tied_words(words)
+    others = words.where("2 * t < n").select("word")
+    negative = [r.word for r in others.orderBy(F.xxhash64("word"), "word").limit(NEGATIVE_WORDS).collect()]
     if not positive or not negative:
         share = training.agg(F.avg("toxic")).first()[0] or 0.0
-        return ToxicityModel(flat, 0.0, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
-    rng = np.random.default_rng(5)
-    marks = _vectors([*positive[: _LANDMARKS // 2], *rng.choice(negative, min(len(negative), _LANDMARKS // 2), replace=False)])
-    value, vector = np.linalg.eigh(marks @ marks.T)
-    kept = value > 1e-4 * value[-1]
-    root = vector[:, kept] / np.sqrt(value[kept])
-    examples = [*positive, *negative]
-    features = np.vstack([_vectors(examples[k : k + 1000]) @ marks.T for k in range(0, len(examples), 1000)]) @ root
-    labels = np.where(np.arange(len(examples)) < len(positive), 1.0, -1.0)
-    weights = np.where(labels > 0, len(negative) / len(positive), 1.0) / len(negative)
-    beta = _separate(features, labels, weights * 1000)
-    model = ToxicityModel(marks.T @ (root @ beta[:-1]), float(beta[-1]), 1.0, 0.0)
+        return ToxicityModel(np.zeros(_LETTERS**3), 0.0, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
+    half = _LANDMARKS // 2
+    model = _fit(positive, negative, [*positive[:half], *negative[:half]])
+    hard: list[str] = []
+    for _ in range(_HARD_ROUNDS):
+        # The ordinary words that the machine takes for insults teach it the difference.
+        closest = others.mapInArrow(_word_margins(model), "word string, margin double").where("margin > -0.5")
+        hard = list(dict.fromkeys([*hard, *(r.word for r in closest.orderBy(F.desc("margin"), "word").limit(_HARD_WORDS).collect())]))
+        model = _fit(positive, [*hard, *negative[: max(1000, 2 * len(hard))]], [*positive[:half], *hard[:half], *negative[:half]])
+    words.unpersist()
     tops = training.mapInArrow(_scored(model, True), training.selectExpr("*", "0D as toxicity").schema).select("toxic", "toxicity").toPandas()
     training.unpersist()
     return _calibrated(model, tops["toxicity"].to_numpy(), tops["toxic"].to_numpy())

@@ -30,6 +30,7 @@ from groundtime.llm.words import mix, text_chunks
 TABLE_WORDS = 262_144
 TABLE_WORD_LENGTH = 48
 _CHUNK_BYTES = 1_000_000
+_WORDS_AT_ONCE = 200_000
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 #: English endings that are words of their own after an apostrophe.
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -134,16 +135,23 @@ def _counts(special: list[str]):
         for batch in batches:
             seen: dict[str, int] = {}
             for _, part in text_chunks(batch.column(0), _CHUNK_BYTES):
+                if len(seen) > _WORDS_AT_ONCE:
+                    yield _count_batch(seen)
+                    seen = {}
                 cut = _Cut(part, special)
                 _, at, number = np.unique(cut.hashes(), return_index=True, return_counts=True)
                 short = cut.ends[at] - cut.starts[at] <= TABLE_WORD_LENGTH
                 for word, n in zip(cut.words(at[short]), number[short].tolist(), strict=True):
                     seen[word] = seen.get(word, 0) + n
-            yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+            yield _count_batch(seen)
 
     return counts
 
 
+def _count_batch(seen: dict[str, int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+
+
 def _encode_words(model: str):
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(model)
@@ -220,18 +228,24 @@ def _whole_word_hashes(words: pa.Array) -> np.ndarray:
     return cut.hashes()
 
 
-def encode(documents: DataFrame, model: str, table_words: int = TABLE_WORDS) -> DataFrame:
+def encode(documents: DataFrame, model: str, table_words: int = TABLE_WORDS, decoded: bool = False) -> DataFrame:
     """Add `ids array<int>`, the token ids of each whole text.
 
     `model` is the JSON text of a byte-level BPE tokenizer. The ids equal those
     of the tokenizers library with add_special_tokens=False; special tokens
     written out in a text get their own id. A null or empty text has no ids. An
-    `ids` column of the input is replaced; all others stay.
+    `ids` column of the input is replaced; all others stay. With `decoded`, the
+    same pass also adds what `decode` does, which saves a second Python worker
+    for each task.
     """
-    rows, names = carried(documents, ["text"], ["ids"])
-    table = _shared_table(word_table(rows, model, table_words))
-    schema = rows.selectExpr("*", "array(0) as ids").schema
-    return rows.mapInArrow(_encode_texts(model, table), schema).toDF(*names, "ids")
+    added = ["ids", "decoded_text"] if decoded else ["ids"]
+    rows, names = carried(documents, ["text"], added)
+    convert = _encode_texts(model, _shared_table(word_table(rows, model, table_words)))
+    if decoded:
+        encode_texts, decode_ids = convert, _decode_ids(model)
+        convert = lambda batches: decode_ids(encode_texts(batches))
+    schema = rows.selectExpr("*", *["array(0) as ids", "'' as decoded_text"][: len(added)]).schema
+    return rows.mapInArrow(convert, schema).toDF(*names, *added)
 
 
 @cache

@@ -57,9 +57,9 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
     model = tokenizer_model()
-    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
+    encoded = bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), model, decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return bpe.decode(encoded, model).select(
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
@@ -95,7 +95,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False)).alias("held_out")
     documents = _table(spark, folder, "documents").select("doc_id", "text", held_out)
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(documents.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.train(documents, labels.join(documents.where("not held_out").select("doc_id"), "doc_id", "left_semi"))
     scored = toxicity.with_toxicity(documents, model)
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 

@@ -26,8 +26,8 @@ def test_equals_the_library(spark, model):
     tokenizer = Tokenizer.from_str(model)
     texts = odd_texts()
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    for words in (100, 100_000):
-        got = {r.doc_id: (list(r.ids), r.decoded_text) for r in decode(encode(frame, model, words), model).collect()}
+    for out in (decode(encode(frame, model, 100), model), encode(frame, model, 100_000, decoded=True)):
+        got = {r.doc_id: (list(r.ids), r.decoded_text) for r in out.collect()}
         for i, text in enumerate(texts):
             ids = tokenizer.encode(text or "", add_special_tokens=False).ids
             assert got[i] == (ids, tokenizer.decode(ids, skip_special_tokens=False)), repr(text)

@@ -22,7 +22,7 @@ from groundtime.session import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model trained on the labelled ones calls toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, labels)
     return toxicity.with_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
 
 
@@ -49,8 +49,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    model = tokenizer_model()
-    decoded = bpe.decode(bpe.encode(docs, model), model)
+    decoded = bpe.encode(docs, tokenizer_model(), decoded=True)
     same = F.coalesce("text", F.lit("")) == F.col("decoded_text")
     return decoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("exact"))
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from groundtime.llm.columns import carried
 from groundtime.llm.words import Words, split_words
+from groundtime.session import materialize
 
 #: Labelled documents of each class that training reads at most.
 TRAINING_DOCUMENTS = 4_000
@@ -218,17 +219,19 @@ def _fit(positive: list[str], negative: list[str], marks: list[str]) -> Toxicity
     return ToxicityModel(landmarks.T @ (root @ beta[:-1]), float(beta[-1]), 1.0, 0.0)
 
 
-def train(labelled: DataFrame, documents_per_class: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Fit a model on documents with a text and a label `toxic` (0 or 1).
+def train(documents: DataFrame, labels: DataFrame, documents_per_class: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+    """Fit a model on documents (doc_id, text) with labels (doc_id, toxic: 0 or 1).
 
     At most `documents_per_class` documents of each label are read, chosen by a
-    hash of the text; rows without a text or a label are left out. With one
-    label only, all scores are that label's share.
+    hash of doc_id before any text is touched; rows without a text or a label
+    are left out. With one label only, all scores are that label's share.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    parts = [rows.where(F.col("toxic") == label).orderBy(F.xxhash64("text")).limit(documents_per_class) for label in (0, 1)]
-    training = parts[0].unionByName(parts[1]).repartition(8 * max(1, documents_per_class // 4000)).cache()
-    words = _word_counts(training).cache()
+    rows = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    parts = [rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents_per_class) for label in (0, 1)]
+    chosen = materialize(parts[0].unionByName(parts[1]), "training-labels")
+    training = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    training = materialize(training.select("text", "toxic").repartition(8), "training-documents")
+    words = materialize(_word_counts(training), "training-words")
     positive = _tied_words(words)
     others = words.where("2 * t < n").select("word")
     negative = [r.word for r in others.orderBy(F.xxhash64("word"), "word").limit(NEGATIVE_WORDS).collect()]
@@ -243,9 +246,7 @@ def train(labelled: DataFrame, documents_per_class: int = TRAINING_DOCUMENTS) ->
         closest = others.mapInArrow(_word_margins(model), "word string, margin double").where("margin > -0.5")
         hard = list(dict.fromkeys([*hard, *(r.word for r in closest.orderBy(F.desc("margin"), "word").limit(_HARD_WORDS).collect())]))
         model = _fit(positive, [*hard, *negative[: max(1000, 2 * len(hard))]], [*positive[:half], *hard[:half], *negative[:half]])
-    words.unpersist()
     tops = training.mapInArrow(_scored(model, True), training.selectExpr("*", "0D as toxicity").schema).select("toxic", "toxicity").toPandas()
-    training.unpersist()
     return _calibrated(model, tops["toxicity"].to_numpy(), tops["toxic"].to_numpy())
 
 

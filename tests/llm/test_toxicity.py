@@ -18,7 +18,7 @@ def test_held_out_accuracy_and_disguised_insults(spark):
     rng = random.Random(1)
     rows = [(i, sentence(rng, 2 * (i % 5 == 0)), int(i % 5 == 0)) for i in range(1500)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = train(frame.where("doc_id < 1000"))
+    model = train(frame.select("doc_id", "text"), frame.where("doc_id < 1000").select("doc_id", "toxic"))
     scored = with_toxicity(frame.where("doc_id >= 1000"), model).collect()
     right = sum((r.toxicity >= 0.5) == bool(r.toxic) for r in scored)
     assert right >= 0.98 * len(scored)
@@ -32,7 +32,7 @@ def test_held_out_accuracy_and_disguised_insults(spark):
 
 
 def test_one_label_and_empty_tables(spark):
-    frame = spark.createDataFrame([("a b c", 0), (None, 1), ("d", None)], "text string, toxic int")
-    model = train(frame)
+    frame = spark.createDataFrame([(1, "a b c", 0), (2, None, 1), (3, "d", None), (None, "e", 1)], "doc_id long, text string, toxic int")
+    model = train(frame.drop("toxic"), frame.drop("text"))
     assert all(r.toxicity < 0.5 for r in with_toxicity(frame, model).collect())
-    assert with_toxicity(frame.limit(0), train(frame.limit(0))).collect() == []
+    assert with_toxicity(frame.limit(0), train(frame.drop("toxic").limit(0), frame.drop("text").limit(0))).collect() == []

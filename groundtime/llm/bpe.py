@@ -13,6 +13,7 @@ Decoding joins ids with the vocabulary's pieces and reads the bytes as UTF-8.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import cache
 
@@ -29,7 +30,7 @@ from groundtime.llm.words import mix, text_chunks
 #: Words in the table, and the longest word it takes, in code points.
 TABLE_WORDS = 262_144
 TABLE_WORD_LENGTH = 48
-_CHUNK_BYTES = 1_000_000
+_CHUNK_BYTES = 500_000
 _WORDS_AT_ONCE = 200_000
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 #: English endings that are words of their own after an apostrophe.
@@ -119,7 +120,7 @@ class _Cut:
         self.first = np.searchsorted(starts, [*self.text_starts, len(self.points)])
 
     def hashes(self) -> np.ndarray:
-        up, down = _powers(1 << max(20, int(len(self.points)).bit_length()))
+        up, down = _powers(1 << max(19, int(len(self.points)).bit_length()))
         sums = np.zeros(len(self.points) + 1, np.uint64)
         np.cumsum((self.points + np.uint64(0x51ED27)) * np.uint64(0xD1342543DE82EF95) * up[: len(self.points)], out=sums[1:])
         return mix((sums[self.ends] - sums[self.starts]) * down[self.starts] + (self.ends - self.starts).astype(np.uint64))
@@ -128,6 +129,12 @@ class _Cut:
         return [self.text[a:b] for a, b in zip(self.starts[at].tolist(), self.ends[at].tolist(), strict=True)]
 
 
+def _tokenizer(model: str) -> Tokenizer:
+    """The tokenizer, on the one thread that a Spark task has."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(model)
+
+
 def _counts(special: list[str]):
     """Distinct words of each batch of texts with their counts."""
 
@@ -154,7 +161,7 @@ def _count_batch(seen: dict[str, int]) -> pa.RecordBatch:
 
 def _encode_words(model: str):
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(model)
+        tokenizer = _tokenizer(model)
         for batch in batches:
             ids = [e.ids for e in tokenizer.encode_batch(batch.column(0).to_pylist(), add_special_tokens=False)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
@@ -182,7 +189,7 @@ def _encode_texts(model: str, table):
     """Look the words of each text up by hash; encode what the table lacks."""
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        special, tokenizer = _special(model), Tokenizer.from_str(model)
+        special, tokenizer = _special(model), _tokenizer(model)
         keys, starts, sizes, flat = table.value
         for batch in batches:
             for row, part in text_chunks(batch.column(batch.schema.get_field_index("text")), _CHUNK_BYTES):

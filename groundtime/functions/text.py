@@ -67,7 +67,7 @@ def null_placeholder_part(c: Column) -> Column:
 
     The class A-z deliberately spans '[', '\\', ']', '^', '_' and '`' too.
     """
-    return F.when(~c.rlike(r"^[A-z\\/\- ]+$") | c.isNull(), c)
+    return F.when(~c.rlike(r"^[A-z\\/\- ]+\z") | c.isNull(), c)
 
 
 def parse_flag(c: Column) -> Column:

@@ -23,9 +23,10 @@ from groundtime.sources import listing as _listing
 from groundtime.sources import sheets as _sheets
 from groundtime.sources.tables import Tables
 
-# Default window of the file scan: every month the feeds cover.
+# Default window of the file scan: from the first month the feeds cover to the
+# current one, and at least to the end of 2026.
 DEFAULT_SINCE = _dt.date(2021, 1, 1)
-DEFAULT_AS_OF = _dt.date(2026, 12, 31)
+DEFAULT_AS_OF = max(_dt.date(2026, 12, 31), _dt.date.today())
 
 # Feeds that have match tables; Astana and Belavia rows are never linked.
 CORRELATED_FEEDS = ["azul", "klm", "wideroe", "helvetic"]

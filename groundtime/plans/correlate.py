@@ -52,14 +52,20 @@ def correlate(link: Linkage, month: _dt.date | None = None) -> DataFrame:
     return out.select(*MATCH_COLUMNS)
 
 
-def write_match_tables(matches: DataFrame, path: str) -> None:
-    """Write match rows partitioned by feed and month, replacing only those partitions."""
-    (
-        matches.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", "reference_month")
-        .parquet(path)
-    )
+def write_match_tables(matches: DataFrame, path: str, month: _dt.date | None = None) -> None:
+    """Write match rows partitioned by month and feed.
+
+    With a month, exactly that month is replaced: feeds without a match in the
+    new rows lose their old ones, and other months stay. Without one, the whole
+    table is replaced.
+    """
+    if month is None:
+        writer = matches.write.partitionBy("reference_month", "feed")
+    else:
+        first = month.replace(day=1)
+        writer = matches.where(F.col("reference_month") == F.lit(first)).drop("reference_month").write.partitionBy("feed")
+        path = f"{path}/reference_month={first.isoformat()}"
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def read_match_tables(spark: SparkSession, path: str) -> DataFrame:

@@ -53,13 +53,17 @@ def review_schema():
     return T.StructType([T.StructField(c, types[c]) for c in R.REVIEW_COLUMNS])
 
 
+# Outer spaces are part of a text. An empty text is written as "", a null as nothing.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_review_export(export: DataFrame, out_dir: str, fmt: str = "csv") -> str:
     """Write the export under a timestamped name; returns the path written."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d-%H%M%S")
     path = f"{out_dir}/review-{stamp}.{fmt}"
     writer = export.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).option("quoteAll", True).option("escape", '"').csv(path)
+        writer.option("header", True).option("escape", '"').options(**KEEP_SPACES).csv(path)
     else:
         writer.parquet(path)
     return path
@@ -70,7 +74,7 @@ def read_review_export(spark: SparkSession, path: str, fmt: str = "csv") -> Data
     if fmt == "csv":
         df = spark.read.schema(review_schema()).option("header", True).option("multiLine", True).option(
             "escape", '"'
-        ).csv(path)
+        ).options(**KEEP_SPACES, nullValue="\0").csv(path)
     else:
         df = spark.read.parquet(path)
     return df.orderBy(F.col("start_date").asc_nulls_last(), "id")
@@ -94,7 +98,7 @@ def plan_apply_review(review: DataFrame, store: Store) -> ReviewResult:
     _, fail_codes, links = R.sync_fail_codes(typed, store.events, store.links, store.fail_codes)
     _, root_codes, suppliers, links = R.sync_root_codes(typed, store.events, links, store.root_codes, store.suppliers)
     removals = R.sync_part_removals(typed, store.events, store.removals)
-    _, unresolved = R.links_to_add(typed, store.events, store.links, R.code_names(store.fail_codes, store.root_codes))
+    _, unresolved = R.links_to_add(typed, store.events, store.links, R.code_names(fail_codes, root_codes))
     rejects = rejected_ids.select(F.lit("unknown event id").alias("problem"), F.col("event_id").alias("value")).unionByName(
         unresolved.select(F.concat(F.lit("unresolved "), F.col("relation")).alias("problem"),
                           F.col("code_name").alias("value"))

@@ -38,6 +38,10 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH}={batch_id:010d}"
 
 
+# What Spark says of a folder that no batch has written to yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None,
                   before: int | None = None) -> DataFrame | None:
     """Rows written by committed batches (optionally only those before a batch); None if none yet."""
@@ -48,7 +52,9 @@ def _read_batches(spark: SparkSession, root: str, schema: T.StructType | None =
         df = reader.parquet(root)
         if schema is None:
             df.schema  # resolving the schema fails when nothing was written yet
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() not in NOTHING_WRITTEN:
+            raise
         return None
     return df if before is None else df.where(F.col(BATCH) < before)
 

@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 
 from groundtime.llm.columns import carried
 from groundtime.llm.words import mix, text_chunks
+from groundtime.session import materialize
 
 #: Words in the table, and the longest word it takes, in code points.
 TABLE_WORDS = 262_144
@@ -170,9 +171,21 @@ def _encode_words(model: str):
 
 
 def word_table(documents: DataFrame, model: str, size: int = TABLE_WORDS) -> DataFrame:
-    """The corpus's most frequent words, each encoded once: word, ids."""
+    """The corpus's most frequent words, at most `size`, each encoded once: word, ids.
+
+    Words are taken by steps of their logarithmic frequency, so choosing them
+    needs a short histogram and no sort.
+    """
     counts = documents.select(F.coalesce("text", F.lit(""))).mapInArrow(_counts(_special(model)), "word string, n long")
-    table = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
+    counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
+    counts = materialize(counts.select("word", F.floor(16 * F.log2("n")).alias("level")), "word-counts")
+    lowest, taken = None, 0
+    for level, words in sorted(map(tuple, counts.groupBy("level").count().collect()), reverse=True):
+        taken += words
+        if taken > size:
+            break
+        lowest = level
+    table = counts.where(F.col("level") >= F.lit(lowest))
     return table.select("word").mapInArrow(_encode_words(model), "word string, ids array<int>")
 
 

@@ -1,8 +1,9 @@
-"""Column lists of jobs that add columns to a table."""
+"""Column lists of jobs that add columns to a table, and bounded samples."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def carried(table: DataFrame, needed: list[str], added: list[str]) -> tuple[DataFrame, list[str]]:
@@ -24,3 +25,15 @@ def carried(table: DataFrame, needed: list[str], added: list[str]) -> tuple[Data
         if name.lower() not in replaced:
             kept.append(number)
     return table.toDF(*inner).select(*(inner[k] for k in kept)), [table.columns[k] for k in kept]
+
+
+def sampled(table: DataFrame, key: str, size: int) -> DataFrame:
+    """About twice `size` rows, or all if there are fewer, chosen by a hash of `key`.
+
+    A sort with a limit gathers `size` rows from each task; after this filter
+    all tasks together hold no more than the sample. Rows without a key are
+    left out.
+    """
+    steps = 1 << 40
+    share = min(1.0, 2 * size / max(1, table.count()))
+    return table.where(F.col(key).isNotNull() & (F.pmod(F.xxhash64(key), F.lit(steps)) < int(share * steps)))

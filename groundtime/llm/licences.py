@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundtime.llm.columns import sampled
 from groundtime.llm.words import mix, split_words
 
 #: Short notices and first sentences of public licences, by family.
@@ -159,11 +160,12 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 def train(documents: DataFrame, paragraphs: int = BACKGROUND_PARAGRAPHS) -> LicenceModel:
     """Fit the classifier on the templates and on ordinary paragraphs of the corpus.
 
-    At most `paragraphs` paragraphs are read, chosen by a hash; those that speak
+    At most `paragraphs` paragraphs are used, from about twice as many documents,
+    both chosen by a hash; those that speak
     of licences or copyright are left out. A third of the examples is held back
     to set the temperature at which the probabilities fit best.
     """
-    lines = documents.select(F.explode(F.split("text", "\n")).alias("line")).where("length(line) between 20 and 2000")
+    lines = sampled(documents.select("doc_id", "text"), "doc_id", paragraphs).select(F.explode(F.split("text", "\n")).alias("line")).where("length(line) between 20 and 2000")
     lines = lines.where(~F.lower("line").rlike("licen[sc]|copyright|permi|warrant|redistribut"))
     background = [r.line for r in lines.orderBy(F.xxhash64("line"), "line").limit(paragraphs).collect()]
     rng = random.Random(12)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.llm.columns import carried
+from groundtime.llm.columns import carried, sampled
 from groundtime.llm.words import Words, split_words
 from groundtime.session import materialize
 
@@ -227,7 +227,8 @@ def train(documents: DataFrame, labels: DataFrame, documents_per_class: int = TR
     are left out. With one label only, all scores are that label's share.
     """
     rows = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    parts = [rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents_per_class) for label in (0, 1)]
+    classes = [sampled(rows.where(F.col("toxic") == label), "doc_id", documents_per_class) for label in (0, 1)]
+    parts = [rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents_per_class) for rows in classes]
     chosen = materialize(parts[0].unionByName(parts[1]), "training-labels")
     training = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     training = materialize(training.select("text", "toxic").repartition(8), "training-documents")

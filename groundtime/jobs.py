@@ -37,9 +37,12 @@ def _inputs(spark: SparkSession, folder: str, feeds: list[str] | None = None) ->
     return t, FeedInputs(t.feed_files, t.sheet_cells, feeds=feeds)
 
 
-def _linkage(spark: SparkSession, folder: str, feeds: list[str] | None = None) -> Linkage:
-    t, inputs = _inputs(spark, folder, feeds)
-    return Linkage(inputs, t.interruptions)
+def _linkage(spark: SparkSession, folder: str, feeds: list[str] | None = None, month: _dt.date | None = None) -> Linkage:
+    t = Tables(spark, folder)
+    files = _listing.with_month(t.feed_files)
+    if month is not None:
+        files = files.where(F.col("reference_month") == F.lit(month.replace(day=1)))
+    return Linkage(FeedInputs(files, t.sheet_cells, feeds=feeds), t.interruptions, month=month)
 
 
 # ---- file discovery -------------------------------------------------------
@@ -135,8 +138,7 @@ def prefix_registration(spark: SparkSession, folder: str) -> DataFrame:
     for name in ["wideroe", "helvetic", "klm", "belavia"]:
         spec = FEEDS[name]
         rows = feed_rows(inputs, spec, apply_filters=False)
-        parts.append(rows.select("feed", "source_file", "row_idx", _sheets.cell(spec.registration).alias("raw"),
-                                 "registration"))
+        parts.append(rows.select("feed", "source_file", "row_idx", F.col("raw_registration").alias("raw"), "registration"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -543,20 +545,24 @@ def parse_flag(spark: SparkSession, folder: str) -> DataFrame:
 # ---- correlation and feed checks ---------------------------------------------
 
 
-def correlate_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Match rows of every feed and month of the listing."""
-    from groundtime.plans.correlate import correlate
+def correlate_month(spark: SparkSession, folder: str, month: _dt.date | None = None,
+                    match_tables: str | None = None) -> DataFrame:
+    """Writes the match tables of one month, or of all, and returns the rows written.
 
-    return correlate(_linkage(spark, folder, CORRELATED_FEEDS))
+    `match_tables` is the folder of the tables; other months in it stay as they are.
+    """
+    written = match_table_io(spark, folder, month, match_tables)
+    return written if month is None else written.where(F.col("reference_month") == F.lit(month.replace(day=1)))
 
 
-def match_table_io(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the match tables per feed and month, then reads them back."""
+def match_table_io(spark: SparkSession, folder: str, month: _dt.date | None = None,
+                   match_tables: str | None = None) -> DataFrame:
+    """Writes the match tables per feed and month, then reads all of them back."""
     from groundtime.plans.correlate import correlate, read_match_tables, write_match_tables
     from groundtime.session import fresh_dir
 
-    path = fresh_dir(spark, "match-tables")
-    write_match_tables(correlate(_linkage(spark, folder, CORRELATED_FEEDS)), path)
+    path = match_tables or fresh_dir(spark, "match-tables")
+    write_match_tables(correlate(_linkage(spark, folder, CORRELATED_FEEDS, month)), path, month)
     return read_match_tables(spark, path)
 
 

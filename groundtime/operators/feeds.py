@@ -9,6 +9,7 @@ interruption and pilot-report links.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +43,14 @@ class SheetCheck:
 
 @dataclass(frozen=True)
 class FeedSpec:
-    """How one airline writes its out-of-service sheet."""
+    """How one airline writes its out-of-service sheet.
+
+    A feed that a caller adds also has a `marker`, the text that its file paths
+    contain. `converters` change the cells of a source column, and `row_filter`
+    picks rows, given a function from a column name to its converted cells;
+    both come before every other rule. All columns read must be among those
+    that the sheets require.
+    """
 
     feed: str
     event_sheet: SheetCheck
@@ -54,6 +62,13 @@ class FeedSpec:
     duration: str | None = None
     mapped: dict[str, str] = field(default_factory=dict)
     pilot_sheet: SheetCheck | None = None
+    marker: str | None = None
+    converters: dict[str, Callable[[Column], Column]] = field(default_factory=dict)
+    row_filter: Callable[[Callable[[str], Column]], Column] | None = None
+
+    @property
+    def sheets(self) -> list[SheetCheck]:
+        return [s for s in (self.event_sheet, self.pilot_sheet) if s is not None]
 
 
 AZUL = FeedSpec(
@@ -70,7 +85,7 @@ AZUL = FeedSpec(
     release=("termino", None),
     duration="time_duration",
     mapped={"station": "station", "chapter": "chapter", "log_number": "defect", "record_type": "status",
-            "event_description": "defect_description"},
+            "event_description": "defect_description", "action_description": "resolution_description"},
     pilot_sheet=SheetCheck(
         "LOGBOOKS",
         ("ac", "ata", "reported date", "defect_description", "resolution_description"),
@@ -214,25 +229,29 @@ CANONICAL_SCHEMA = T.StructType(
 
 
 class FeedInputs:
-    """The shared inputs of feed work: routed files, the grid and its headers.
+    """The shared inputs of feed work: routed files, their grids and headers.
 
-    The grid gets the KLM pilot-header repair once, and headers are computed
-    once per plan; every feed reads the same lazily built frames.
+    Only the grids of the chosen files and feeds are read. The grid gets the
+    KLM pilot-header repair once, and headers are computed once per plan; every
+    feed reads the same lazily built frames. `added` are feeds of the caller's
+    own; they take files that no built-in feed claims.
     """
 
     def __init__(self, listing: DataFrame, cells: DataFrame, files: DataFrame | None = None,
-                 feeds: list[str] | None = None):
-        routed = route_by_path(listing)
+                 feeds: list[str] | None = None, added: tuple[FeedSpec, ...] = ()):
+        self.markers = [(spec.marker, spec.feed) for spec in added]
+        routed = route_by_path(listing, self.markers)
         if files is not None:
             routed = routed.join(files.select("path"), "path", "left_semi")
-        self.feeds = list(FEEDS) if feeds is None else list(feeds)
+        self.specs = {f: FEEDS[f] for f in (FEEDS if feeds is None else feeds)} | {s.feed: s for s in added}
+        self.feeds = list(self.specs)
         if feeds is not None:
             routed = routed.where(F.col("feed").isin(*self.feeds))
         self.routed = routed
-        self.grid = repair_klm_pilot_header(cells)
+        read = routed.where(F.col("feed").isNotNull()).select(F.col("path").alias("source_file"))
+        self.grid = repair_klm_pilot_header(cells.join(read, "source_file", "left_semi"))
         self._headers: DataFrame | None = None
         self._problems: DataFrame | None = None
-        self._passing: DataFrame | None = None
         self._feed_rows: DataFrame | None = None
 
     @property
@@ -251,15 +270,12 @@ class FeedInputs:
 
     def problems(self) -> DataFrame:
         if self._problems is None:
-            self._problems = materialize(check_required_columns(self.routed, self.grid, self.headers), "problems")
+            self._problems = materialize(check_required_columns(self.routed, self.headers, self.specs), "problems")
         return self._problems
 
     def _passing_all(self) -> DataFrame:
-        if self._passing is None:
-            bad = self.problems().select("source_file").distinct()
-            files = self.routed.where(F.col("feed").isNotNull()).select(F.col("path").alias("source_file"), "feed")
-            self._passing = materialize(files.join(bad, "source_file", "left_anti"), "passing")
-        return self._passing
+        files = self.routed.where(F.col("feed").isNotNull()).select(F.col("path").alias("source_file"), "feed")
+        return files.join(self.problems().select("source_file"), "source_file", "left_anti")
 
     def passing_files(self, feed: str) -> DataFrame:
         """Files of a feed with no missing sheet, header or column."""
@@ -268,7 +284,8 @@ class FeedInputs:
     def sheet_rows(self, feed: str, sheet: SheetCheck, only_passing: bool = True) -> DataFrame:
         """Data rows of one sheet of the feed's files."""
         if only_passing:
-            return self.feed_sheet_rows().where(F.col("feed") == feed).where(_sheet_match(sheet)).drop("feed")
+            rows = self.feed_sheet_rows().where(F.col("feed") == feed).where(_sheet_match(sheet)).drop("feed")
+            return rows.withColumn("names", _names(sheet))
         rows = self.grid.where(_sheet_match(sheet)).join(self.files_of(feed), "source_file", "left_semi")
         return data_rows(rows, self.headers)
 
@@ -276,22 +293,20 @@ class FeedInputs:
         """Data rows of every feed's event and pilot sheets in passing files.
 
         One pass over the grid selects the sheets each file's feed reads (the
-        feed follows from the path, so no join is needed to pick sheets),
-        keeps passing files and attaches headers; the result is written once
-        and every feed reads its part of it.
+        feed follows from the path, so no join is needed to pick sheets) and
+        keeps passing files. The result is written once, with only the cells
+        that the feed requires, in that order, and every feed reads its part.
         """
         if self._feed_rows is None:
-            feed = feed_of(F.col("source_file"))
-            wanted = None
-            for spec in (FEEDS[f] for f in self.feeds):
-                for check in (spec.event_sheet, spec.pilot_sheet):
-                    if check is None:
-                        continue
-                    cond = (feed == spec.feed) & _sheet_match(check)
-                    wanted = cond if wanted is None else wanted | cond
+            feed = feed_of(F.col("source_file"), self.markers)
+            columns = F.coalesce(*(
+                F.when((feed == spec.feed) & _sheet_match(sheet), _names(sheet))
+                for spec in self.specs.values() for sheet in spec.sheets
+            ))
             passing = self._passing_all().select("source_file")
-            rows = self.grid.where(wanted).join(passing, "source_file", "left_semi")
-            self._feed_rows = materialize(data_rows(rows, self.headers).withColumn("feed", feed), "feed-rows")
+            rows = data_rows(self.grid.where(columns.isNotNull()).join(passing, "source_file", "left_semi"), self.headers)
+            cells = F.transform(columns, cell).alias("cells")
+            self._feed_rows = materialize(rows.select(*SHEET_KEY, "sheet", "row_idx", cells, feed.alias("feed")), "feed-rows")
         return self._feed_rows
 
 
@@ -301,17 +316,20 @@ def _sheet_match(sheet: SheetCheck) -> Column:
     return F.col("sheet_idx") == sheet.sheet_idx
 
 
-def _check_table(spark: SparkSession) -> DataFrame:
-    rows = []
-    for spec in FEEDS.values():
-        for check in (spec.event_sheet, spec.pilot_sheet):
-            if check is not None:
-                rows.append((spec.feed, check.label, check.sheet_name, check.sheet_idx, list(check.required)))
+def _names(sheet: SheetCheck) -> Column:
+    return F.array(*(F.lit(name) for name in sheet.required))
+
+
+def _check_table(spark: SparkSession, specs: dict[str, FeedSpec]) -> DataFrame:
+    rows = [
+        (spec.feed, check.label, check.sheet_name, check.sheet_idx, list(check.required))
+        for spec in specs.values() for check in spec.sheets
+    ]
     schema = "feed string, label string, want_name string, want_idx int, required array<string>"
     return spark.createDataFrame(rows, schema)
 
 
-def check_required_columns(routed: DataFrame, grid: DataFrame, headers: DataFrame) -> DataFrame:
+def check_required_columns(routed: DataFrame, headers: DataFrame, specs: dict[str, FeedSpec] = FEEDS) -> DataFrame:
     """One row per routed file, checked sheet and problem.
 
     'no header' when the sheet is absent or has no header row, else one
@@ -321,7 +339,7 @@ def check_required_columns(routed: DataFrame, grid: DataFrame, headers: DataFram
     """
     spark = routed.sparkSession
     checks = routed.where(F.col("feed").isNotNull()).select(F.col("path").alias("source_file"), "feed").join(
-        F.broadcast(_check_table(spark)), "feed"
+        F.broadcast(_check_table(spark, specs)), "feed"
     )
     sheets = headers.select("source_file", "sheet_idx", "sheet")
     by_name = checks.where(F.col("want_name").isNotNull()).join(
@@ -355,11 +373,6 @@ def first_problem(problems: DataFrame) -> DataFrame:
     return first.select("source_file", msg.alias("error"))
 
 
-def _text(spec: FeedSpec, canonical: str) -> Column:
-    name = spec.mapped.get(canonical)
-    return cell(name) if name else F.lit(None).cast("string")
-
-
 def _cell_columns(spec: FeedSpec) -> list[str]:
     names = [spec.registration, spec.start[0], spec.release[0]]
     names += [n for n in (spec.start[1], spec.release[1], spec.duration) if n]
@@ -374,16 +387,18 @@ def _raw(name: str | None) -> Column:
 def feed_rows(inputs: FeedInputs, spec: FeedSpec, apply_filters: bool = True) -> DataFrame:
     """Canonical rows of one feed before enrichment, with timestamps kept.
 
-    Keeps `cells` and `names` so the feed's own rules can read more cells.
     Without `apply_filters` the feed's row filters (fleet, event type, short
     registrations) are skipped, which gives every row with a registration.
     Cells are looked up once in their own projection, so each parsing rule
     reads a plain column.
     """
     rows = inputs.sheet_rows(spec.feed, spec.event_sheet)
+    value = lambda name: spec.converters.get(name, lambda c: c)(cell(name))
+    if spec.row_filter is not None:
+        rows = rows.where(spec.row_filter(value))
     rows = rows.select(
         "source_file", "sheet_idx", "row_idx", "cells", "names",
-        *[cell(n).alias(f"c:{n}") for n in _cell_columns(spec)],
+        *[value(n).alias(f"c:{n}") for n in _cell_columns(spec)],
     )
     reg = _raw(spec.registration)
     registration = registration_with_prefix(reg, spec.prefix) if spec.prefix else clean_key(reg)
@@ -405,6 +420,7 @@ def feed_rows(inputs: FeedInputs, spec: FeedSpec, apply_filters: bool = True) ->
         "sheet_idx",
         "row_idx",
         month_from_path(F.col("source_file")).alias("reference_month"),
+        reg.alias("raw_registration"),
         registration.alias("registration"),
         start_ts.alias("start_ts"),
         release_ts.alias("release_ts"),
@@ -423,7 +439,7 @@ def feed_rows(inputs: FeedInputs, spec: FeedSpec, apply_filters: bool = True) ->
     out = out.withColumn(
         "downtime_hours", parse_duration(F.col("raw_duration"), F.col("start_ts"), F.col("release_ts"))
     )
-    return _feed_specific(out, spec, apply_filters)
+    return _feed_specific(out, spec, apply_filters).drop("cells", "names")
 
 
 def _feed_specific(rows: DataFrame, spec: FeedSpec, apply_filters: bool) -> DataFrame:
@@ -439,8 +455,11 @@ def _feed_specific(rows: DataFrame, spec: FeedSpec, apply_filters: bool) -> Data
                 "action_description": first_non_blank(cell("workorder action"), cell("description")),
             }
         )
-    if spec.feed == "klm" and apply_filters:
-        return rows.where(clean_key(cell("ac type")) == KLM_AIRCRAFT_TYPE)
+    if spec.feed == "klm":
+        if apply_filters:
+            rows = rows.where(clean_key(cell("ac type")) == KLM_AIRCRAFT_TYPE)
+        kind, remarks = F.coalesce(cell("type"), F.lit("")), F.coalesce(cell("remarks"), F.lit(""))
+        return rows.withColumn("event_description", F.concat(F.lit("(**TYPE**: "), kind, F.lit(")\n\n"), remarks))
     if spec.feed == "belavia" and apply_filters:
         return rows.where(clean_key(cell("out of service type")) == UNSCHEDULED)
     return rows

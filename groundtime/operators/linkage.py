@@ -21,7 +21,7 @@ from groundtime.functions.text import (
     strip_leading_zeros,
     strip_ws,
 )
-from groundtime.operators.feeds import AZUL, FEEDS, KLM, FeedInputs, feed_rows
+from groundtime.operators.feeds import AZUL, KLM, FeedInputs, feed_rows
 from groundtime.session import materialize
 from groundtime.sources.sheets import cell
 
@@ -210,17 +210,18 @@ def pair_pilot_reports(events: DataFrame, reports: DataFrame, compact: bool) ->
 class Linkage:
     """Match tables of every feed over one set of inputs."""
 
-    def __init__(self, inputs: FeedInputs, interruptions: DataFrame, codes: dict[str, int] | None = None):
+    def __init__(self, inputs: FeedInputs, interruptions: DataFrame, codes: dict[str, int] | None = None,
+                 month: _dt.date | None = None):
         self.inputs = inputs
         self.codes = dict(DEFAULT_OPERATOR_CODES if codes is None else codes)
-        self.scanned = scan_interruptions(interruptions, None, list(self.codes.values()))
+        self.scanned = scan_interruptions(interruptions, month, list(self.codes.values()))
         self._events: DataFrame | None = None
         self._pilots: dict[str, DataFrame] = {}
 
     def all_events(self) -> DataFrame:
         """Every feed's rows before enrichment, built in one job and written once."""
         if self._events is None:
-            parts = [feed_rows(self.inputs, FEEDS[f]) for f in self.inputs.feeds]
+            parts = [feed_rows(self.inputs, spec) for spec in self.inputs.specs.values()]
             union = parts[0]
             for p in parts[1:]:
                 union = union.unionByName(p)

@@ -31,8 +31,8 @@ MATCH_SCHEMA = T.StructType(
 MATCH_COLUMNS = ["feed", "reference_month", "kind", "source_file", "row_idx", "other_ref", "match_rule"]
 
 
-def correlate(link: Linkage, month: _dt.date | None = None) -> DataFrame:
-    """Match rows of every feed (all months, or one month)."""
+def correlate(link: Linkage) -> DataFrame:
+    """Match rows of every feed, for the months of the linkage's files."""
     interruption_pairs = (
         link.match_interruptions().unionByName(link.match_by_work_order()).unionByName(link.match_either_key())
     )
@@ -47,9 +47,7 @@ def correlate(link: Linkage, month: _dt.date | None = None) -> DataFrame:
         F.lit(None).cast("string").alias("match_rule"),
     )
     out = inter.unionByName(pilots).withColumn("reference_month", month_from_path(F.col("source_file")))
-    if month is not None:
-        out = out.where(F.col("reference_month") == F.trunc(F.lit(month).cast("date"), "month"))
-    return out.select(*MATCH_COLUMNS)
+    return out.where(F.col("reference_month").isNotNull()).select(*MATCH_COLUMNS)
 
 
 def write_match_tables(matches: DataFrame, path: str, month: _dt.date | None = None) -> None:

@@ -17,7 +17,6 @@ from groundtime.operators.feeds import (
     canonical,
 )
 from groundtime.operators.linkage import Linkage
-from groundtime.sources.sheets import cell
 
 ROW_KEY = ["source_file", "row_idx"]
 
@@ -84,14 +83,8 @@ def normalize_klm(link: Linkage) -> DataFrame:
     """
     rows = link.events("klm")
     rows = _with_pilot(_with_problem(rows, link.interruption_pairs("klm")), link.pilot_pairs("klm"))
-    event_text = F.concat(
-        F.lit("(**TYPE**: "),
-        F.coalesce(cell("type"), F.lit("")),
-        F.lit(")\n\n"),
-        F.coalesce(cell("remarks"), F.lit("")),
-        F.lit("\n\n **PIREP CAUSE**: "),
-        F.coalesce(F.col("pilot_description"), F.lit("")),
-    )
+    cause = F.coalesce(F.col("pilot_description"), F.lit(""))
+    event_text = F.concat(F.col("event_description"), F.lit("\n\n **PIREP CAUSE**: "), cause)
     rows = rows.withColumns({"event_description": event_text, "action_description": F.col("pilot_action")})
     return canonical(rows)
 
@@ -107,13 +100,13 @@ def normalize_azul(link: Linkage) -> DataFrame:
         F.lit("**PIREP ACTION: "),
         F.coalesce(F.col("pilot_action"), F.lit("")),
         F.lit(" **\n"),
-        F.coalesce(cell("resolution_description"), F.lit("")),
+        F.coalesce(F.col("action_description"), F.lit("")),
     )
     return canonical(rows.withColumn("action_description", action))
 
 
 def normalize_all(link: Linkage, belavia_allow: list[str] | DataFrame) -> DataFrame:
-    """The union of the six normalizers, breakdown columns null outside Astana."""
+    """The union of the six normalizers and of added feeds, breakdown columns null outside Astana."""
     parts = [
         normalize_azul(link),
         normalize_wideroe(link),
@@ -121,6 +114,7 @@ def normalize_all(link: Linkage, belavia_allow: list[str] | DataFrame) -> DataFr
         normalize_astana(link),
         normalize_klm(link),
         normalize_belavia(link, belavia_allow),
+        *(canonical(link.events(feed)) for _, feed in link.inputs.markers),
     ]
     out = parts[0]
     for p in parts[1:]:

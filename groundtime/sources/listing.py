@@ -7,6 +7,7 @@ month folders are recognized in the path instead of walked one by one.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +29,14 @@ NO_PARSER = "no parser for this file"
 DEFAULT_PREFIX = "OOS"
 
 
-def feed_of(path: Column) -> Column:
-    """Feed name of a path: the first marker it contains, else null."""
-    expr = None
-    for marker, feed in FEED_MARKERS:
-        cond = path.contains(marker)
-        expr = F.when(cond, F.lit(feed)) if expr is None else expr.when(cond, F.lit(feed))
-    return expr
+def feed_of(path: Column, added: list[tuple[str, str]] | None = None) -> Column:
+    """Feed name of a path: the first marker it contains, else null. `added` markers come last."""
+    return F.coalesce(*(F.when(path.contains(marker), F.lit(feed)) for marker, feed in FEED_MARKERS + (added or [])))
 
 
-def route_by_path(listing: DataFrame) -> DataFrame:
+def route_by_path(listing: DataFrame, added: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per path with its feed, or a null feed and an error."""
-    feed = feed_of(F.col("path"))
+    feed = feed_of(F.col("path"), added)
     return listing.select(
         "path",
         feed.alias("feed"),
@@ -61,14 +58,15 @@ def scan_month_folders(
     since: _dt.date | str,
     as_of: _dt.date | str,
     prefix: str = DEFAULT_PREFIX,
+    added: list[tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Files under an airline's '<yyyy>/<MM>/' folders in the month range.
 
     Months run from since's month through the month after as_of. Only the six
-    airline folders count, the year and month folders must have four and two
+    airline folders and those of `added` markers count, the year and month folders must have four and two
     digits, and the file name upper-cased must start with the prefix.
     """
-    folders = "|".join(m for m, _ in FEED_MARKERS)
+    folders = "|".join(re.escape(m) for m, _ in FEED_MARKERS + (added or []))
     pattern = rf"/({folders})/(\d{{4}})/(\d{{2}})/"
     path = F.col("path")
     year = F.regexp_extract(path, pattern, 2)

@@ -69,7 +69,7 @@ def data_rows(grid: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     return rows.join(found, SHEET_KEY, "inner").where(F.col("row_idx") > F.col("header_row_idx"))
 
 
-def cell(name: str) -> Column:
+def cell(name: str | Column) -> Column:
     """Value of the named column in a data row; null when absent or past the end."""
     pos = F.array_position(F.col("names"), F.lit(name))
     return F.get(F.col("cells"), (pos - 1).cast("int"))

@@ -231,17 +231,12 @@ def _ingest_sources(spark: SparkSession, folder: str):
     return IngestSources(t.feed_files, t.sheet_cells, t.interruptions, t.aircraft, t.stored_events, t.file_log)
 
 
-def _ingest_params():
-    from groundtime.plans.ingest import IngestParams
-
-    return IngestParams(since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF)
-
-
-def _run_ingest(spark: SparkSession, folder: str):
-    from groundtime.plans.ingest import run_ingest
+def _run_ingest(spark: SparkSession, folder: str, state: str | None = None, params=None):
+    from groundtime.plans.ingest import IngestParams, run_ingest
     from groundtime.session import fresh_dir
 
-    return run_ingest(spark, _ingest_sources(spark, folder), _ingest_params(), fresh_dir(spark, "ingest"))
+    params = params or IngestParams(since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF)
+    return run_ingest(spark, _ingest_sources(spark, folder), params, state or fresh_dir(spark, "ingest"))
 
 
 def resolve_aircraft(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,9 +275,14 @@ def explain_error(spark: SparkSession, folder: str) -> DataFrame:
     return _explain(_insert_outcomes(spark, folder))
 
 
-def ingest_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """One ingestion run over the default scan window; per-row outcomes."""
-    return spark.read.parquet(_run_ingest(spark, folder).outcome_path)
+def ingest_feeds(spark: SparkSession, folder: str, state: str | None = None, params=None) -> DataFrame:
+    """One ingestion run; per-row outcomes.
+
+    `state` is the folder that holds what earlier runs stored, logged and
+    rejected, and takes what this run adds; by default a new one. `params` are
+    IngestParams, by default those of the whole scan window.
+    """
+    return spark.read.parquet(_run_ingest(spark, folder, state, params).outcome_path)
 
 
 def dead_letter_io(spark: SparkSession, folder: str) -> DataFrame:

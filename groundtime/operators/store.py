@@ -28,12 +28,12 @@ def hashed_id(*parts: Column, prefix: str = "") -> Column:
 def latest_aircraft(aircraft: DataFrame) -> DataFrame:
     """One aircraft per registration: the most recently created one."""
     return aircraft.groupBy("registration").agg(
-        F.max_by(F.struct("id", "fleet_type"), F.col("created_at")).alias("a")
-    ).select("registration", F.col("a.id").alias("aircraft_id"), F.col("a.fleet_type").alias("fleet_type"))
+        F.max_by(F.struct("id", "fleet_type", "operator"), F.col("created_at")).alias("a")
+    ).select("registration", F.col("a.id").alias("aircraft_id"), "a.fleet_type", "a.operator")
 
 
 def resolve_aircraft(rows: DataFrame, aircraft: DataFrame) -> DataFrame:
-    """Adds aircraft_id, fleet_type, in_scope and error to normalized rows.
+    """Adds aircraft_id, fleet_type, operator, in_scope and error to normalized rows.
 
     Registrations compare exactly. The fleet table is small and fixed in
     size, so the join is left to adaptive execution, which broadcasts it.
@@ -57,7 +57,8 @@ def insert_records(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     A candidate fails with DUPLICATE_VALUE when its (aircraft, start date,
     start time) key is already stored or an earlier candidate has it, in
     (source_file, row_idx, problem_id, event_description) order with nulls
-    first; a key with a null part never collides. The first candidate of
+    first. A key with a null part never collides with another row's, but the
+    same row is not stored twice: its id is already there. The first candidate of
     each key is found with a partial aggregation (a hot key costs one small
     row per task), and only exact ties are ranked by a window.
     """
@@ -75,10 +76,15 @@ def insert_records(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     first_flag = ranked.withColumn("_is_first", F.col("_rank") == 1).drop("_rank")
     others = rest.withColumn("_is_first", ~F.col("_has_key"))
     both = first_flag.unionByName(others)
-    success = F.col("_is_first") & F.col("_stored").isNull()
     new_id = F.when(
         F.col("_has_key"), hashed_id(*[F.col(c) for c in EVENT_KEY], prefix="e")
     ).otherwise(hashed_id(*[F.col(c) for c in CANDIDATE_ORDER], prefix="n"))
+    if "id" in stored.columns:
+        keyless = stored.where(F.coalesce(*(F.when(F.col(c).isNull(), F.lit(True)) for c in EVENT_KEY)))
+        again = keyless.select(F.col("id").alias("_id")).distinct().withColumn("_again", F.lit(True))
+        both = both.withColumn("_id", new_id).join(again, "_id", "left")
+        both = both.withColumn("_stored", F.coalesce("_stored", "_again")).drop("_id", "_again")
+    success = F.col("_is_first") & F.col("_stored").isNull()
     return both.withColumns(
         {
             "success": success,

@@ -5,19 +5,23 @@ every candidate file with its feed's rules, resolves aircraft and inserts
 the in-scope rows. The per-row outcome is written once and read back, so the
 appended events, the dead-letter list and the ledger all derive from the
 same materialized result.
+
+Runs share a state folder. Each adds its own part to the tables there, and
+reads what the runs before it added along with the input tables.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from groundtime.functions.text import fold_ledger_name
-from groundtime.operators.feeds import FeedInputs, first_problem
+from groundtime.operators.feeds import FeedInputs, FeedSpec, first_problem
 from groundtime.operators.linkage import DEFAULT_OPERATOR_CODES, Linkage
 from groundtime.operators.store import (
     UNKNOWN_REGISTRATION,
@@ -25,7 +29,7 @@ from groundtime.operators.store import (
     resolve_aircraft,
 )
 from groundtime.plans.normalize import fleet_allow_list, normalize_all
-from groundtime.session import materialize
+from groundtime.session import materialize, read_if_written
 from groundtime.sources import listing as L
 
 INSERTED = "inserted"
@@ -55,6 +59,7 @@ class IngestParams:
     belavia_allow: list[str] | None = None
     operator_codes: dict[str, int] | None = None
     run_time: _dt.datetime | None = None
+    added_feeds: tuple[FeedSpec, ...] = ()
 
 
 @dataclass
@@ -86,11 +91,12 @@ def file_rejects(inputs: FeedInputs) -> DataFrame:
     return no_feed.unionByName(unreadable).unionByName(failing)
 
 
-def plan_ingest(src: IngestSources, params: IngestParams) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Lazy plans of (outcomes, rejects, candidate files) for one run."""
-    scanned = L.scan_month_folders(src.listing, params.since, params.as_of, params.prefix)
-    candidates = L.retry_rejected(scanned, src.ledger, src.listing)
-    inputs = FeedInputs(src.listing, src.cells, files=candidates)
+def plan_candidates(src: IngestSources, params: IngestParams) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows to insert, rejects, candidate files) of one run."""
+    markers = [(spec.marker, spec.feed) for spec in params.added_feeds]
+    scanned = L.scan_month_folders(src.listing, params.since, params.as_of, params.prefix, markers)
+    candidates = materialize(L.retry_rejected(scanned, src.ledger, src.listing), "candidate-files")
+    inputs = FeedInputs(src.listing, src.cells, files=candidates, added=params.added_feeds)
     link = Linkage(inputs, src.interruptions, params.operator_codes or DEFAULT_OPERATOR_CODES)
     allow = params.belavia_allow if params.belavia_allow is not None else fleet_allow_list(src.aircraft)
     resolved = materialize(resolve_aircraft(normalize_all(link, allow), src.aircraft), "resolved")
@@ -98,9 +104,7 @@ def plan_ingest(src: IngestSources, params: IngestParams) -> tuple[DataFrame, Da
         "source_file", F.lit(UNKNOWN_REGISTRATION).alias("error")
     )
     rejects = file_rejects(inputs).unionByName(unknown).distinct()
-    in_scope = resolved.where(F.col("in_scope"))
-    outcomes = insert_records(in_scope, src.stored_events)
-    return outcomes, rejects, candidates
+    return resolved.where(F.col("in_scope")), rejects, candidates
 
 
 def outcome_rows(outcomes: DataFrame) -> DataFrame:
@@ -112,20 +116,20 @@ def outcome_rows(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def new_events(outcomes: DataFrame, run_time: _dt.datetime) -> DataFrame:
-    """Event-store rows for the successful inserts."""
+def new_events(outcomes: DataFrame, run_time: _dt.datetime, *more: str) -> DataFrame:
+    """Event-store rows for the successful inserts, with `more` columns of theirs."""
     stamp = F.lit(run_time).cast("timestamp_ntz")
     return outcomes.where(F.col("success")).select(
         F.col("id"),
         F.concat_ws(" ", F.col("registration"), F.date_format("start_date", "yyyy-MM-dd"), F.col("start_time")).alias(
             "name"
         ),
-        "aircraft_id", "registration", "problem_id", "flight_number", "log_number", "start_date", "start_time",
+        "aircraft_id", "registration", "operator", "problem_id", "flight_number", "log_number", "start_date", "start_time",
         "release_date", "release_time", "downtime_hours", "station", "chapter", "record_type", "header",
         "event_description", "action_description", F.col("reference_month").alias("reference_date"), "source_file",
         *[F.col(c) for c in ["comments", "other_pct", "parts_pct", "manufacturer_pct", "customer_pct",
                              "troubleshooting_pct"]],
-        stamp.alias("created_at"), stamp.alias("modified_at"),
+        stamp.alias("created_at"), stamp.alias("modified_at"), *more,
     )
 
 
@@ -151,30 +155,52 @@ class IngestResult:
     status: str
 
 
-def run_ingest(spark: SparkSession, src: IngestSources, params: IngestParams, out_dir: str) -> IngestResult:
-    """Run ingestion and write outcome, new events, dead letters and ledger rows.
+def with_earlier_runs(spark: SparkSession, src: IngestSources, state: str) -> IngestSources:
+    """The sources as the runs in a state folder left them.
+
+    Stored events and ledger rows of all runs are added, and the rejects of the
+    last one, to be retried. The ledger is what a run writes last, so a run that
+    broke off counts for nothing.
+    """
+    log = read_if_written(spark, f"{state}/file_log")
+    if log is None:
+        return src
+    finished = log.where(F.col("entry_kind") == "run").select("run", "logged_at")
+    last, logged_at = finished.orderBy(F.col("run").desc()).first()
+    events = spark.read.parquet(f"{state}/stored_events").join(finished.select("run"), "run", "left_semi").drop("run")
+    rejected = read_dead_letter(spark, f"{state}/dead_letter/run={last}").select(
+        F.lit("rejected").alias("entry_kind"), F.col("source_file").alias("file_name"),
+        F.col("error").alias("message"), F.lit(logged_at).cast("timestamp_ntz").alias("logged_at"),
+    )
+    ledger = src.ledger.select(*LEDGER_SCHEMA.names).unionByName(log.drop("run")).unionByName(rejected)
+    stored = src.stored_events.unionByName(events, allowMissingColumns=True)
+    return replace(src, stored_events=stored, ledger=ledger)
+
+
+def run_ingest(spark: SparkSession, src: IngestSources, params: IngestParams, state: str) -> IngestResult:
+    """Run ingestion and add its outcome, new events, dead letters and ledger rows to a state folder.
 
-    Every output goes to a new folder; nothing is overwritten. The dead-letter
+    The run starts from the sources as earlier runs in the folder left them.
+    Each run writes parts of its own; nothing is overwritten. The dead-letter
     list of the run replaces the previous one by being the newest; a run
-    without rejects writes an empty list.
+    without rejects writes an empty list. Runs of one folder follow each other,
+    they do not overlap.
     """
-    run_time = params.run_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    outcomes, rejects, candidates = plan_ingest(src, params)
-    full_path = f"{out_dir}/candidates"
-    outcomes.write.mode("errorifexists").parquet(full_path)
-    written = spark.read.parquet(full_path)
-    outcome_path = f"{out_dir}/outcome"
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    run_time, run = params.run_time or now.replace(microsecond=0), f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    src = with_earlier_runs(spark, src, state)
+    rows, rejects, candidates = plan_candidates(src, params)
+    written = materialize(insert_records(rows, src.stored_events), "ingest-outcomes")
+    outcome_path = f"{state}/outcome/run={run}"
     outcome_rows(written).write.mode("errorifexists").parquet(outcome_path)
-    events_path = f"{out_dir}/stored_events"
+    events_path = f"{state}/stored_events/run={run}"
     new_events(written, run_time).write.mode("errorifexists").parquet(events_path)
-    dead_letter_path = f"{out_dir}/dead_letter"
+    dead_letter_path = f"{state}/dead_letter/run={run}"
     rejects.write.mode("errorifexists").option("sep", ";").option("header", True).csv(dead_letter_path)
     stats = written.agg(F.count_if(F.col("success")).alias("ins")).first()
-    any_reject = spark.read.schema(REJECT_SCHEMA).option("sep", ";").option("header", True).csv(
-        dead_letter_path
-    ).limit(1).count() > 0
+    any_reject = not read_dead_letter(spark, dead_letter_path).isEmpty()
     status = STATUS_FAILED if any_reject else (STATUS_SENT if stats["ins"] > 0 else STATUS_UP_TO_DATE)
-    ledger_path = f"{out_dir}/file_log"
+    ledger_path = f"{state}/file_log/run={run}"
     ledger_rows(spark, candidates, status, run_time).write.mode("errorifexists").parquet(ledger_path)
     return IngestResult(outcome_path, events_path, dead_letter_path, ledger_path, status)
 

@@ -6,7 +6,8 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -65,6 +66,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> Spar
     )
 
 
+# What Spark says of a folder that nothing was written to yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table in a folder; None if nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() not in NOTHING_WRITTEN:
+            raise
+        return None
+
+
 def materialize(df, label: str):
     """Write a DataFrame under the work root and read it back.
 

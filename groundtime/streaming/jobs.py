@@ -14,9 +14,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from groundtime.operators.linkage import Linkage, pair_by_day_registration_chapter, scan_interruptions
+from groundtime.operators.store import CANDIDATE_ORDER, insert_records
 from groundtime.plans.analytics import downtime_by_aircraft_month
 from groundtime.plans.ingest import (
     STATUS_FAILED,
@@ -27,9 +27,9 @@ from groundtime.plans.ingest import (
     ledger_rows,
     new_events,
     outcome_rows,
-    plan_ingest,
+    plan_candidates,
 )
-from groundtime.session import materialize
+from groundtime.session import read_if_written
 
 BATCH = "batch_id"
 
@@ -38,27 +38,6 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/{BATCH}={batch_id:010d}"
 
 
-# What Spark says of a folder that no batch has written to yet.
-NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
-def _read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None,
-                  before: int | None = None) -> DataFrame | None:
-    """Rows written by committed batches (optionally only those before a batch); None if none yet."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
-        df = reader.parquet(root)
-        if schema is None:
-            df.schema  # resolving the schema fails when nothing was written yet
-    except AnalysisException as problem:
-        if problem.getCondition() not in NOTHING_WRITTEN:
-            raise
-        return None
-    return df if before is None else df.where(F.col(BATCH) < before)
-
-
 def run_ingest_stream(
     spark: SparkSession,
     landing: str,
@@ -70,48 +49,47 @@ def run_ingest_stream(
 ) -> DataFrame:
     """Ingest listing files as they land; returns all outcome rows when caught up.
 
-    Batch k sees the store as the base table plus the events of batches
-    before k, so a file's events are inserted once even if the batch replays.
-    Rejected files of earlier runs are retried when they arrive. Each batch
-    writes its outcome, new events, rejects and ledger rows under its own
-    batch partition, replacing what a failed attempt of the same batch left.
+    Each batch writes its candidate rows, the events they add to the store,
+    rejects and ledger rows under its own batch partition, replacing what a
+    failed attempt of the same batch left. Which candidate of an event counts
+    is decided over all batches, as one run over all files would, so the order
+    of arrival makes no difference. `stream_events` gives the stored events.
     """
-    checkpoint = f"{out_dir}/_checkpoint"
-    roots = {k: f"{out_dir}/{k}" for k in ("outcome", "stored_events", "dead_letter", "file_log")}
-    stored_cols = src.stored_events.columns
     run_time = params.run_time or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     params = replace(params, run_time=run_time)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store = src.stored_events
-        appended = _read_batches(spark, roots["stored_events"], before=batch_id)
-        if appended is not None:
-            store = store.unionByName(appended.drop(BATCH), allowMissingColumns=True).select(*stored_cols)
-        step = replace(src, listing=batch.select("path", "size_bytes", "modified_at"), stored_events=store)
-        outcomes, rejects, candidates = plan_ingest(step, params)
-        full = materialize(outcomes, "stream-ingest")
-        outcome_rows(full).write.mode("overwrite").parquet(_batch_path(roots["outcome"], batch_id))
-        new_events(full, run_time).write.mode("overwrite").parquet(_batch_path(roots["stored_events"], batch_id))
-        rejects = materialize(rejects, "stream-rejects")
-        rejects.write.mode("overwrite").parquet(_batch_path(roots["dead_letter"], batch_id))
-        failed = rejects.limit(1).count() > 0
-        sent = full.where(F.col("success")).limit(1).count() > 0
-        status = STATUS_FAILED if failed else (STATUS_SENT if sent else STATUS_UP_TO_DATE)
-        ledger_rows(spark, candidates, status, run_time).write.mode("overwrite").parquet(
-            _batch_path(roots["file_log"], batch_id)
-        )
+        def write(df: DataFrame, table: str) -> DataFrame:
+            path = _batch_path(f"{out_dir}/{table}", batch_id)
+            df.write.mode("overwrite").parquet(path)
+            return spark.read.parquet(path)
+
+        step = replace(src, listing=batch.select("path", "size_bytes", "modified_at"))
+        rows, rejects, files = plan_candidates(step, params)
+        outcomes = insert_records(write(rows, "candidates"), src.stored_events)
+        events = write(new_events(outcomes, run_time, "row_idx"), "stored_events")
+        failed = not write(rejects, "dead_letter").isEmpty()
+        status = STATUS_FAILED if failed else (STATUS_UP_TO_DATE if events.isEmpty() else STATUS_SENT)
+        write(ledger_rows(spark, files, status, run_time), "file_log")
 
     query = (
         spark.readStream.schema(listing_schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
         .writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(roots["outcome"]).drop(BATCH)
+    return outcome_rows(insert_records(spark.read.parquet(f"{out_dir}/candidates").drop(BATCH), src.stored_events))
+
+
+def stream_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Events that an ingestion stream stored: of each, the row that comes first in candidate order."""
+    events = spark.read.parquet(f"{out_dir}/stored_events").drop(BATCH)
+    first = events.groupBy("id").agg(F.min_by(F.struct(*events.columns), F.struct(*CANDIDATE_ORDER)).alias("e"))
+    return first.select("e.*").drop("row_idx")
 
 
 def run_totals_stream(spark: SparkSession, landing: str, events_schema: T.StructType, out_dir: str,
@@ -120,46 +98,24 @@ def run_totals_stream(spark: SparkSession, landing: str, events_schema: T.Struct
 
     The streaming aggregation keeps its state in the checkpoint (one row per
     aircraft and month, with no watermark, so late events still count). Each
-    batch's updated groups replace their old rows in a new table version.
+    batch writes the groups it changed; the latest row of a group counts.
     """
-    checkpoint = f"{out_dir}/_checkpoint"
     root = f"{out_dir}/totals"
-    schema = T.StructType(
-        [
-            T.StructField("aircraft_id", T.StringType()),
-            T.StructField("month", T.DateType()),
-            T.StructField("events", T.LongType()),
-            T.StructField("downtime_hours", T.DoubleType()),
-            T.StructField("open_events", T.LongType()),
-        ]
-    )
-
-    def merge(updated: DataFrame, batch_id: int) -> None:
-        prior = _read_batches(spark, root, schema, before=batch_id)
-        last = None if prior is None else prior.agg(F.max(BATCH)).first()[0]
-        if last is not None:
-            prior = prior.where(F.col(BATCH) == last).drop(BATCH)
-            kept = prior.join(updated.select("aircraft_id", "month"), ["aircraft_id", "month"], "left_anti")
-            current = kept.unionByName(updated.select(*schema.names))
-        else:
-            current = updated.select(*schema.names)
-        current.write.mode("overwrite").parquet(_batch_path(root, batch_id))
-
     stream = spark.readStream.schema(events_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    totals = downtime_by_aircraft_month(stream)
     query = (
-        downtime_by_aircraft_month(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
+        totals.writeStream.outputMode("update")
+        .foreachBatch(lambda changed, batch_id: changed.write.mode("overwrite").parquet(_batch_path(root, batch_id)))
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    versions = _read_batches(spark, root, schema)
-    last = None if versions is None else versions.agg(F.max(BATCH)).first()[0]
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return versions.where(F.col(BATCH) == last).drop(BATCH)
+    written = read_if_written(spark, root)
+    if written is None:
+        return spark.createDataFrame([], totals.schema)
+    latest = written.groupBy("aircraft_id", "month").agg(F.max_by(F.struct(*totals.columns), BATCH).alias("t"))
+    return latest.select("t.*")
 
 
 def run_interruption_match_stream(spark: SparkSession, landing: str, interruptions_schema: T.StructType,

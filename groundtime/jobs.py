@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from groundtime.functions.text import split_problem_action as _split
 from groundtime.operators.blocks import block_breakdown as _block_breakdown
-from groundtime.operators.feeds import FEEDS, FeedInputs, feed_rows
+from groundtime.operators.feeds import FEEDS, FeedInputs, FeedSpec, SheetCheck, canonical, feed_rows
 from groundtime.operators.linkage import Linkage, scan_interruptions as _scan_interruptions
 from groundtime.plans import normalize as _norm
 from groundtime.sources import listing as _listing
@@ -671,6 +671,68 @@ def approx_downtime_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return _f(Tables(spark, folder).stored_events)
 
 
+def fleet_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of fleet hours out of service per operator and month."""
+    from groundtime.plans.analytics import fleet_availability as _f
+
+    t = Tables(spark, folder)
+    return _f(t.stored_events, t.aircraft)
+
+
+# ---- checks before reporting, reviewing and storing -----------------------------
+
+
+def missing_feed_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Months for which an airline delivered no usable file."""
+    from groundtime.plans.feed_quality import missing_feed_months as _f
+
+    t = Tables(spark, folder)
+    return _f(t.feed_files, t.sheet_cells)
+
+
+def feed_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Later feed reports that differ from the stored event."""
+    from groundtime.operators.store import resolve_aircraft as _resolve
+    from groundtime.plans.feed_quality import feed_corrections as _f
+
+    t = Tables(spark, folder)
+    return _f(_resolve(_normalized(spark, folder), t.aircraft), t.feed_files, t.stored_events)
+
+
+def review_round_trip_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored values that uploading the unedited review export would change."""
+    from groundtime.operators.reconcile import review_round_trip_loss as _f
+
+    return _f(Tables(spark, folder).stored_events.where("reference_date is not null"))
+
+
+def review_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Review-sheet edits that lose to an earlier row of the same record."""
+    from groundtime.operators.reconcile import review_conflicts as _f
+
+    return _f(_typed(spark, folder), Tables(spark, folder).stored_events)
+
+
+def rebuild_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The event store that monthly ingestion runs over the whole file share leave."""
+    from groundtime.plans.ingest import IngestParams, rebuild_store as _f
+
+    return _f(_ingest_sources(spark, folder), IngestParams(since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF))
+
+
+NORDIC = FeedSpec(
+    feed="nordic", marker="NORDIC REGIONAL", layout="yyyy-MM-dd",
+    event_sheet=SheetCheck("first sheet", ("registration", "start", "end", "hours", "station"), sheet_idx=0),
+    registration="registration", start=("start", None), release=("end", None), duration="hours", mapped={"station": "station"},
+)
+
+
+def normalize_custom_feed(spark: SparkSession, folder: str, spec: FeedSpec = NORDIC) -> DataFrame:
+    """Canonical events of a feed that the caller describes."""
+    t = Tables(spark, folder)
+    return canonical(feed_rows(FeedInputs(t.feed_files, t.sheet_cells, feeds=[], added=(spec,)), spec))
+
+
 # ---- reference SQL ------------------------------------------------------------
 # DuckDB statements over the input tables (registered under their names) that
 # state exactly what some jobs above return; the tests compare both.

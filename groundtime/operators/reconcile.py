@@ -8,7 +8,7 @@ use min_by with a (sheet_file, row_idx) ordering so they combine map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundtime.functions.dates import parse_review_date
@@ -322,8 +322,8 @@ def sync_root_codes(typed: DataFrame, stored: DataFrame, links: DataFrame, root_
             sup_after.drop("is_new"), link_table)
 
 
-def sheet_removals(typed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sheet's part removals of stored events, first row per (event, name)."""
+def _clean_removals(typed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sheet's rows that name a part removal of a stored event."""
     rows = listed_rows(typed, stored)
     name = strip_ws(F.col("part_removal_name"))
 
@@ -331,13 +331,17 @@ def sheet_removals(typed: DataFrame, stored: DataFrame) -> DataFrame:
         v = null_placeholder_part(F.col(c))
         return F.when(v != "", v)
 
-    cleaned = rows.select(
+    return rows.select(
         "event_id", F.when(name != "", name).alias("name"), "sheet_file", "row_idx",
         value("part_removal_part_on").alias("part_on"), value("part_removal_serial_off").alias("serial_off"),
         value("part_removal_serial_on").alias("serial_on"), F.col("part_removal_pool").alias("pool"),
         F.col("part_removal_spares_list").alias("spares_list"),
     ).where(F.col("name").isNotNull())
-    return cleaned.groupBy("event_id", "name").agg(
+
+
+def sheet_removals(typed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sheet's part removals of stored events, first row per (event, name)."""
+    return _clean_removals(typed, stored).groupBy("event_id", "name").agg(
         F.min_by(F.struct("part_on", "serial_off", "serial_on", "pool", "spares_list"), sheet_order()).alias("r")
     ).select("event_id", "name", "r.*")
 
@@ -398,3 +402,42 @@ def export_review(events: DataFrame, links: DataFrame, fail_codes: DataFrame, ro
     wide = events.join(fails, "id", "left").join(roots, "id", "left").join(parts, "id", "left")
     cleaned = wide.withColumns({c: html_to_text(F.col(c)) for c in RICH_TEXT_COLUMNS})
     return cleaned.select(*REVIEW_COLUMNS).orderBy(F.col("start_date").asc_nulls_last(), "id")
+
+
+def review_round_trip_loss(events: DataFrame) -> DataFrame:
+    """Stored values that an export of these events, uploaded unedited, would change.
+
+    Rich text comes back flattened, and an unset chargeable flag as false.
+    """
+    flat = {c: html_to_text(F.col(c)) for c in RICH_TEXT_COLUMNS}
+    value = lambda name, old, new: F.struct(F.lit(name).alias("column_name"), old.alias("stored_value"), new.alias("returned_value"))
+    values = [F.when((new != "") & (new != F.col(c)), value(c, F.col(c), new)) for c, new in flat.items()]
+    unset = value("chargeable", F.lit(None).cast("string"), F.lit("false"))
+    values.append(F.when(F.col("chargeable").isNull(), unset))
+    return events.select("id", F.inline(F.array_compact(F.array(*values))))
+
+
+def review_conflicts(typed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Sheet values that an upload drops because an earlier row of the same record wins.
+
+    Records are events, part removals and root codes. One row per record,
+    column and distinct value lost.
+    """
+    none = F.lit(None).cast("string")
+
+    def values(rows: DataFrame, entity: str, event_id: Column, name: Column, columns: dict[str, str]) -> DataFrame:
+        each = F.array(*(F.struct(F.lit(out).alias("column_name"), F.col(c).cast("string").alias("value")) for c, out in columns.items()))
+        key = [F.lit(entity).alias("entity"), event_id.alias("event_id"), name.alias("name"), sheet_order().alias("at")]
+        return rows.select(*key, F.inline(each))
+
+    removals, roots = _clean_removals(typed, stored), _clean_roots(typed).where("root_name is not null")
+    removal_columns = {c: f"part_removal_{c}" for c in ("part_on", "serial_off", "serial_on", "pool", "spares_list")}
+    root_columns = {"root_chapter": "root_code_chapter", "root_supplier": "root_code_supplier_name"}
+    rows = values(listed_rows(typed, stored), "event", F.col("event_id"), none, {c: c for c in UPDATABLE_COLUMNS})
+    rows = rows.unionByName(values(removals, "part_removal", F.col("event_id"), F.col("name"), removal_columns))
+    rows = rows.unionByName(values(roots, "root_code", none, F.col("root_name"), root_columns))
+    key = ["entity", "event_id", "name", "column_name"]
+    distinct = rows.groupBy(*key, F.when(F.col("value") != "", F.col("value")).alias("lost_value")).agg(F.min("at").alias("at"))
+    kept = F.first("lost_value").over(Window.partitionBy(*key).orderBy("at")).alias("kept_value")
+    lost = F.col("lost_value").isNotNull() & ~F.col("lost_value").eqNullSafe(F.col("kept_value"))
+    return distinct.select(*key, kept, "lost_value").where(lost)

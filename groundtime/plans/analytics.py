@@ -1,8 +1,7 @@
 """Downtime reports over the event store.
 
 Aggregations combine map-side before their shuffle; windows are partitioned
-by aircraft and chapter or by aircraft and month, so no window sees a whole
-table. Each query whose result can be stated exactly in SQL carries that
+by aircraft and a stretch of time, so none grows with the years stored. Each query whose result can be stated exactly in SQL carries that
 statement as a constant, used by the tests as an independent check.
 """
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from groundtime.functions.dates import hours_between, start_timestamp
 from groundtime.functions.text import strip_leading_zeros, strip_ws
+from groundtime.operators.feeds import STORED_FLEET_TYPE
 
 DEFAULT_AS_OF = _dt.datetime(2027, 1, 1, 0, 0, 0)
 REPEAT_WINDOW_HOURS = 240.0
@@ -57,33 +57,76 @@ def event_intervals(events: DataFrame, as_of: _dt.datetime) -> DataFrame:
     )
 
 
+def _full_days(intervals: DataFrame) -> DataFrame:
+    """Days that an interval covers whole, as one bit for each day of a month."""
+    first = F.to_date("s")
+    first = F.when(F.col("s") == first.cast("timestamp_ntz"), first).otherwise(F.date_add(first, 1))
+    days = intervals.select("aircraft_id", first.alias("first"), F.to_date("e").alias("stop")).where("first < stop")
+    months = F.sequence(F.trunc("first", "month"), F.trunc(F.date_sub("stop", 1), "month"), F.expr("INTERVAL 1 MONTH"))
+    cut = days.select("*", F.explode(months).alias("month")).withColumns(
+        {"first": F.greatest("first", "month"), "stop": F.least("stop", F.add_months("month", 1))}
+    )
+    bits = F.expr("shiftleft(shiftleft(1L, datediff(stop, first)) - 1, datediff(first, month))")
+    return cut.groupBy("aircraft_id", "month").agg(F.bit_or(bits).alias("full"))
+
+
+def _part_days(intervals: DataFrame) -> DataFrame:
+    """Seconds covered on each day by intervals that begin or end within it.
+
+    Of the parts of a day that begin in the same second only the longest counts,
+    so a window holds at most 86,400 rows however many events there are.
+    """
+    start_day, end_day = F.to_date("s"), F.to_date("e")
+    second = lambda c: F.timestamp_diff("SECOND", F.to_date(c).cast("timestamp_ntz"), F.col(c))
+    part = lambda day, low, high: F.struct(day.alias("day"), low.alias("low"), high.alias("high"))
+    whole = F.array(part(start_day, second("s"), second("e")))
+    ends = F.array(part(start_day, second("s"), F.lit(86_400).cast("long")), part(end_day, F.lit(0).cast("long"), second("e")))
+    parts = intervals.select("aircraft_id", F.inline(F.when(start_day == end_day, whole).otherwise(ends)))
+    parts = parts.where("high > low and high - low < 86400").groupBy("aircraft_id", "day", "low").agg(F.max("high").alias("high"))
+    before = Window.partitionBy("aircraft_id", "day").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.greatest(F.lit(0), F.col("high") - F.greatest("low", F.coalesce(F.max("high").over(before), F.lit(0))))
+    return parts.withColumn("new", new).groupBy("aircraft_id", "day").agg(F.sum("new").alias("seconds"))
+
+
+def _month_hours(month, as_of: _dt.datetime):
+    """Hours of a month, up to as_of."""
+    end = F.least(F.add_months(month, 1).cast("timestamp_ntz"), F.lit(as_of).cast("timestamp_ntz"))
+    return hours_between(month.cast("timestamp_ntz"), end)
+
+
 def aircraft_oos_hours(events: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Hours out of service per aircraft and month, overlaps counted once.
 
-    Intervals are cut at month boundaries, then merged per aircraft and month
-    by a running maximum of end times; share divides by the month's hours,
-    which end at as_of in its own month.
+    Whole days are counted as bits of a month, the rest day by day, so no task
+    has to order an aircraft's full history. share divides by the month's
+    hours, which end at as_of in its own month.
     """
-    iv = event_intervals(events, as_of)
-    months = F.sequence(F.trunc(F.to_date("s"), "month"), F.trunc(F.to_date("e"), "month"), F.expr("INTERVAL 1 MONTH"))
-    per_month = iv.select("aircraft_id", "s", "e", F.explode(months).alias("month"))
-    m_start = F.col("month").cast("timestamp_ntz")
-    m_end = F.add_months(F.col("month"), 1).cast("timestamp_ntz")
-    seg = per_month.select(
-        "aircraft_id", "month", F.greatest("s", m_start).alias("s"), F.least("e", m_end).alias("e")
-    ).where(F.col("e") > F.col("s"))
-    w = Window.partitionBy("aircraft_id", "month").orderBy("s", "e")
-    prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts_group = F.when(prev_end.isNull() | (F.col("s") > prev_end), 1).otherwise(0)
-    grouped = seg.withColumn("g", F.sum(starts_group).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = grouped.groupBy("aircraft_id", "month", "g").agg(F.min("s").alias("s"), F.max("e").alias("e"))
-    hours = merged.groupBy("aircraft_id", "month").agg(F.sum(hours_between(F.col("s"), F.col("e"))).alias("oos_hours"))
-    cap = F.lit(as_of).cast("timestamp_ntz")
-    month_hours = hours_between(F.col("month").cast("timestamp_ntz"),
-                                F.least(F.add_months(F.col("month"), 1).cast("timestamp_ntz"), cap))
-    return hours.where(F.col("oos_hours") > 0).select(
-        "aircraft_id", "month", "oos_hours", (F.col("oos_hours") / month_hours).alias("share")
-    )
+    intervals = event_intervals(events, as_of)
+    full = _full_days(intervals).select("*", F.lit(None).cast("struct<day:int,seconds:bigint>").alias("part"))
+    day = F.struct(F.dayofmonth("day").alias("day"), "seconds")
+    parts = _part_days(intervals).select("aircraft_id", F.trunc("day", "month").alias("month"), F.lit(0).cast("long").alias("full"), day.alias("part"))
+    months = full.unionByName(parts).groupBy("aircraft_id", "month").agg(F.bit_or("full").alias("full"), F.collect_list("part").alias("parts"))
+    seconds = F.expr("aggregate(filter(parts, p -> shiftright(full, p.day - 1) % 2 = 0), 0L, (total, p) -> total + p.seconds)")
+    hours = months.select("aircraft_id", "month", (F.bit_count("full") * 24 + seconds / 3600).alias("oos_hours"))
+    return hours.where("oos_hours > 0").withColumn("share", F.col("oos_hours") / _month_hours(F.col("month"), as_of))
+
+
+def fleet_availability(events: DataFrame, aircraft: DataFrame, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Share of fleet hours out of service, per operator and month, quiet months included.
+
+    The fleet is the aircraft table's rows of the stored fleet type, at its
+    present size in every month.
+    """
+    fleet = aircraft.where(F.col("fleet_type") == STORED_FLEET_TYPE).select(F.col("id").alias("aircraft_id"), "operator").distinct()
+    first = event_intervals(events, as_of).agg(F.trunc(F.min("s"), "month")).first()[0]
+    months = F.sequence(F.lit(first).cast("date"), F.lit(as_of.date().replace(day=1)), F.expr("INTERVAL 1 MONTH"))
+    sizes = fleet.groupBy("operator").agg(F.count(F.lit(1)).alias("aircraft")).withColumn("month", F.explode(months))
+    hours = aircraft_oos_hours(events, as_of).join(fleet, "aircraft_id").groupBy("operator", "month").agg(F.sum("oos_hours").alias("hours"))
+    hours = hours.select(F.col("operator").alias("of"), F.col("month").alias("in"), "hours")
+    joined = sizes.join(hours, F.col("operator").eqNullSafe(F.col("of")) & (F.col("month") == F.col("in")), "left")
+    fleet_hours = F.col("aircraft") * _month_hours(F.col("month"), as_of)
+    out = joined.select("operator", "month", "aircraft", F.coalesce("hours", F.lit(0.0)).alias("oos_hours"), fleet_hours.alias("fleet_hours"))
+    return out.withColumn("oos_share", F.when(F.col("fleet_hours") > 0, F.col("oos_hours") / F.col("fleet_hours")))
 
 
 def _chapter_key(c):
@@ -135,19 +178,21 @@ FROM e GROUP BY 1, 2
 def repeat_defects(events: DataFrame, window_hours: float = REPEAT_WINDOW_HOURS) -> DataFrame:
     """Events repeating a defect of the same aircraft and chapter within the window.
 
-    The previous event is the immediate predecessor in (start, id) order of
-    the same aircraft and chapter.
+    The previous event is the immediate predecessor in (start, id) order. It
+    is looked for in stretches of time as long as the window: in the event's
+    own stretch, or else at the end of the one before.
     """
-    base = events.select(
-        "id", "aircraft_id", _chapter_key(F.col("chapter")).alias("chapter"),
-        start_timestamp(F.col("start_date"), F.col("start_time")).alias("start"),
-    ).where(F.col("aircraft_id").isNotNull() & F.col("chapter").isNotNull() & F.col("start").isNotNull())
-    w = Window.partitionBy("aircraft_id", "chapter").orderBy("start", "id")
-    prev = base.withColumns({"previous_id": F.lag("id").over(w), "prev_start": F.lag("start").over(w)})
-    gap = hours_between(F.col("prev_start"), F.col("start"))
-    return prev.where(F.col("previous_id").isNotNull() & (gap <= window_hours)).select(
-        "id", "previous_id", "aircraft_id", "chapter", gap.alias("hours_since")
-    )
+    start = start_timestamp(F.col("start_date"), F.col("start_time"))
+    since = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("start"))
+    base = events.select("id", "aircraft_id", _chapter_key(F.col("chapter")).alias("chapter"), start.alias("start")).where(
+        F.col("aircraft_id").isNotNull() & F.col("chapter").isNotNull() & F.col("start").isNotNull()
+    ).withColumn("stretch", F.floor(since / (window_hours * 3600)))
+    keys, event = ["aircraft_id", "chapter", "stretch"], F.struct("start", "id")
+    ends = base.groupBy(*keys).agg(F.max(event).alias("before")).withColumn("stretch", F.col("stretch") + 1)
+    own = base.withColumn("own", F.lag(event).over(Window.partitionBy(*keys).orderBy("start", "id")))
+    found = own.join(ends, keys, "left").withColumn("previous", F.coalesce("own", "before")).where("previous is not null")
+    gap = hours_between(F.col("previous.start"), F.col("start"))
+    return found.where(gap <= window_hours).select("id", F.col("previous.id").alias("previous_id"), "aircraft_id", "chapter", gap.alias("hours_since"))
 
 
 REPEAT_DEFECTS_SQL = """

@@ -1,11 +1,15 @@
-"""Checks across normalized feed rows: repeated events and event identity."""
+"""Checks across feed files and rows: repeats, event identity, missing months, corrections."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundtime.functions.text import strip_leading_zeros
 from groundtime.operators.clusters import connected_components
+from groundtime.operators.feeds import FeedInputs
+from groundtime.operators.store import EVENT_KEY
+from groundtime.sources.listing import DEFAULT_PREFIX, feed_of, scan_month_folders
 
 NODE = ["source_file", "row_idx"]
 
@@ -41,3 +45,43 @@ def event_identity_clusters(rows: DataFrame) -> DataFrame:
         *NODE, F.col("label.source_file").alias("cluster_file"), F.col("label.row_idx").alias("cluster_row_idx"),
         F.col("size").alias("cluster_size"),
     )
+
+
+def missing_feed_months(listing: DataFrame, cells: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Months without a usable file, per feed, from its first file to the latest month of any feed.
+
+    A file is usable if its sheets and columns are all there, even without rows.
+    """
+    files = scan_month_folders(listing, "0001-01-01", "9998-12-01", prefix).distinct()
+    files = files.select("path", feed_of(F.col("path")).alias("feed"), F.col("folder_month").alias("month"))
+    latest = files.agg(F.max("month")).first()[0]
+    inputs = FeedInputs(listing, cells, files=files)
+    usable = inputs.headers.select("source_file").distinct().join(inputs.problems(), "source_file", "left_anti")
+    marked = files.join(usable.select(F.col("source_file").alias("path"), F.lit(True).alias("usable")), "path", "left")
+    found = marked.groupBy("feed", "month").agg(F.count(F.lit(1)).alias("files"), F.count("usable").alias("usable"))
+    months = F.sequence(F.min("month"), F.lit(latest).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    wanted = files.groupBy("feed").agg(months.alias("months")).select("feed", F.explode("months").alias("month"))
+    missing = wanted.join(found, ["feed", "month"], "left").where("coalesce(usable, 0) = 0")
+    problem = F.when(F.col("files").isNull(), "no file").otherwise("all rejected")
+    return missing.select("feed", "month", problem.alias("problem"), F.coalesce("files", F.lit(0)).cast("long").alias("files"))
+
+
+def feed_corrections(reports: DataFrame, listing: DataFrame, events: DataFrame) -> DataFrame:
+    """Values in which the newest feed report of a stored event differs from the store.
+
+    `reports` are normalized rows with their aircraft. Columns that do not
+    differ, or that the report leaves empty, are null.
+    """
+    values = ["release_date", "release_time", "downtime_hours", "station", "chapter", "log_number", "problem_id"]
+    first_problem = F.struct(F.col("problem_id").isNull(), "problem_id")
+    rows = reports.dropna(subset=EVENT_KEY).groupBy(*EVENT_KEY, *NODE).agg(F.min_by(F.struct(*values), first_problem).alias("new"))
+    modified = listing.groupBy(F.col("path").alias("source_file")).agg(F.max("modified_at").alias("modified_at"))
+    newest = rows.join(modified, "source_file").groupBy(*EVENT_KEY).agg(
+        F.max_by(F.struct(*NODE, "new"), F.struct("modified_at", *NODE)).alias("r")
+    )
+    both = events.select("id", *EVENT_KEY, *values).join(newest, EVENT_KEY)
+    same = {c: F.col(c).eqNullSafe(F.col(f"r.new.{c}")) for c in values}
+    same["chapter"] = strip_leading_zeros(F.col("chapter")).eqNullSafe(strip_leading_zeros(F.col("r.new.chapter")))
+    same["downtime_hours"] = F.coalesce(F.abs(F.col("downtime_hours") - F.col("r.new.downtime_hours")) <= 0.01, F.lit(False))
+    differing = [F.when(~same[c], F.col(f"r.new.{c}")).alias(c) for c in values]
+    return both.select("id", "r.source_file", "r.row_idx", *differing).dropna("all", subset=values)

@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from groundtime.functions.text import fold_ledger_name
-from groundtime.operators.feeds import FeedInputs, FeedSpec, first_problem
+from groundtime.operators.feeds import BREAKDOWN_COLUMNS, CANONICAL_COLUMNS, FeedInputs, FeedSpec, first_problem
 from groundtime.operators.linkage import DEFAULT_OPERATOR_CODES, Linkage
 from groundtime.operators.store import (
+    CANDIDATE_ORDER,
+    EVENT_KEY,
     UNKNOWN_REGISTRATION,
     insert_records,
     resolve_aircraft,
@@ -208,3 +210,33 @@ def run_ingest(spark: SparkSession, src: IngestSources, params: IngestParams, st
 def read_dead_letter(spark: SparkSession, path: str) -> DataFrame:
     """The dead-letter list written by a run."""
     return spark.read.schema(REJECT_SCHEMA).option("sep", ";").option("header", True).csv(path)
+
+
+def rebuild_store(src: IngestSources, params: IngestParams) -> DataFrame:
+    """The event store that monthly runs over the whole file share would have left.
+
+    A run on the first of each month takes the files modified by then, up to
+    those of the month after it. What a file gives does not change from run to
+    run, so a retried reject adds nothing, and an event is what its first run
+    stored. Hence all files are normalized at once, each with the time of its
+    first run, and the first row of each event is kept.
+    """
+    month = lambda c: F.trunc(F.to_date(c), "month")
+    low, high = src.listing.agg(F.add_months(month(F.min("modified_at")), 1), F.add_months(month(F.max("modified_at")), 1)).first()
+    modified = src.listing.groupBy("path").agg(F.min("modified_at").alias("modified_at"))
+    files = L.scan_month_folders(src.listing, "0001-01-01", "9998-12-01", params.prefix).distinct().join(modified, "path")
+    by_change = month(F.col("modified_at") - F.expr("INTERVAL 1 MICROSECOND"))
+    run = F.greatest(F.lit(low).cast("date"), F.add_months(by_change, 1), F.add_months("folder_month", -1))
+    runs = files.select("path", run.cast("timestamp_ntz").alias("run_at")).where(F.col("run_at") <= F.lit(high).cast("timestamp_ntz"))
+    runs = materialize(runs, "rebuild-files")
+
+    link = Linkage(FeedInputs(src.listing, src.cells, files=runs), src.interruptions, params.operator_codes)
+    allow = params.belavia_allow if params.belavia_allow is not None else fleet_allow_list(src.aircraft)
+    rows = resolve_aircraft(normalize_all(link, allow), src.aircraft).where("in_scope")
+    rows = rows.join(runs.withColumnRenamed("path", "source_file"), "source_file")
+    columns = ["run_at", "aircraft_id", "operator", *CANONICAL_COLUMNS, *BREAKDOWN_COLUMNS]
+    started = F.col("start_date").isNotNull() & F.col("start_time").isNotNull()
+    event = [F.when(started, F.col(c)).alias(f"_{c}") for c in EVENT_KEY]
+    event += [F.when(~started, F.col(c)).alias(f"_{c}") for c in ("source_file", "row_idx")]
+    first = rows.groupBy(*event).agg(F.min_by(F.struct(*columns), F.struct("run_at", *CANDIDATE_ORDER)).alias("e"))
+    return first.select("e.*")

@@ -1,12 +1,13 @@
 """Ingestion over small hand-made feed files: outcomes, state between runs, arrival order, added feeds."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from groundtime.operators.feeds import FeedInputs, FeedSpec, SheetCheck, canonical, feed_rows
-from groundtime.plans.ingest import IngestParams, IngestSources, run_ingest
+from groundtime.plans.ingest import IngestParams, IngestSources, rebuild_store, run_ingest
 from groundtime.streaming.jobs import run_ingest_stream, stream_events
 
 GRID = "source_file string, sheet string, sheet_idx int, row_idx bigint, cells array<string>"
@@ -99,3 +100,14 @@ def test_a_feed_can_be_added_with_its_own_filter_and_conversion(spark, sources):
     got = canonical(feed_rows(inputs, spec)).collect()
     assert [(r.feed, r.registration, r.start_time, r.downtime_hours, r.station) for r in got] == [("polar", "P-1", "10:00:00", 2.5, "OSL")]
     assert [(r.source_file, r.missing_column) for r in inputs.problems().collect()] == [(bad, "where")]
+
+
+def test_the_rebuilt_store_keeps_what_each_first_run_stored(spark, sources):
+    """A file changed at the very moment of a run belongs to it; in one run the file that sorts first wins."""
+    stored = lambda src: [(r.run_at.month, r.source_file, r.row_idx, r.operator, r.event_description)
+                          for r in rebuild_store(src, PARAMS).orderBy("start_time").collect()]
+    a, b = path(4, "a"), path(4, "b")
+    assert stored(sources) == [(5, b, 1, "Belavia", "first seen"), (5, b, 2, "Belavia", "other")]
+    changed = F.when(F.col("path") == b, F.lit(dt.datetime(2024, 5, 3)).cast("timestamp_ntz")).otherwise(F.col("modified_at"))
+    later = replace(sources, listing=sources.listing.withColumn("modified_at", changed))
+    assert stored(later) == [(6, a, 1, "Belavia", "late report"), (6, b, 2, "Belavia", "other")]

@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Where a local session remembers the folder made for it; the key above is fixed once a session runs.
+LOCAL_WORK_KEY = "groundtime.local.work.dir"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -19,14 +21,13 @@ def work_root(spark: SparkSession) -> str:
     since there every task shares one file system. A cluster session must name
     a shared folder; a machine-local default would lose data with an executor.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.conf.get(LOCAL_WORK_KEY, None)
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="groundtime-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    spark.conf.set(LOCAL_WORK_KEY, root)
     return root
 
 
@@ -44,15 +45,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, work_dir: str | None = None) -> SparkSession:
     """A session with the settings these jobs are written for.
 
+    `work_dir` is the shared folder for everything the jobs write; it becomes
+    spark.checkpoint.dir, which cannot be changed once the session runs.
+
     Adaptive execution re-plans joins from runtime sizes, coalesces small
     shuffle partitions and splits skewed join partitions. Timestamps carry no
     zone, so the session runs in UTC.
     """
+    builder = SparkSession.builder if work_dir is None else SparkSession.builder.config(CHECKPOINT_KEY, work_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")

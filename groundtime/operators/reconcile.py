@@ -380,7 +380,7 @@ def export_review(events: DataFrame, links: DataFrame, fail_codes: DataFrame, ro
 
     Each list contributes one null row when empty. The three child lists are
     joined on event_id, so the joins share one partitioning of the events.
-    Rich text is cleaned; rows are sorted by start date, nulls last.
+    Rich text is cleaned once per event, before the joins multiply the rows; rows are sorted by start date, nulls last.
     """
     fails = links.where(F.col("relation") == FAIL).join(
         fail_codes.select(F.col("id").alias("code_id"), F.col("name").alias("fail_code_name")), "code_id", "left"
@@ -399,9 +399,9 @@ def export_review(events: DataFrame, links: DataFrame, fail_codes: DataFrame, ro
         F.col("serial_on").alias("part_removal_serial_on"), F.col("pool").alias("part_removal_pool"),
         F.col("spares_list").alias("part_removal_spares_list"),
     )
-    wide = events.join(fails, "id", "left").join(roots, "id", "left").join(parts, "id", "left")
-    cleaned = wide.withColumns({c: html_to_text(F.col(c)) for c in RICH_TEXT_COLUMNS})
-    return cleaned.select(*REVIEW_COLUMNS).orderBy(F.col("start_date").asc_nulls_last(), "id")
+    cleaned = events.withColumns({c: html_to_text(F.col(c)) for c in RICH_TEXT_COLUMNS})
+    wide = cleaned.join(fails, "id", "left").join(roots, "id", "left").join(parts, "id", "left")
+    return wide.select(*REVIEW_COLUMNS).orderBy(F.col("start_date").asc_nulls_last(), "id")
 
 
 def review_round_trip_loss(events: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundtime.operators import reconcile as R
@@ -28,20 +28,25 @@ class Store:
     removals: DataFrame
 
 
-def scan_records(events: DataFrame, start: _dt.date | None, end: _dt.date | None) -> DataFrame:
-    """Chosen event columns for an inclusive reference-date range; null dates dropped."""
+def in_range(start: _dt.date | None, end: _dt.date | None) -> Column:
+    """Whether an event's reference date lies in an inclusive range; a null date never does."""
     cond = F.col("reference_date").isNotNull()
     if start is not None:
         cond = cond & (F.col("reference_date") >= F.lit(start))
     if end is not None:
         cond = cond & (F.col("reference_date") <= F.lit(end))
-    return events.where(cond).select("id", "name", "aircraft_id", "registration", "start_date", "reference_date")
+    return cond
+
+
+def scan_records(events: DataFrame, start: _dt.date | None, end: _dt.date | None) -> DataFrame:
+    """Chosen event columns for an inclusive reference-date range; null dates dropped."""
+    return events.where(in_range(start, end)).select("id", "name", "aircraft_id", "registration", "start_date", "reference_date")
 
 
 def export_review(store: Store, start: _dt.date | None, end: _dt.date | None) -> DataFrame:
     """The wide review table of the events in the reference-date range."""
-    in_range = store.events.join(scan_records(store.events, start, end).select("id"), "id", "left_semi")
-    return R.export_review(in_range, store.links, store.fail_codes, store.root_codes, store.suppliers, store.removals)
+    events = store.events.where(in_range(start, end))
+    return R.export_review(events, store.links, store.fail_codes, store.root_codes, store.suppliers, store.removals)
 
 
 def review_schema():

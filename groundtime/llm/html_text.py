@@ -2,10 +2,11 @@
 
 Every page scores its containers (body, article, section, div and the like) by
 the plain text they hold, less links and text in menus, adverts and so on. The
-best container votes for its path, the tags and classes from the page's root
-with numbers generalised. The path with most votes wins its host, and each
-page is extracted from the containers on that path. A page without one keeps
-to its own best container.
+best container is widened to take in what belongs to it, such as a heading and
+a lead beside a long body. It then votes for its path, the tags and classes
+from the page's root with numbers generalised. The path with most votes wins
+its host, and each page is extracted from the containers on that path, widened
+as that page needs. A page without one keeps to its own best container.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ _CLUTTER_NAMES = frozenset(
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Containers that may name the whole page, so that a word in their class says little.
 _WHOLE_PAGE = frozenset(("html", "body", "main", "article"))
+#: Containers of everything on a page; the nameless one is the page's root.
+_OUTERMOST = frozenset(("", "html", "body"))
 
 
 @dataclass
@@ -141,24 +144,52 @@ def _scores(nodes: list[_Node]) -> list[float]:
     return scores
 
 
+def _readable(nodes: list[_Node]) -> tuple[list[int], list[int]]:
+    """Text of each container itself, and with all inside it, less clutter and text that is mostly links."""
+    own = [0 if n.clutter or n.text <= 2 * n.linked else n.text for n in nodes]
+    whole = own.copy()
+    for number in range(len(nodes) - 1, 0, -1):
+        whole[nodes[number].parent] += whole[number]
+    return own, whole
+
+
+def _widened(nodes: list[_Node], number: int, own: list[int], whole: list[int]) -> int:
+    """The highest container around `number` that adds text to the one below it.
+
+    The page's body counts only if text stands in it directly: its containers
+    are parts of the site that need not belong together.
+    """
+    widest, below = number, number
+    while below:
+        above = nodes[below].parent
+        added = own[above] if nodes[above].tag in _OUTERMOST else whole[above] - whole[below]
+        if added:
+            widest = above
+        below = above
+    return widest
+
+
 def best_path(source: str) -> tuple[str, float]:
     """Path and score of a page's best container; an empty path if it has no text."""
     nodes, _ = read_page(source)
     scores = _scores(nodes)
     scores[0] = 0.0
     best = max(range(len(nodes)), key=scores.__getitem__)
-    return nodes[best].path, scores[best]
+    return nodes[_widened(nodes, best, *_readable(nodes)) or best].path, scores[best]
 
 
 def main_text(source: str, path: str | None) -> str:
-    """Text blocks of the containers on `path`, or of the page's best container."""
+    """Text blocks of the containers on `path`, or of the page's best container, widened."""
     nodes, blocks = read_page(source)
-    if path is None or not any(n.path == path and not n.clutter for n in nodes):
+    chosen = [k for k, n in enumerate(nodes) if n.path == path and not n.clutter]
+    if path is None or not chosen:
         scores = _scores(nodes)
-        path = nodes[max(range(len(nodes)), key=scores.__getitem__)].path
+        chosen = [max(range(len(nodes)), key=scores.__getitem__)]
+    own, whole = _readable(nodes)
+    widened = {_widened(nodes, number, own, whole) for number in chosen}
     inside = [False] * len(nodes)
     for number, node in enumerate(nodes):
-        inside[number] = not node.clutter and (node.path == path or (number > 0 and inside[node.parent]))
+        inside[number] = not node.clutter and (number in widened or (number > 0 and inside[node.parent]))
     return "\n".join(text for node, text in blocks if inside[node])
 
 

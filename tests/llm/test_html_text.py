@@ -22,6 +22,25 @@ def test_page_without_clutter():
     assert [main_text(s, None) for s in ("", "<p>", "plain  text", "<div>a<div>b</div>c")] == ["", "", "plain text", "a\nb\nc"]
 
 
+def test_text_beside_a_long_container_is_kept(spark):
+    body, lead = "<p>" + TEXT * 20 + "</p>", "A lead of one sentence."
+    menu = "<div class='links'><a href='/a'>Elsewhere</a> <a href='/b'>Another place</a></div>"
+    want = f"Heading\n{lead}\n{(TEXT * 20).strip()}"
+    pages = [
+        f"<html><body>{menu}<article><h1>Heading</h1><p>{lead}</p><div>{body}</div></article></body></html>",
+        f"<html><body>{menu}<main><h1>Heading</h1><article><div class='lead'>{lead}</div><section>{body}</section></article></main></body></html>",
+        f"<html><body><nav>Menu</nav><h1>Heading</h1><p>{lead}</p><div>{body}</div><footer>Site</footer></body></html>",
+    ]
+    assert [main_text(p, None) for p in pages] == [want] * 3
+    assert best_path(pages[0])[0] == "/html/body/article"
+
+    # Most pages of the host have nothing beside the long container.
+    bare = f"<html><body>{menu}<article><div>{body}</div></article></body></html>"
+    rows = [(i, "http://a.example.com/", pages[0] if i == 0 else bare) for i in range(5)]
+    texts = {r.page_id: r.main_text for r in with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {0: want} | dict.fromkeys(range(1, 5), (TEXT * 20).strip())
+
+
 def test_hosts_agree_on_a_path(spark):
     short = "<html><body><div class='layout-9'><div class='post post-9'>Short.</div></div><div class='other'>" + TEXT + "</div></body></html>"
     rows = [(i, f"https://A.example.com:80/{i}?q", page(i)) for i in range(30)]

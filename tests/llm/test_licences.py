@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 from groundtime.llm.licences import licence_notices, train
 
@@ -35,6 +36,28 @@ def test_notices_are_found_named_and_placed(spark):
     assert len(got - want) <= 0.03 * len(want)
 
 
+def test_wrapped_headers_and_short_forms(spark):
+    rng = random.Random(3)
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+    notices = {"\n".join(f"{mark}{line}" for line in textwrap.wrap(text, width)): family for text, family in ((gpl, "gpl"), (mit, "mit")) for width in (40, 70) for mark in ("", " * ")}
+    notices |= {
+        "SPDX-License-Identifier: MIT": "mit",
+        "// SPDX-License-Identifier: Apache-2.0": "apache",
+        "SPDX-License-Identifier: GPL-3.0": "gpl",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "SPDX-License-Identifier: Zlib": "unknown",
+        "MIT License": "mit",
+        "Licensed under MIT.": "mit",
+        "GNU GENERAL PUBLIC LICENSE": "gpl",
+    }
+    plain = [(i, "\n".join(prose(rng) for _ in range(4))) for i in range(300)]
+    rows = [(1000 + i, f"{prose(rng)}\n\n{notice}\n\n{prose(rng)}") for i, notice in enumerate(notices)]
+    model = train(spark.createDataFrame(plain, "doc_id long, text string"))
+    found = licence_notices(spark.createDataFrame(plain + rows, "doc_id long, text string"), model).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1000 + i, 2, family) for i, family in enumerate(notices.values())]
+
+
 def test_empty_table(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     assert licence_notices(frame, train(frame)).collect() == []

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from groundtime.llm import bpe, licences, toxicity
 from groundtime.llm.decontamination import benchmark_overlaps
 from groundtime.llm.html_text import with_main_text
+from groundtime.llm.lexical_search import rank_documents
 from groundtime.llm.near_duplicates import near_duplicate_classes
 from groundtime.llm.sharding import assign_shards
 from groundtime.llm.substrings import remove_repeats
@@ -104,3 +105,8 @@ def licences_found(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraphs that state a licence, with its family."""
     documents = _table(spark, folder, "documents")
     return licences.licence_notices(documents, licences.train(documents))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from groundtime.llm import bpe, licences, toxicity
 from groundtime.llm.decontamination import benchmark_overlaps
 from groundtime.llm.html_text import with_main_text
+from groundtime.llm.language_model import language_model_scores
 from groundtime.llm.lexical_search import rank_documents
 from groundtime.llm.near_duplicates import near_duplicate_classes
 from groundtime.llm.sharding import assign_shards
@@ -110,3 +111,15 @@ def licences_found(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each text under a language model of nine tenths of the documents.
+
+    A document is held out if the CRC-32 of its doc_id, as text, is divisible by
+    ten.
+    """
+    learned = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    scores = language_model_scores(_table(spark, folder, "documents"), learned)
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), *columns)

@@ -1,20 +1,18 @@
 """How well a language model predicts each document: context-tree weighting over bytes.
 
-A text is a sequence of words, each spelled out byte by byte and closed by a
-blank; an empty word ends the text. A byte is eight binary decisions. Each is
-predicted from the DEPTH bytes before it, which reach back to the last two letters
-of the word before. For every length of that context there is an estimate from the
-counts of zeros and ones (Krichevsky and Trofimov's), and context-tree weighting
-mixes them: the more a longer context has helped on the training texts, the more
-it weighs.
-
-1. Spark counts the distinct words with the two letters before them, here called
-   units, and from them the distinct sequences of DEPTH + 1 bytes.
+A text is read as its words, each closed by a blank, and one more blank at the end.
+A byte is eight binary decisions, each predicted from up to DEPTH bytes before it.
+For every length of that context there is an estimate from the counts of zeros and
+ones (Krichevsky and Trofimov's), and context-tree weighting mixes them: the more a
+longer context has helped on the training texts, the more it weighs.
+
+1. All texts are cut into sequences of DEPTH + 1 bytes, and Spark counts the distinct
+   ones.
 2. The context trees are worked out in groups that share the last two bytes of
    context. Their upper two levels have at most 65,535 nodes and are joined last.
-3. Each distinct byte sequence gets its probability once, then each distinct unit,
-   then each document: frequent units by a shared table of bounded size, all
-   others by a join.
+   This gives each distinct sequence the probability of its last byte.
+3. A second pass over the texts sums up the bytes' scores. Frequent sequences are
+   looked up in a shared table of bounded size, all others are joined.
 """
 
 from __future__ import annotations
@@ -28,61 +26,83 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundtime.llm.words import text_chunks
 from groundtime.session import materialize
 
-#: Bytes of context; with the byte itself they fill 64 bits.
-DEPTH = 7
-#: Distinct units, and byte sequences, that one task holds at a time.
-_UNITS, _SEQUENCES = 400_000, 200_000
-#: Units in the shared table, and their greatest length.
-_FREQUENT, _SHORT = 1 << 19, 64
+#: Bytes of context.
+DEPTH = 5
+#: Byte sequences that one task holds at a time.
+_SEQUENCES = 200_000
+#: Sequences and words in the shared tables, and the greatest length of such a word.
+_SHARED_SEQUENCES, _SHARED_WORDS, _SHORT = 1 << 20, 1 << 18, 64
 
-_BLANKS = " \t\n\x0b\x0c\r"
 _BLANK = 0x20
-_TREE = "sequence long, mixed array<float>, node long, zeros double, ones double, below double"
-
+_INSIDE = np.ones(256, bool)
+_INSIDE[[_BLANK, *range(0x09, 0x0E)]] = False
 
-def _units(text: str) -> Column:
-    """The words of a text in lower case (A to Z only) and an empty one at its end.
-
-    In front of each word stand the last two characters of the word before and a
-    blank.
-    """
-    trimmed = F.btrim(F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(_BLANKS))
-    linked = F.regexp_replace(F.concat(trimmed, F.lit(" ")), r"([^\x20\x09-\x0D]{0,2})[\x20\x09-\x0D]+", "$1\n$1 ")
-    return F.when(trimmed == "", F.array(F.lit(" "))).otherwise(F.split(F.concat(F.lit(" "), linked), "\n"))
+_COUNTS = "word string, sequence long, learned long"
+_TREE = "sequence long, mixed array<float>, node long, zeros double, ones double, below double"
+_RESULT = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double", "bits_per_byte": "double"}
+_SUMS = "row long, doc_id long, learned boolean, tokens long, known long, base double, score double, bytes long, words array<string>, sequences array<long>"
 
 
-def _sequences(units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of the units' words with the DEPTH bytes before it, and where each word begins.
+def _read(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of some texts and the byte sequences that end with each of their bytes.
 
-    The byte is the lowest of eight, the nearest before it the next. Blanks stand
-    for what lies before the unit.
+    Returns all words, where each text's words begin, all sequences (the byte is
+    the lowest of DEPTH + 1, the nearest before it the next; blanks stand for what
+    lies before a text), and where each text's sequences begin.
     """
-    closed = pc.binary_join_element_wise(units.cast(pa.large_string()), pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string()))
-    offsets = np.frombuffer(closed.buffers()[1], np.int64)[closed.offset : closed.offset + len(closed) + 1]
-    data = np.frombuffer(closed.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].astype(np.uint64)
-    place = np.arange(len(data)) - np.repeat(offsets[:-1] - offsets[0], np.diff(offsets))
-    out = data.copy()
+    joined = pc.binary_join_element_wise(pc.ascii_lower(texts), pa.scalar("", pa.large_string()), pa.scalar("\n\n", pa.large_string()))
+    offsets = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset : joined.offset + len(joined) + 1]
+    data = np.frombuffer(joined.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    borders = offsets - offsets[0]
+    inside = _INSIDE[data]
+    change = np.flatnonzero(np.diff(inside, prepend=False))
+    starts, ends = change[::2], change[1::2]
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)])
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data[inside]))
+
+    kept = inside.copy()
+    kept[ends] = kept[borders[1:] - 1] = True
+    data = np.where(inside, data, np.uint8(_BLANK))[kept].astype(np.uint64)
+    begins = np.concatenate([[0], np.cumsum(kept)])[borders]
+    place = np.arange(len(data)) - np.repeat(begins[:-1], np.diff(begins))
+    sequences = data.copy()
     for back in range(1, DEPTH + 1):
-        before = np.full(len(data), _BLANK, np.uint64)
-        inside = np.flatnonzero(place >= back)
-        before[inside] = data[inside - back]
-        out |= before << np.uint64(8 * back)
-    # A unit has two blanks: one before its word, one after.
-    blanks = np.flatnonzero(data == _BLANK).reshape(-1, 2)
-    sizes = blanks[:, 1] - blanks[:, 0]
-    starts = np.cumsum(sizes) - sizes
-    return out[np.arange(sizes.sum()) + np.repeat(blanks[:, 0] + 1 - starts, sizes)], starts
-
-
-def _counted(units: pa.Table) -> pa.Table:
-    """How often each byte sequence of a group of units occurs in the training texts."""
-    sequences, starts = _sequences(units["unit"].combine_chunks())
-    times = np.repeat(units["learned"].to_numpy(), np.diff(np.append(starts, len(sequences))))
-    distinct, which = np.unique(sequences, return_inverse=True)
-    learned = np.bincount(which, times, len(distinct)).astype(np.int64)
-    return pa.table({"part": np.full(len(distinct), units["part"][0].as_py(), np.int32), "sequence": distinct.view(np.int64), "learned": learned})
+        before = np.concatenate([np.full(min(back, len(data)), _BLANK, np.uint64), data[:-back]])
+        before[place < back] = _BLANK
+        sequences |= before << np.uint64(8 * back)
+    return words, np.searchsorted(starts, borders), sequences, begins
+
+
+def _summed(keys: list, times: list) -> tuple[pa.Array, pa.Array]:
+    """Distinct keys with the sum of their counts."""
+    table = pa.table({"key": pa.chunked_array(keys), "times": pa.chunked_array(times)}).group_by("key").aggregate([("times", "sum")])
+    return table["key"].combine_chunks(), table["times_sum"].combine_chunks()
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word and byte sequence of a batch occurs in its training texts."""
+    for batch in batches:
+        keys: dict[str, list] = {"word": [], "sequence": []}
+        times: dict[str, list] = {"word": [], "sequence": []}
+        for row, texts in text_chunks(batch["text"]):
+            learned = batch["learned"].slice(row, len(texts)).to_numpy(zero_copy_only=False)
+            words, first, sequences, begins = _read(texts)
+            each = words.dictionary_encode()
+            keys["word"].append(each.dictionary)
+            times["word"].append(pa.array(np.bincount(each.indices.to_numpy(), np.repeat(learned, np.diff(first)), len(each.dictionary)).astype(np.int64)))
+            mine = np.repeat(learned, np.diff(begins))
+            for part, counts in ((sequences[mine], True), (sequences[~mine], False)):
+                distinct, number = np.unique(part, return_counts=True)
+                keys["sequence"].append(pa.array(distinct.view(np.int64)))
+                times["sequence"].append(pa.array(number * counts))
+        for name, kind in (("word", pa.string()), ("sequence", pa.int64())):
+            if keys[name]:
+                key, learned = _summed(keys[name], times[name])
+                columns = {"word": pa.nulls(len(key), pa.string()), "sequence": pa.nulls(len(key), pa.int64())} | {name: key.cast(kind)}
+                yield pa.RecordBatch.from_pydict(columns | {"learned": learned})
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -181,42 +201,60 @@ def _sequence_scores(chance: np.ndarray, share: np.ndarray):
     return scores
 
 
-def _unit_scores(units: pa.Table, scores: pa.Table) -> pa.Table:
-    """Sum up each word's bytes from the scores of the byte sequences in its group."""
-    sequences, starts = _sequences(units["unit"].combine_chunks())
-    known = scores["sequence"].to_numpy().view(np.uint64)
-    order = np.argsort(known)
-    each = scores["score"].to_numpy()[order][np.searchsorted(known[order], sequences)]
-    return pa.table({"unit": units["unit"], "score": np.add.reduceat(each, starts)})
-
-
-def _scored_units(units: DataFrame) -> DataFrame:
-    """Log10 probability of the word of each distinct unit (columns unit, learned)."""
-    parts = max(1, ceil(units.count() / _UNITS))
-    units = units.withColumn("part", F.pmod(F.xxhash64("unit"), F.lit(parts)).cast("int"))
-    held = materialize(units.groupBy("part").applyInArrow(_counted, "part int, sequence long, learned long"), "byte-sequences")
-    distinct = held.groupBy("sequence").agg(F.sum("learned").alias("learned"))
+def _scored_sequences(counts: DataFrame) -> DataFrame:
+    """Log10 probability of the last byte of each distinct sequence (columns sequence, learned)."""
     context = F.shiftrightunsigned("sequence", 8).bitwiseAND(F.lit(0xFFFF))
-    groups = F.pmod(F.xxhash64(context), F.lit(max(1, ceil(held.count() / _SEQUENCES))))
-    trees = materialize(distinct.groupBy(groups.alias("group")).applyInArrow(_weighted_trees, _TREE), "context-trees")
+    groups = F.pmod(F.xxhash64(context), F.lit(max(1, ceil(counts.count() / _SEQUENCES))))
+    trees = materialize(counts.groupBy(groups.alias("group")).applyInArrow(_weighted_trees, _TREE), "context-trees")
     # At most 255 nodes for each of 256 bytes.
     upper = trees.where("node is not null").groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("below")).collect()
-    if not upper:
-        return units.select("unit", F.lit(0.0).alias("score"))
     scores = trees.where("sequence is not null").select("sequence", "mixed").mapInArrow(_sequence_scores(*_upper_levels(upper)), "sequence long, score double")
-    asked = held.select("part", "sequence").join(scores, "sequence")
-    return units.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(_unit_scores, "unit string, score double")
+    return scores.join(counts, "sequence")
 
 
-def _frequent(units: DataFrame) -> Column:
-    """Condition that at most _FREQUENT of the units meet, the most frequent ones."""
-    size = F.floor(8 * F.log2(F.col("times").cast("double"))).cast("int")
-    room, least = _FREQUENT, 1 << 30
-    for low, count in sorted(units.groupBy(size).count().collect(), reverse=True):
+def _most_frequent(table: DataFrame, room: int) -> Column:
+    """Condition that at most `room` rows of a table of counts meet, those with the highest ones."""
+    size = F.floor(8 * F.log2(F.nullif("learned", F.lit(0)).cast("double"))).cast("int")
+    least = 1 << 30
+    for low, count in sorted(table.where("learned > 0").groupBy(size).count().collect(), reverse=True):
         if count > room:
             break
         room, least = room - count, low
-    return (size >= least) & (F.length("unit") <= _SHORT)
+    return F.coalesce(size >= least, F.lit(False))
+
+
+def _text_scores(words: pa.Table, sequences: pa.Table):
+    """Sum up each text's scores from shared tables; list the words and sequences that they lack."""
+    spelled, base = words["word"].combine_chunks().cast(pa.large_string()), words["base"].to_numpy()
+    order = np.argsort(sequences["sequence"].to_numpy())
+    known, score = sequences["sequence"].to_numpy()[order], sequences["score"].to_numpy()[order]
+
+    def lists(missing: np.ndarray, first: np.ndarray, values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(missing)])[first], pa.int32()), values)
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, texts in text_chunks(batch["text"]):
+                every, first, all_sequences, begins = _read(texts)
+                at = pc.fill_null(pc.index_in(every, value_set=spelled), -1).to_numpy()
+                found = np.concatenate([[0.0], np.cumsum(np.where(at >= 0, np.append(base, 0.0)[at], 0.0))])
+                distinct, which = np.unique(all_sequences, return_inverse=True)
+                place = np.minimum(np.searchsorted(known, distinct.view(np.int64)), max(0, len(known) - 1))
+                hit = known[place] == distinct.view(np.int64) if len(known) else np.zeros(len(distinct), bool)
+                value = np.where(hit, score[place], 0.0) if len(known) else np.zeros(len(distinct))
+                columns = {
+                    **{name: batch[name].slice(row, len(texts)) for name in ("row", "doc_id", "learned")},
+                    "tokens": np.diff(first) + 1,
+                    "known": np.diff(np.concatenate([[0], np.cumsum(at >= 0)])[first]),
+                    "base": np.diff(found[first]),
+                    "score": np.add.reduceat(value[which], begins[:-1]),
+                    "bytes": np.diff(begins),
+                    "words": lists(at < 0, first, every.filter(pa.array(at < 0)).cast(pa.string())),
+                    "sequences": lists(~hit[which], begins, pa.array(distinct[which[~hit[which]]].view(np.int64))),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return scores
 
 
 def language_model_scores(documents: DataFrame, learned: Column) -> DataFrame:
@@ -237,39 +275,39 @@ def language_model_scores(documents: DataFrame, learned: Column) -> DataFrame:
     Repeated rows each count and each give a row. An empty table gives an empty
     result; if nothing is learned, every bit is an even chance.
     """
-    rows = documents.select("doc_id", F.coalesce(learned, F.lit(True)).alias("learned"), F.col("text"))
-    rows = rows.withColumn("digest", F.xxhash64(F.coalesce("text", F.lit(""))))
-    counted = rows.select("learned", F.explode(_units("text")).alias("unit")).groupBy("unit")
-    counts = materialize(counted.agg(F.count_if("learned").alias("learned"), F.count(F.lit(1)).alias("times")), "unit-counts")
-    word = F.substring_index("unit", " ", -1).alias("word")
-    words = counts.groupBy(word).agg(F.sum("learned").alias("known"))
-    total, distinct = words.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count_if(F.col("known") > 0)).first()
-    base = F.log10((F.col("known") + 0.1) / (total + 0.1 * (distinct + 1))).alias("base")
-    scored = counts.select("unit", "times", word).join(words, "word").join(_scored_units(counts.select("unit", "learned")), "unit")
-    size = (F.octet_length("word") + 1).alias("bytes")
-    scored = materialize(scored.select("unit", "times", (F.col("known") > 0).cast("int").alias("known"), base, "score", size), "scored-units")
-
-    frequent = _frequent(scored)
-    shared = F.broadcast(scored.where(frequent).drop("times"))
-    tokens = rows.select("doc_id", "digest", F.explode(_units("text")).alias("unit"))
-    rare = tokens.join(shared.select("unit"), "unit", "left_anti").join(scored.where(~frequent).drop("times"), "unit")
-    # Each text has one end: the unit without a word.
-    sums = [F.count(F.lit(1)).alias("tokens"), F.count_if(F.endswith("unit", F.lit(" "))).alias("copies")]
-    sums += [F.sum(name).alias(name) for name in ("known", "base", "score", "bytes")]
-    parts = [table.groupBy("doc_id", "digest").agg(*sums) for table in (tokens.join(shared, "unit"), rare)]
-    names = ["tokens", "copies", "known", "base", "score", "bytes"]
-    found = parts[0].unionByName(parts[1]).groupBy("doc_id", "digest").agg(*(F.sum(name).alias(name) for name in names))
-    found = found.withColumnsRenamed({"doc_id": "found_id", "digest": "found_digest"})
-    result = rows.select("doc_id", "learned", "digest").join(found, F.expr("doc_id <=> found_id and digest = found_digest"))
-    # Rows that repeat a document were summed up together.
-    each = lambda name: F.col(name) / F.col("copies")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learned, F.lit(True)).alias("learned"), "text")
+    counted = rows.select("learned", "text").mapInArrow(_counts, _COUNTS)
+    counts = materialize(counted.groupBy("word", "sequence").agg(F.sum("learned").alias("learned")), "text-counts")
+    ends, texts = rows.agg(F.count_if("learned"), F.count(F.lit(1))).first()
+    if not texts:
+        return rows.select("doc_id", "learned", *(F.lit(0).cast(kind).alias(name) for name, kind in _RESULT.items()))
+
+    words = counts.where("word is not null").select("word", "learned")
+    total, distinct = words.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0)).first()
+    total, distinct = total + ends, distinct + (ends > 0)
+    base = lambda count: F.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
+    words = words.withColumn("base", base(F.col("learned")))
+    sequences = materialize(_scored_sequences(counts.where("sequence is not null").select("sequence", "learned")), "sequence-scores")
+    frequent = _most_frequent(words, _SHARED_WORDS) & (F.length("word") <= _SHORT)
+    common = _most_frequent(sequences, _SHARED_SEQUENCES)
+    score = _text_scores(words.where(frequent).select("word", "base").toArrow(), sequences.where(common).select("sequence", "score").toArrow())
+    sums = materialize(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(score, _SUMS), "text-scores")
+
+    none = F.lit(0.0)
+    rare_words = sums.select("row", F.explode("words").alias("word")).join(words.where(~frequent), "word")
+    rare_words = rare_words.select("row", (F.col("learned") > 0).cast("long").alias("more_known"), F.col("base").alias("more_base"), none.alias("more_score"))
+    rare_sequences = sums.select("row", F.explode("sequences").alias("sequence")).join(sequences.where(~common), "sequence")
+    rare_sequences = rare_sequences.select("row", F.lit(0).cast("long").alias("more_known"), none.alias("more_base"), F.col("score").alias("more_score"))
+    more = rare_words.unionByName(rare_sequences).groupBy("row").agg(*(F.sum(name).alias(name) for name in ("more_known", "more_base", "more_score")))
+    result = sums.drop("words", "sequences").join(more, "row", "left").na.fill(0, more.columns)
+    score = F.col("score") + F.col("more_score")
     return result.select(
         "doc_id",
         "learned",
-        each("tokens").cast("long").alias("n_tokens"),
-        each("known").cast("long").alias("n_known"),
+        F.col("tokens").alias("n_tokens"),
+        (F.col("known") + F.col("more_known") + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        each("base").alias("base_score"),
-        each("score").alias("score"),
-        (-F.col("score") * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"),
+        (F.col("base") + F.col("more_base") + base(F.lit(ends))).alias("base_score"),
+        score.alias("score"),
+        (-score * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"),
     )

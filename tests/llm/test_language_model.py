@@ -26,21 +26,16 @@ class PlainTrees:
         self.counts = defaultdict(lambda: [0, 0])
         self.below = defaultdict(set)
         for text in texts:
-            for tail, word in self.pairs(text):
-                for before, context, bit in self.steps(tail, word):
-                    for depth in range(DEPTH + 1):
-                        node = before, context[DEPTH - depth :]
-                        self.counts[node][bit] += 1
-                        if depth < DEPTH:
-                            self.below[node].add((before, context[DEPTH - depth - 1 :]))
+            for before, context, bit in self.steps(text):
+                for depth in range(DEPTH + 1):
+                    node = before, context[DEPTH - depth :]
+                    self.counts[node][bit] += 1
+                    if depth < DEPTH:
+                        self.below[node].add((before, context[DEPTH - depth - 1 :]))
         self.known = {}
 
-    def pairs(self, text):
-        words = words_of(text)
-        return zip([word[-2:] for word in ["", *words]], words)
-
-    def steps(self, tail, word):
-        data = (b" " * DEPTH + tail.encode() + b" ")[-DEPTH:] + word.encode() + b" "
+    def steps(self, text):
+        data = b" " * DEPTH + "".join(word + " " for word in words_of(text)).encode()
         for at in range(DEPTH, len(data)):
             before = 1
             for shift in range(7, -1, -1):
@@ -64,21 +59,20 @@ class PlainTrees:
 
     def score(self, text):
         out = 0.0
-        for tail, word in self.pairs(text):
-            for before, context, bit in self.steps(tail, word):
-                chance = None
-                for depth in range(DEPTH, -1, -1):
-                    node = before, context[DEPTH - depth :]
-                    if node not in self.counts:
-                        continue
-                    likely = (self.counts[node][bit] + 0.5) / (sum(self.counts[node]) + 1)
-                    if chance is None:
-                        chance = likely
-                    else:
-                        lead = sum(map(self.weighted, self.below[node])) - self.own(node)
-                        share = 1 / (1 + math.exp(min(700, lead)))
-                        chance = share * likely + (1 - share) * chance
-                out += math.log10(0.5 if chance is None else chance)
+        for before, context, bit in self.steps(text):
+            chance = None
+            for depth in range(DEPTH, -1, -1):
+                node = before, context[DEPTH - depth :]
+                if node not in self.counts:
+                    continue
+                likely = (self.counts[node][bit] + 0.5) / (sum(self.counts[node]) + 1)
+                if chance is None:
+                    chance = likely
+                else:
+                    lead = sum(map(self.weighted, self.below[node])) - self.own(node)
+                    share = 1 / (1 + math.exp(min(700, lead)))
+                    chance = share * likely + (1 - share) * chance
+            out += math.log10(0.5 if chance is None else chance)
         return out
 
 
@@ -91,9 +85,9 @@ def prose(size, seed=1, parts=("on", "the", "re", "st", "É", "ing", "a", "ß"))
 
 @pytest.mark.parametrize("small", [False, True])
 def test_equals_plain_context_trees(spark, monkeypatch, small):
-    """`small`: many groups, and nearly all words beyond the shared table."""
+    """`small`: many groups, and nearly all words and sequences beyond the shared tables."""
     if small:
-        for name, value in (("_UNITS", 50), ("_SEQUENCES", 100), ("_FREQUENT", 5)):
+        for name, value in (("_SEQUENCES", 100), ("_SHARED_WORDS", 5), ("_SHARED_SEQUENCES", 50)):
             monkeypatch.setattr(language_model, name, value)
     texts = [*prose(150), None, "", " \n", "never-seen ZQX\x00 \U0001f600", "word " * 3000, "x" * 5000]
     rows = [(k, text, "clash") for k, text in enumerate(texts)] + [(3, texts[3], None), (None, "no id", None), (4, "other text", None)]

@@ -19,6 +19,7 @@ from groundtime.operators.blocks import block_breakdown as _block_breakdown
 from groundtime.operators.feeds import FEEDS, FeedInputs, FeedSpec, SheetCheck, canonical, feed_rows
 from groundtime.operators.linkage import Linkage, scan_interruptions as _scan_interruptions
 from groundtime.plans import normalize as _norm
+from groundtime.plans.analytics import DEFAULT_AS_OF as REPORT_AS_OF
 from groundtime.sources import listing as _listing
 from groundtime.sources import sheets as _sheets
 from groundtime.sources.tables import Tables
@@ -251,19 +252,31 @@ def resolve_aircraft(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _insert_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def _insert_outcomes(spark: SparkSession, folder: str, earlier: DataFrame | None = None) -> DataFrame:
     from groundtime.operators.store import insert_records as _insert
     from groundtime.operators.store import resolve_aircraft as _resolve
 
     t = Tables(spark, folder)
     link = _linkage(spark, folder)
     rows = _resolve(_norm.normalize_all(link, _norm.fleet_allow_list(t.aircraft)), t.aircraft)
-    return _insert(rows.where(F.col("in_scope")), t.stored_events)
+    stored = t.stored_events if earlier is None else t.stored_events.unionByName(earlier, allowMissingColumns=True)
+    return _insert(rows.where(F.col("in_scope")), stored)
 
 
-def insert_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Insert outcome of every in-scope normalized row of the listing."""
-    return _insert_outcomes(spark, folder).select(
+def insert_records(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Insert outcome of every in-scope normalized row of the listing.
+
+    The events inserted are appended to the table in the folder `store`, by
+    default a new one. Events that it already holds count as stored.
+    """
+    from groundtime.plans.ingest import new_events
+    from groundtime.session import fresh_dir, materialize, read_if_written
+
+    path = f"{store or fresh_dir(spark, 'store')}/stored_events"
+    outcomes = materialize(_insert_outcomes(spark, folder, read_if_written(spark, path)), "insert-outcomes")
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    new_events(outcomes, now).write.mode("append").parquet(path)
+    return outcomes.select(
         "source_file", "row_idx", "problem_id", "event_description", "success", "status_code", "id"
     )
 
@@ -363,20 +376,23 @@ def html_to_text(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).stored_events.select("id", *[_h(F.col(c)).alias(c) for c in RICH_TEXT_COLUMNS])
 
 
-def export_review(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide review table of every stored event with a reference date."""
-    from groundtime.plans.review import export_review as _export
-
-    return _export(_store(spark, folder), None, None)
-
+def export_review(spark: SparkSession, folder: str, start: _dt.date | None = None, end: _dt.date | None = None,
+                  target: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Writes the wide review table under a timestamped name in `target` and reads it back.
 
-def write_review_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the review table as CSV under a timestamped name and reads it back."""
+    It holds the stored events whose reference date lies from `start` to `end`,
+    by default all that have one. `fmt` is parquet or csv.
+    """
     from groundtime.plans.review import export_review as _export, read_review_export, write_review_export as _write
     from groundtime.session import fresh_dir
 
-    path = _write(_export(_store(spark, folder), None, None), fresh_dir(spark, "exports"))
-    return read_review_export(spark, path)
+    path = _write(_export(_store(spark, folder), start, end), target or fresh_dir(spark, "exports"), fmt)
+    return read_review_export(spark, path, fmt)
+
+
+def write_review_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the review table as CSV, the form that reviewers edit, and reads it back."""
+    return export_review(spark, folder, fmt="csv")
 
 
 def update_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -597,11 +613,11 @@ def downtime_by_aircraft_month(spark: SparkSession, folder: str) -> DataFrame:
     return _f(Tables(spark, folder).stored_events)
 
 
-def aircraft_oos_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """Out-of-service hours per aircraft and month, overlaps counted once."""
+def aircraft_oos_hours(spark: SparkSession, folder: str, as_of: _dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """Out-of-service hours per aircraft and month until `as_of`, overlaps counted once."""
     from groundtime.plans.analytics import aircraft_oos_hours as _f
 
-    return _f(Tables(spark, folder).stored_events)
+    return _f(Tables(spark, folder).stored_events, as_of)
 
 
 def store_interruption_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -619,11 +635,11 @@ def repeat_defects(spark: SparkSession, folder: str) -> DataFrame:
     return _f(Tables(spark, folder).stored_events)
 
 
-def open_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored events still out of service at the default as-of time."""
+def open_events(spark: SparkSession, folder: str, as_of: _dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """Stored events still out of service at `as_of`."""
     from groundtime.plans.analytics import open_events as _f
 
-    return _f(Tables(spark, folder).stored_events)
+    return _f(Tables(spark, folder).stored_events, as_of)
 
 
 def top_fail_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -671,12 +687,19 @@ def approx_downtime_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return _f(Tables(spark, folder).stored_events)
 
 
-def fleet_availability(spark: SparkSession, folder: str) -> DataFrame:
-    """Share of fleet hours out of service per operator and month."""
+def fleet_availability(spark: SparkSession, folder: str, as_of: _dt.datetime = REPORT_AS_OF) -> DataFrame:
+    """Share of fleet hours out of service per operator and month, until `as_of`."""
     from groundtime.plans.analytics import fleet_availability as _f
 
     t = Tables(spark, folder)
-    return _f(t.stored_events, t.aircraft)
+    return _f(t.stored_events, t.aircraft, as_of)
+
+
+def chapter_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Months with unusually many events of an operator on one aircraft system."""
+    from groundtime.plans.analytics import chapter_alerts as _f
+
+    return _f(Tables(spark, folder).stored_events)
 
 
 # ---- checks before reporting, reviewing and storing -----------------------------
@@ -690,6 +713,21 @@ def missing_feed_months(spark: SparkSession, folder: str) -> DataFrame:
     return _f(t.feed_files, t.sheet_cells)
 
 
+def feed_date_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """The date layout that fits each feed file best, beside the one it is read with."""
+    from groundtime.plans.feed_quality import feed_date_layouts as _f
+
+    _, inputs = _inputs(spark, folder)
+    return _f(_all_feed_rows(inputs), {spec.feed: spec.layout for spec in inputs.specs.values()})
+
+
+def file_status_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which each feed file was accepted or rejected."""
+    from groundtime.plans.feed_quality import file_status_periods as _f
+
+    return _f(Tables(spark, folder).file_log)
+
+
 def feed_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Later feed reports that differ from the stored event."""
     from groundtime.operators.store import resolve_aircraft as _resolve
@@ -728,11 +766,19 @@ NORDIC = FeedSpec(
 
 
 def normalize_custom_feed(spark: SparkSession, folder: str, spec: FeedSpec = NORDIC) -> DataFrame:
-    """Canonical events of a feed that the caller describes."""
+    """Canonical events of a feed that the caller describes; `custom_feed_rejects` lists its files that give none."""
     t = Tables(spark, folder)
     return canonical(feed_rows(FeedInputs(t.feed_files, t.sheet_cells, feeds=[], added=(spec,)), spec))
 
 
+def custom_feed_rejects(spark: SparkSession, folder: str, spec: FeedSpec = NORDIC) -> DataFrame:
+    """Files of a feed that the caller describes that can't be read, each with its problem."""
+    from groundtime.plans.ingest import file_rejects
+
+    t = Tables(spark, folder)
+    return file_rejects(FeedInputs(t.feed_files, t.sheet_cells, feeds=[], added=(spec,)))
+
+
 # ---- reference SQL ------------------------------------------------------------
 # DuckDB statements over the input tables (registered under their names) that
 # state exactly what some jobs above return; the tests compare both.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from groundtime.functions.dates import combine_date_time, parse_duration, month_from_path
+from groundtime.functions.dates import combine_date_time, date_part, month_from_path, parse_duration
 from groundtime.functions.text import (
     chapter_number,
     clean_key,
@@ -28,7 +28,7 @@ from groundtime.functions.text import (
 )
 from groundtime.session import materialize
 from groundtime.sources.listing import feed_of, route_by_path
-from groundtime.sources.sheets import SHEET_KEY, cell, data_rows, repair_klm_pilot_header, sheet_headers
+from groundtime.sources.sheets import SHEET_KEY, cell, cells_of, data_rows, repair_klm_pilot_header, sheet_headers
 
 
 @dataclass(frozen=True)
@@ -249,7 +249,7 @@ class FeedInputs:
             routed = routed.where(F.col("feed").isin(*self.feeds))
         self.routed = routed
         read = routed.where(F.col("feed").isNotNull()).select(F.col("path").alias("source_file"))
-        self.grid = repair_klm_pilot_header(cells.join(read, "source_file", "left_semi"))
+        self.grid = repair_klm_pilot_header(cells_of(cells, read).join(read, "source_file", "left_semi"))
         self._headers: DataFrame | None = None
         self._problems: DataFrame | None = None
         self._feed_rows: DataFrame | None = None
@@ -424,6 +424,8 @@ def feed_rows(inputs: FeedInputs, spec: FeedSpec, apply_filters: bool = True) ->
         registration.alias("registration"),
         start_ts.alias("start_ts"),
         release_ts.alias("release_ts"),
+        date_part(_raw(spec.start[0])).alias("start_text"),
+        date_part(_raw(spec.release[0])).alias("release_text"),
         _raw(spec.duration).alias("raw_duration"),
         station.alias("station"),
         chapter_number(text("chapter")).alias("chapter"),

@@ -51,7 +51,18 @@ def _ordering() -> Column:
     return F.struct(*[F.col(c) for c in CANDIDATE_ORDER])
 
 
-def insert_records(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+def has_event_key() -> Column:
+    """Whether a row names an aircraft and a start, and so can repeat another row's event."""
+    return F.col("aircraft_id").isNotNull() & F.col("start_date").isNotNull() & F.col("start_time").isNotNull()
+
+
+def event_id() -> Column:
+    """The id that a candidate's event gets: the same for all candidates of one event."""
+    by_key = hashed_id(*[F.col(c) for c in EVENT_KEY], prefix="e")
+    return F.when(has_event_key(), by_key).otherwise(hashed_id(*[F.col(c) for c in CANDIDATE_ORDER], prefix="n"))
+
+
+def insert_records(candidates: DataFrame, stored: DataFrame, first: DataFrame | None = None) -> DataFrame:
     """Outcome of inserting each candidate event: success, status_code and id.
 
     A candidate fails with DUPLICATE_VALUE when its (aircraft, start date,
@@ -60,14 +71,15 @@ def insert_records(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     first. A key with a null part never collides with another row's, but the
     same row is not stored twice: its id is already there. The first candidate of
     each key is found with a partial aggregation (a hot key costs one small
-    row per task), and only exact ties are ranked by a window.
+    row per task), and only exact ties are ranked by a window. Callers that keep
+    the first candidate of each event pass them as `first`.
     """
-    has_key = F.col("aircraft_id").isNotNull() & F.col("start_date").isNotNull() & F.col("start_time").isNotNull()
-    keyed = candidates.withColumns({"_ord": _ordering(), "_has_key": has_key})
-    firsts = keyed.where("_has_key").groupBy(*EVENT_KEY).agg(F.min("_ord").alias("_first"))
-    stored_keys = stored.select(*EVENT_KEY).where(
-        F.col("aircraft_id").isNotNull() & F.col("start_date").isNotNull() & F.col("start_time").isNotNull()
-    ).distinct().withColumn("_stored", F.lit(True))
+    keyed = candidates.withColumns({"_ord": _ordering(), "_has_key": has_event_key()})
+    if first is None:
+        firsts = keyed.where("_has_key").groupBy(*EVENT_KEY).agg(F.min("_ord").alias("_first"))
+    else:
+        firsts = first.where(has_event_key()).select(*EVENT_KEY, _ordering().alias("_first"))
+    stored_keys = stored.select(*EVENT_KEY).where(has_event_key()).distinct().withColumn("_stored", F.lit(True))
     joined = keyed.join(firsts, EVENT_KEY, "left").join(stored_keys, EVENT_KEY, "left")
     tied = joined.where(F.col("_has_key") & F.col("_ord").eqNullSafe(F.col("_first")))
     rest = joined.where(~(F.col("_has_key") & F.col("_ord").eqNullSafe(F.col("_first"))))
@@ -76,9 +88,7 @@ def insert_records(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     first_flag = ranked.withColumn("_is_first", F.col("_rank") == 1).drop("_rank")
     others = rest.withColumn("_is_first", ~F.col("_has_key"))
     both = first_flag.unionByName(others)
-    new_id = F.when(
-        F.col("_has_key"), hashed_id(*[F.col(c) for c in EVENT_KEY], prefix="e")
-    ).otherwise(hashed_id(*[F.col(c) for c in CANDIDATE_ORDER], prefix="n"))
+    new_id = event_id()
     if "id" in stored.columns:
         keyless = stored.where(F.coalesce(*(F.when(F.col(c).isNull(), F.lit(True)) for c in EVENT_KEY)))
         again = keyless.select(F.col("id").alias("_id")).distinct().withColumn("_again", F.lit(True))

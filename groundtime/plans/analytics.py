@@ -314,6 +314,47 @@ FROM stored_events WHERE start_date IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+def chapter_alerts(events: DataFrame, history: int = 12, factor: float = 2.0) -> DataFrame:
+    """Months with unusually many events of an operator on one chapter.
+
+    A month is listed if its events exceed the mean of the `history` months
+    before it by more than `factor` standard deviations. Months without events
+    count as zero. The first `history` months of the table are not judged.
+    """
+    month = F.trunc("start_date", "month")
+    dated = events.where("chapter is not null and start_date is not null")
+    counts = dated.groupBy("operator", strip_leading_zeros(F.col("chapter")).alias("chapter"), month.alias("month")).agg(F.count(F.lit(1)).alias("events"))
+    counts = counts.withColumn("number", F.year("month") * 12 + F.month("month"))
+    first = dated.agg(F.min(F.year(month) * 12 + F.month(month))).first()[0]
+    before = Window.partitionBy("operator", "chapter").orderBy("number").rangeBetween(-history, -1)
+    total, squares = (F.coalesce(F.sum(value).over(before), F.lit(0)) for value in (F.col("events"), F.col("events") * F.col("events")))
+    judged = counts.select("*", total.alias("total"), squares.alias("squares")).where(F.col("number") >= F.lit(first) + history)
+    # With whole numbers under the root, equal counts deviate by exactly zero.
+    deviation = F.sqrt((history * F.col("squares") - F.col("total") * F.col("total")).cast("double")) / history
+    mean = F.col("total") / history
+    alerts = judged.select("operator", "chapter", "month", "events", mean.alias("mean_events"), (mean + factor * deviation).alias("alert_limit"))
+    return alerts.where("events > alert_limit + 0.000001")
+
+
+CHAPTER_ALERTS_SQL = """
+WITH e AS (
+  SELECT operator, regexp_replace(chapter, '^0+([0-9])', '\\1') AS chapter, CAST(date_trunc('month', start_date) AS DATE) AS month
+  FROM stored_events WHERE chapter IS NOT NULL AND start_date IS NOT NULL
+), m AS (
+  SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM e
+), c AS (
+  SELECT g.operator, g.chapter, m.month, count(e.month) AS events
+  FROM (SELECT DISTINCT operator, chapter FROM e) g CROSS JOIN m
+  LEFT JOIN e ON e.operator IS NOT DISTINCT FROM g.operator AND e.chapter = g.chapter AND e.month = m.month
+  GROUP BY ALL
+), w AS (
+  SELECT *, avg(events) OVER p AS mean_events, avg(events) OVER p + 2 * stddev_pop(events) OVER p AS alert_limit, count(*) OVER p AS months
+  FROM c WINDOW p AS (PARTITION BY operator, chapter ORDER BY month ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING)
+)
+SELECT operator, chapter, month, events, mean_events, alert_limit FROM w WHERE months = 12 AND events > alert_limit + 0.000001
+"""
+
+
 def orphan_links(links: DataFrame, events: DataFrame, fail_codes: DataFrame, root_codes: DataFrame) -> DataFrame:
     """Links pointing at a missing event, or at a code missing for their relation."""
     ev = events.select(F.col("id").alias("event_id"), F.lit(True).alias("has_event"))

@@ -1,14 +1,14 @@
-"""Checks across feed files and rows: repeats, event identity, missing months, corrections."""
+"""Checks across feed files and rows: repeats, event identity, missing months, date layouts, corrections."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundtime.functions.text import strip_leading_zeros
+from groundtime.functions.text import fold_ledger_name, strip_leading_zeros
 from groundtime.operators.clusters import connected_components
 from groundtime.operators.feeds import FeedInputs
-from groundtime.operators.store import EVENT_KEY
+from groundtime.operators.store import DUPLICATE_VALUE, EVENT_KEY
 from groundtime.sources.listing import DEFAULT_PREFIX, feed_of, scan_month_folders
 
 NODE = ["source_file", "row_idx"]
@@ -66,6 +66,90 @@ def missing_feed_months(listing: DataFrame, cells: DataFrame, prefix: str = DEFA
     return missing.select("feed", "month", problem.alias("problem"), F.coalesce("files", F.lit(0)).cast("long").alias("files"))
 
 
+#: Date layouts that feeds use or may be confused with, in the order of preference, and their form.
+DATE_LAYOUTS = {
+    "y/M/d": r"\d{4}/\d{1,2}/\d{1,2}",
+    "d/M/y": r"\d{1,2}/\d{1,2}/\d{4}",
+    "M/d/y": r"\d{1,2}/\d{1,2}/\d{4}",
+    "d-M-y": r"\d{1,2}-\d{1,2}-\d{4}",
+    "M-d-y": r"\d{1,2}-\d{1,2}-\d{4}",
+}
+
+
+def feed_date_layouts(rows: DataFrame, layouts: dict[str, str]) -> DataFrame:
+    """The date layout that fits most dates of each file, beside the one its feed is read with.
+
+    `rows` have source_file, feed, start_text and release_text; `layouts` gives
+    each feed's layout. Dates in ISO form fit any feed and don't count. `certain`
+    tells whether no other layout fits as many; `unread` counts the dates that
+    the feed's layout can't read.
+    """
+    texts = rows.select("source_file", "feed", F.explode(F.array("start_text", "release_text")).alias("text"))
+    texts = texts.where(F.col("text").rlike(r"\S") & ~F.col("text").rlike(r"^\d{4}-\d{2}-\d{2}\z"))
+    reads = {name: F.col("text").rlike(rf"^{form}\z") & F.try_to_date("text", name).isNotNull() for name, form in DATE_LAYOUTS.items()}
+    counted = texts.groupBy("source_file", "feed").agg(F.count(F.lit(1)).alias("date_values"), *(F.count_if(reads[name]).alias(name) for name in reads))
+    feed_layout = F.coalesce(*(F.when(F.col("feed") == feed, layout) for feed, layout in layouts.items()))
+    counted = counted.withColumn("feed_layout", feed_layout)
+    most = F.greatest(*(F.col(name) for name in reads))
+    best = F.filter(F.array(*(F.when((F.col(name) == most) & (most > 0), name) for name in reads)), lambda name: name.isNotNull())
+    own = F.coalesce(*(F.when(F.col("feed_layout") == name, F.col(name)) for name in reads))
+    return counted.withColumn("best", best).select(
+        "source_file",
+        "feed",
+        "feed_layout",
+        F.when(F.array_contains("best", F.col("feed_layout")), F.col("feed_layout")).otherwise(F.get("best", F.lit(0))).alias("layout"),
+        (F.size("best") == 1).alias("certain"),
+        "date_values",
+        (F.col("date_values") - own).alias("unread"),
+    )
+
+
+def file_status_periods(ledger: DataFrame) -> DataFrame:
+    """Periods in which each file of the run ledger was accepted or rejected.
+
+    Rejections for duplicate events don't count. At each time of its entries a
+    file is rejected if one of them is a rejection. `until` is when its next
+    period begins; `error` comes from the last time of a rejected period.
+    """
+    rejected = F.col("entry_kind") == "rejected"
+    duplicate = rejected & F.coalesce(F.startswith("message", F.lit(DUPLICATE_VALUE)), F.lit(False))
+    entries = ledger.where(F.col("file_name").isNotNull() & F.col("entry_kind").isin("seen", "rejected") & ~duplicate)
+    name, at = fold_ledger_name(F.col("file_name")).alias("file_name"), F.col("logged_at").cast("timestamp_ntz").alias("at")
+    times = entries.groupBy(name, at).agg(F.max(rejected).alias("rejected"), F.min(F.when(rejected, F.col("message"))).alias("error"))
+    in_order = Window.partitionBy("file_name").orderBy("at")
+    changed = ~F.col("rejected").eqNullSafe(F.lag("rejected").over(in_order))
+    numbered = times.withColumn("changed", changed.cast("int")).withColumn("period", F.sum("changed").over(in_order))
+    periods = numbered.groupBy("file_name", "period").agg(
+        F.first("rejected").alias("rejected"), F.min("at").alias("since"), F.count(F.lit(1)).alias("runs"), F.max_by(F.struct("error"), "at").alias("last")
+    )
+    return periods.select(
+        "file_name",
+        F.when(F.col("rejected"), "rejected").otherwise("accepted").alias("status"),
+        "since",
+        F.lead("since").over(Window.partitionBy("file_name").orderBy("period")).alias("until"),
+        "runs",
+        "last.error",
+    )
+
+
+FILE_STATUS_PERIODS_SQL = """
+WITH t AS (
+  SELECT translate(file_name, 'ø@', 'oa') AS file_name, logged_at AS t, bool_or(entry_kind = 'rejected') AS bad,
+         min(message) FILTER (WHERE entry_kind = 'rejected') AS error
+  FROM file_log
+  WHERE file_name IS NOT NULL AND (entry_kind = 'seen' OR entry_kind = 'rejected' AND NOT coalesce(starts_with(message, 'DUPLICATE_VALUE'), false))
+  GROUP BY 1, 2
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY t) - row_number() OVER (PARTITION BY file_name, bad ORDER BY t) AS island FROM t
+), p AS (
+  SELECT file_name, bad, min(t) AS since, max(t) AS last, count(*) AS runs FROM n GROUP BY file_name, bad, island
+)
+SELECT p.file_name, CASE WHEN p.bad THEN 'rejected' ELSE 'accepted' END AS status, since,
+       lead(since) OVER (PARTITION BY p.file_name ORDER BY since) AS until, runs, t.error
+FROM p JOIN t ON t.file_name = p.file_name AND t.t = p.last
+"""
+
+
 def feed_corrections(reports: DataFrame, listing: DataFrame, events: DataFrame) -> DataFrame:
     """Values in which the newest feed report of a stored event differs from the store.
 

@@ -31,6 +31,7 @@ from groundtime.operators.store import (
     resolve_aircraft,
 )
 from groundtime.plans.normalize import fleet_allow_list, normalize_all
+from groundtime.plans.review import KEEP_SPACES
 from groundtime.session import materialize, read_if_written
 from groundtime.sources import listing as L
 
@@ -41,6 +42,7 @@ STATUS_FAILED, STATUS_SENT, STATUS_UP_TO_DATE = "FAILED", "SENT", "UP TO DATE"
 OUTCOME_COLUMNS = ["source_file", "row_idx", "feed", "aircraft_id", "start_date", "start_time", "problem_id",
                    "outcome", "event_id"]
 REJECT_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("error", T.StringType())])
+DEAD_LETTER_FORM = {"sep": ";", "header": "true", "escape": '"', **KEEP_SPACES}
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("entry_kind", T.StringType()),
@@ -198,7 +200,7 @@ def run_ingest(spark: SparkSession, src: IngestSources, params: IngestParams, st
     events_path = f"{state}/stored_events/run={run}"
     new_events(written, run_time).write.mode("errorifexists").parquet(events_path)
     dead_letter_path = f"{state}/dead_letter/run={run}"
-    rejects.write.mode("errorifexists").option("sep", ";").option("header", True).csv(dead_letter_path)
+    rejects.write.mode("errorifexists").options(**DEAD_LETTER_FORM).csv(dead_letter_path)
     stats = written.agg(F.count_if(F.col("success")).alias("ins")).first()
     any_reject = not read_dead_letter(spark, dead_letter_path).isEmpty()
     status = STATUS_FAILED if any_reject else (STATUS_SENT if stats["ins"] > 0 else STATUS_UP_TO_DATE)
@@ -209,7 +211,7 @@ def run_ingest(spark: SparkSession, src: IngestSources, params: IngestParams, st
 
 def read_dead_letter(spark: SparkSession, path: str) -> DataFrame:
     """The dead-letter list written by a run."""
-    return spark.read.schema(REJECT_SCHEMA).option("sep", ";").option("header", True).csv(path)
+    return spark.read.schema(REJECT_SCHEMA).options(**DEAD_LETTER_FORM, multiLine="true", nullValue="\0").csv(path)
 
 
 def rebuild_store(src: IngestSources, params: IngestParams) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from groundtime.functions.text import is_blank, strip_ws
 from groundtime.sources.listing import feed_of
@@ -23,6 +24,35 @@ KLM_PILOT_HEADER_ROW = 6
 KLM_PILOT_HEADER_FIX = {0: "report date", 3: "aircraft registration", 4: "aircraft type", 5: "tech log entry"}
 
 
+# Partition column of a grid that is laid out by file.
+FILE_PART = "file_part"
+
+
+def _file_part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("source_file"), F.lit(parts)).cast("int")
+
+
+def lay_out_by_file(cells: DataFrame, path: str, parts: int = 256) -> DataFrame:
+    """Write a grid in `parts` folders, each with all rows of its files, in order, and read it back.
+
+    `cells_of` then reads the folders of the files asked for and nothing else.
+    """
+    order = [FILE_PART, "source_file", "sheet_idx", "row_idx"]
+    placed = cells.withColumn(FILE_PART, _file_part(parts)).repartitionByRange(*order).sortWithinPartitions(*order)
+    placed.withColumn("parts", F.lit(parts)).write.mode("errorifexists").partitionBy("parts", FILE_PART).parquet(path)
+    schema = T.StructType([*cells.schema.fields, T.StructField("parts", T.IntegerType()), T.StructField(FILE_PART, T.IntegerType())])
+    return cells.sparkSession.read.schema(schema).parquet(path)
+
+
+def cells_of(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """The part of a grid that may hold rows of some files (source_file); all of it if not laid out by file."""
+    if FILE_PART not in cells.columns:
+        return cells
+    laid_out = cells.select("parts").limit(1).collect()
+    wanted = files.select(_file_part(laid_out[0].parts)).distinct().collect() if laid_out else []
+    return cells.where(F.col(FILE_PART).isin([row[0] for row in wanted])).drop("parts", FILE_PART)
+
+
 def filled_cells(cells: Column) -> Column:
     """Number of non-blank cells in a row."""
     return F.size(F.filter(cells, lambda x: ~is_blank(x)))

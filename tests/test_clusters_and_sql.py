@@ -9,10 +9,10 @@ import pytest
 
 from groundtime import jobs
 from groundtime.operators.clusters import component_roots, connected_components
-from groundtime.plans import analytics
+from groundtime.plans import analytics, feed_quality
 
 TABLES = ["interruptions", "stored_events", "fail_codes", "root_codes", "component_suppliers", "event_code_links",
-          "part_removals", "review_rows", "feed_files"]
+          "part_removals", "review_rows", "feed_files", "file_log"]
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -81,6 +81,8 @@ CASES = [
     ("null_sentinels", jobs.NULL_SENTINELS_SQL),
     ("pad_chapter", jobs.PAD_CHAPTER_SQL),
     ("html_to_text", jobs.HTML_TO_TEXT_SQL),
+    ("chapter_alerts", analytics.CHAPTER_ALERTS_SQL),
+    ("file_status_periods", feed_quality.FILE_STATUS_PERIODS_SQL),
 ]
 
 

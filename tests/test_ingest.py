@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from groundtime.operators.feeds import FeedInputs, FeedSpec, SheetCheck, canonical, feed_rows
 from groundtime.plans.ingest import IngestParams, IngestSources, rebuild_store, run_ingest
+from groundtime.sources.sheets import cells_of, lay_out_by_file
 from groundtime.streaming.jobs import run_ingest_stream, stream_events
 
 GRID = "source_file string, sheet string, sheet_idx int, row_idx bigint, cells array<string>"
@@ -84,6 +85,22 @@ def test_stream_gives_the_same_in_any_order_of_arrival_and_after_a_restart(spark
     assert outcomes(run()) == OUTCOMES
     events = stream_events(spark, out).orderBy("start_time").collect()
     assert [e.event_description for e in events] == ["late report", "other"]
+    written = spark.read.parquet(f"{out}/stored_events").groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert [r["count"] for r in written] == [2, 1], "the second batch writes only the event that it changes"
+
+
+def test_a_grid_laid_out_by_file_is_read_in_part(spark, sources, tmp_path):
+    grid = lay_out_by_file(sources.cells, str(tmp_path / "grid"))
+    one = spark.createDataFrame([(path(4, "a"),)], "source_file string")
+    part = cells_of(grid, one)
+    assert part.columns == sources.cells.columns
+    read = part.select("source_file", F.input_file_name().alias("file")).distinct().collect()
+    every = grid.select(F.input_file_name()).distinct().count()
+    assert {r.source_file for r in read} == {path(4, "a")} and len({r.file for r in read}) < every == 3
+    assert "PartitionFilters: [isnotnull(file_part" in part._jdf.queryExecution().executedPlan().toString()
+    run = lambda cells, name: run_ingest(spark, replace(sources, cells=cells), PARAMS, str(tmp_path / name)).outcome_path
+    assert outcomes(spark.read.parquet(run(grid, "by file"))) == OUTCOMES
+    assert cells_of(lay_out_by_file(sources.cells.where("false"), str(tmp_path / "none")), one).count() == 0
 
 
 def test_a_feed_can_be_added_with_its_own_filter_and_conversion(spark, sources):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from groundtime.operators import reconcile as R
 from groundtime.plans.analytics import aircraft_oos_hours, fleet_availability, repeat_defects
-from groundtime.plans.feed_quality import feed_corrections, missing_feed_months
+from groundtime.plans.feed_quality import feed_corrections, feed_date_layouts, missing_feed_months
 
 EVENTS = "id string, aircraft_id string, chapter string, start_date date, start_time string, release_date date, release_time string"
 AS_OF = dt.datetime(2024, 3, 10, 12)
@@ -99,3 +99,20 @@ def test_review_losses_and_conflicts(spark):
     got = sorted((r.entity, r.event_id, r.name, r.column_name, r.kept_value, r.lost_value) for r in R.review_conflicts(R.scan_review_sheet(sheet), events).collect())
     assert got == [("event", "e1", None, "header", "first", "second"), ("part_removal", "e1", "P", "part_removal_part_on", "1", "2"),
                    ("root_code", None, "R", "root_code_chapter", "05", "06")]
+
+
+def test_date_layouts_follow_from_all_dates_of_a_file(spark):
+    """Layouts by file: swapped days and months, a tie, junk, and dates that any layout may be missing."""
+    rows = [("us", "klm", "3-25-2024", "3-1-2024"), ("us", "klm", "2024-03-25", " "), ("tie", "belavia", "1/2/2024", None),
+            ("tie", "belavia", "3/4/2024", "TBD"), ("none", "azul", "31/2/2024", None), ("iso", "azul", "2024-01-01", None),
+            ("own", "belavia", "30/1/2024", "1/30/2024"), ("other", "azul", "1/2/2024", None), ("wide", "azul", "2024/1/2", "2024/001/2")]
+    table = spark.createDataFrame(rows, "source_file string, feed string, start_text string, release_text string")
+    found = {row.source_file: tuple(row)[2:] for row in feed_date_layouts(table, {"klm": "d-M-y", "belavia": "d/M/y", "azul": "y/M/d"}).collect()}
+    assert found == {
+        "us": ("d-M-y", "M-d-y", True, 2, 1),
+        "tie": ("d/M/y", "d/M/y", False, 3, 1),
+        "none": ("y/M/d", None, False, 1, 1),
+        "own": ("d/M/y", "d/M/y", False, 2, 1),
+        "other": ("y/M/d", "d/M/y", False, 1, 1),
+        "wide": ("y/M/d", "y/M/d", True, 2, 1),
+    }

@@ -34,7 +34,9 @@ DEPTH = 5
 #: Byte sequences that one task holds at a time.
 _SEQUENCES = 200_000
 #: Sequences and words in the shared tables, and the greatest length of such a word.
-_SHARED_SEQUENCES, _SHARED_WORDS, _SHORT = 1 << 20, 1 << 18, 64
+_SHARED_SEQUENCES, _SHARED_WORDS, _SHORT = 1 << 20, 1 << 17, 64
+#: Bytes of text that the second pass handles at once.
+_CHUNK_BYTES = 500_000
 
 _BLANK = 0x20
 _INSIDE = np.ones(256, bool)
@@ -234,7 +236,7 @@ def _text_scores(words: pa.Table, sequences: pa.Table):
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in text_chunks(batch["text"]):
+            for row, texts in text_chunks(batch["text"], _CHUNK_BYTES):
                 every, first, all_sequences, begins = _read(texts)
                 at = pc.fill_null(pc.index_in(every, value_set=spelled), -1).to_numpy()
                 found = np.concatenate([[0.0], np.cumsum(np.where(at >= 0, np.append(base, 0.0)[at], 0.0))])

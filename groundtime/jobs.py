@@ -687,6 +687,13 @@ def approx_downtime_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return _f(Tables(spark, folder).stored_events)
 
 
+def similar_past_events(spark: SparkSession, folder: str) -> DataFrame:
+    """For each unsolved event, the earlier solved one with the most similar description."""
+    from groundtime.plans.similar_events import similar_past_events as _f
+
+    return _f(Tables(spark, folder).stored_events)
+
+
 def fleet_availability(spark: SparkSession, folder: str, as_of: _dt.datetime = REPORT_AS_OF) -> DataFrame:
     """Share of fleet hours out of service per operator and month, until `as_of`."""
     from groundtime.plans.analytics import fleet_availability as _f

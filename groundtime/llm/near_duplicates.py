@@ -2,13 +2,15 @@
 
 1. Each document gets a MinHash signature and a 128-bit key of its n-gram set.
    Equal sets collapse to one representative, so copies cost one row.
-2. Bands of the signature bucket the representatives. Buckets are cut into
-   blocks, and a cell compares two blocks: signatures are read a few values at
-   a time, and a pair is dropped once the posterior probability that its
-   similarity reaches the threshold falls below the tolerance. A cell returns
-   a spanning forest of what is left, never all pairs.
-3. Linked representatives form groups. Inside a group, cells of two blocks
-   again prune by signature and verify what remains on the exact sets.
+2. Bands of the signature bucket the representatives. Signatures are compared a
+   few values at a time, and a pair is dropped once the posterior probability
+   that its similarity reaches the threshold falls below the tolerance.
+3. What remains forms groups, in which pairs are verified on the exact sets.
+
+In both steps a group's members are first compared with one of them, its lead.
+Those near it hang together and aren't compared with each other; the others are
+compared with all, block by block. So a large group of similar texts costs one
+comparison and one edge for each of them.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ _BANDS, _ROWS = 24, 4
 _SIGNATURE = _BANDS * _ROWS
 #: Signature values read between two looks at the posterior.
 _STEP = 16
-#: Representatives per block; a cell compares two blocks.
+#: Representatives per block.
 _BLOCK = 256
 _CHUNK_BYTES = 1_000_000
 
@@ -150,75 +152,159 @@ def _forest(size: int, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
     return edges
 
 
-def _cells(members: DataFrame, group: str) -> DataFrame:
-    """Cut each group into blocks and deal every pair of blocks out as a cell.
+def _blocks(members: DataFrame, group: str) -> DataFrame:
+    """Cut each group into blocks; every block also gets the group's lead, its smallest id, as a guest."""
+    sizes = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks"), F.min("id").alias("lead"))
+    placed = members.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("guest", F.lit(False))
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block"))
+    guests = placed.where("id = lead and blocks > 1").withColumns({"block": F.explode(others), "guest": F.lit(True)})
+    return placed.unionByName(guests)
 
-    A member goes to one cell per block of its group. `side` says which of the
-    cell's two blocks it belongs to.
+
+def _remaining(found: DataFrame, sets: DataFrame, group: str) -> DataFrame:
+    """Deal out the members that are far from their lead, to be compared with all other blocks of the group.
+
+    Each block of such members (`asks`) meets each block of the group in a cell.
+    Near members take part only where there are others to compare with, so the
+    work grows with the group's size times the blocks of far members.
     """
-    sizes = members.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks")).where("blocks > 0")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = members.join(sizes, group).withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return dealt.select(
-        "*", F.least("block", "with").alias("row"), F.greatest("block", "with").alias("column"), (F.col("block") > F.col("with")).alias("side")
-    )
+    flagged = found.where("near is not null and blocks > 1").select(group, "id", "near", "block", "blocks")
+    sizes = flagged.where("not near").groupBy(group).agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("asking"))
+    held = flagged.join(sizes, group).join(sets, "id")
+    row, column = F.pmod(F.xxhash64("id", F.lit(1)), F.col("asking")).cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    asks = held.where("not near").withColumns({"asks": F.lit(True), "row": row, "column": F.explode(column)})
+    rows = F.sequence(F.lit(0), F.col("asking") - 1)
+    return asks.unionByName(held.withColumns({"asks": F.lit(False), "row": F.explode(rows), "column": F.col("block")}))
 
 
 def _signatures(table: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, _SIGNATURE)
 
 
-def _pairs(table: pa.Table, threshold: float, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """Surviving pairs of a cell, as rows of its table."""
-    values, side = _signatures(table), table["side"].to_numpy()
-    one_block = table["row"][0].as_py() == table["column"][0].as_py()
-    left, right = np.flatnonzero(~side), np.flatnonzero(~side if one_block else side)
-    if not len(left) or not len(right):
-        return np.zeros(0, int), np.zeros(0, int)
-    a, b = _surviving(values[left], values[right], one_block, threshold, tolerance)
-    return left[a], right[b]
+def _flags(table: pa.Table, name: str) -> np.ndarray:
+    return table[name].to_numpy().astype(bool)
+
+
+def _found(table: pa.Table, group: str, near: np.ndarray, lead: np.ndarray, links: np.ndarray, edges: list[tuple[int, int]]) -> pa.Table:
+    """A row for each member of a block, linked to the lead if near, and one for each further edge."""
+    ids, mine = table["id"].to_numpy(), np.flatnonzero(~_flags(table, "guest"))
+    x, y = np.array(edges, int).reshape(-1, 2).T
+    none = [None] * len(x)
+    return pa.table(
+        {
+            group: table[group].take(pa.array(np.concatenate([mine, x]))),
+            "id": np.concatenate([ids[mine], ids[x]]),
+            "near": pa.array([*near[mine].tolist(), *none], pa.bool_()),
+            "block": pa.array([*table["block"].to_numpy()[mine].tolist(), *none], pa.int32()),
+            "blocks": pa.array([*table["blocks"].to_numpy()[mine].tolist(), *none], pa.int32()),
+            "other": pa.array([*np.where(near[mine], ids[lead], ids[mine]).tolist(), *ids[y].tolist()], pa.int64()),
+            "links": np.concatenate([links[mine], np.zeros(len(x), np.int64)]),
+        }
+    )
+
+
+def _one(near: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Rows, with all near ones taken for the first of them: they hang together already."""
+    return np.where(near[rows], np.flatnonzero(near)[:1].sum(), rows)
+
 
+def _linked(table: pa.Table, near: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs that join what is not joined yet."""
+    return _forest(len(table), _one(near, a), _one(near, b))
 
-def _candidates(threshold: float, tolerance: float):
-    def candidates(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
-        edges = np.array(_forest(len(ids), *_pairs(table, threshold, tolerance)), int).reshape(-1, 2)
-        return pa.table({"node": ids[edges[:, 0]], "other": ids[edges[:, 1]]})
 
-    return candidates
+def _exact(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs of sets are at least so similar."""
+    keep = np.zeros(len(a), bool)
+    for k, (x, y) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
+        small, large = sorted((sets[x], sets[y]), key=len)
+        if len(small) >= threshold * len(large):
+            at = np.minimum(np.searchsorted(large, small), len(large) - 1)
+            common = int((large[at] == small).sum())
+            keep[k] = common >= threshold * (len(small) + len(large) - common)
+    return keep
 
 
-def _verified(threshold: float, tolerance: float):
-    """Exact similarity of the surviving pairs of a cell.
+def _within_block(group: str, threshold: float, tolerance: float, exact: bool):
+    """Compare a block's members with the lead, and those far from it with the whole block.
 
-    Returns each row's number of links, weighted by copies, and a spanning
-    forest of the verified links (`other` set, `links` 0).
+    Without `exact`, near means that the signatures leave a chance to reach the
+    threshold. With it, near members differ from the lead by at most half of what
+    is allowed, so any two of them reach the threshold and need no comparison.
     """
 
-    def verified(table: pa.Table) -> pa.Table:
-        ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in table["grams"].to_pylist()]
-        a, b = _pairs(table, threshold, tolerance)
-        keep = np.zeros(len(a), bool)
-        for k, (x, y) in enumerate(zip(a.tolist(), b.tolist(), strict=True)):
-            small, large = sorted((sets[x], sets[y]), key=len)
-            if len(small) >= threshold * len(large):
-                at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                common = int((large[at] == small).sum())
-                keep[k] = common >= threshold * (len(small) + len(large) - common)
-        a, b = a[keep], b[keep]
-        links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+    def compare(table: pa.Table) -> pa.Table:
+        values, guest = _signatures(table), _flags(table, "guest")
+        lead = np.flatnonzero(table["id"].to_numpy() == table["lead"][0].as_py())[:1]
+        near = np.zeros(len(table), bool)
+        if exact:
+            sets, copies = [np.frombuffer(s, np.uint64) for s in table["grams"].to_pylist()], table["copies"].to_numpy()
+            near = _exact(sets, np.arange(len(table)), np.repeat(lead, len(table)), (1 + threshold) / 2 + 1e-12)
+        else:
+            near[_surviving(values, values[lead], False, threshold, tolerance)[0]] = True
+        near[lead] = True
+        far, mine = np.flatnonzero(~near & ~guest), np.flatnonzero(~guest)
+        a, b = _surviving(values[far], values[mine], False, threshold, tolerance) if len(far) else (far, far)
+        a, b = far[a], mine[b]
+        # A pair of far members comes twice.
+        once = (a < b) | near[b]
+        a, b = a[once], b[once]
+        links = np.zeros(len(table), np.int64)
+        if exact:
+            keep = _exact(sets, a, b, threshold)
+            a, b = a[keep], b[keep]
+            links = (np.bincount(a, copies[b], len(table)) + np.bincount(b, copies[a], len(table))).astype(np.int64)
+        return _found(table, group, near, lead, links, _linked(table, near, a, b))
+
+    return compare
+
+
+def _between_blocks(threshold: float, tolerance: float, exact: bool):
+    """Compare far members with another block of their group."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        values, asks, near = _signatures(table), _flags(table, "asks"), _flags(table, "near")
+        ids, block = table["id"].to_numpy(), table["block"].to_numpy()
+        left, right = np.flatnonzero(asks), np.flatnonzero(~asks)
+        a, b = _surviving(values[left], values[right], False, threshold, tolerance) if len(left) and len(right) else (left[:0], left[:0])
+        a, b = left[a], right[b]
+        new = block[a] != block[b]
+        a, b = a[new], b[new]
+        links = np.zeros(len(table), np.int64)
+        if exact:
+            keep = _exact([np.frombuffer(s, np.uint64) for s in table["grams"].to_pylist()], a, b, threshold)
+            a, b, copies = a[keep], b[keep], table["copies"].to_numpy()
+            # Far members ask for themselves; near ones are counted here.
+            met = near[b]
+            links = (np.bincount(a, copies[b], len(table)) + np.bincount(b[met], copies[a[met]], len(table))).astype(np.int64)
+        edges = np.array(_linked(table, near, a, b), int).reshape(-1, 2)
         linked = np.flatnonzero(links)
-        edges = np.array(_forest(len(ids), a, b), int).reshape(-1, 2)
         return pa.table(
             {
-                "node": np.concatenate([ids[linked], ids[edges[:, 0]]]),
-                "other": pa.array([*[None] * len(linked), *ids[edges[:, 1]].tolist()], pa.int64()),
-                "links": np.concatenate([links[linked], np.zeros(len(edges))]).astype(np.int64),
+                "id": np.concatenate([ids[edges[:, 0]], ids[linked]]),
+                "other": np.concatenate([ids[edges[:, 1]], ids[linked]]),
+                "links": np.concatenate([np.zeros(len(edges), np.int64), links[linked]]),
             }
         )
 
-    return verified
+    return compare
+
+
+def _compared(members: DataFrame, sets: DataFrame, group: str, threshold: float, tolerance: float, exact: bool) -> tuple[DataFrame, DataFrame]:
+    """Compare the members of each group (columns group and id).
+
+    `sets` has the signature of each id and, if `exact`, its copies and grams.
+
+    Returns the members with `near`, and edges and numbers of links: rows of id,
+    other (the same id where there is no edge) and links. Links between near
+    members are not in these numbers.
+    """
+    schema = f"{group} long, id long, near boolean, block int, blocks int, other long, links long"
+    within = _within_block(group, threshold, tolerance, exact)
+    found = materialize(_blocks(members.join(sets, "id"), group).groupBy(group, "block").applyInArrow(within, schema), "compared-blocks")
+    between = _between_blocks(threshold, tolerance, exact)
+    more = _remaining(found, sets, group).groupBy(group, "row", "column").applyInArrow(between, "id long, other long, links long")
+    return found.where("near is not null").select(group, "id", "near"), found.select("id", "other", "links").unionByName(more)
 
 
 def _sets(ngram: int):
@@ -258,10 +344,8 @@ def near_duplicate_classes(
 
     bands = chosen.select("id", F.explode("bands").alias("band"))
     crowded = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("top")).where("low < top").select("band")
-    members = bands.join(crowded, "band").join(chosen.select("id", "signature"), "id")
-    cells = _cells(members, "band").select("band", "id", "signature", "row", "column", "side")
-    found = cells.groupBy("band", "row", "column").applyInArrow(_candidates(threshold, tolerance), "node long, other long")
-    roots = component_roots(found)
+    _, found = _compared(bands.join(crowded, "band"), chosen.select("id", "signature"), "band", threshold, tolerance, exact=False)
+    roots = component_roots(found.select(F.col("id").alias("node"), "other"))
     linked = materialize(
         roots.union(roots.select("root", "root").distinct()).toDF("id", "root").join(chosen.select("id", *key, "signature"), "id"),
         "candidate-groups",
@@ -272,14 +356,14 @@ def near_duplicate_classes(
     sets = texts.select("id", "root", "text").mapInArrow(_sets(ngram), schema)
     sets = sets.join(linked.join(groups.select(*key, "copies"), key).select("id", "copies", "signature"), "id")
     sets = materialize(sets.dropDuplicates(["id"]), "candidate-sets")
-    cells = _cells(sets, "root").select("root", "id", "copies", "signature", "grams", "row", "column", "side")
-    checked = materialize(
-        cells.groupBy("root", "row", "column").applyInArrow(_verified(threshold, tolerance), "node long, other long, links long"),
-        "verified-links",
-    )
-
-    classes = component_roots(checked.where("other is not null").select("node", "other"))
-    links = checked.groupBy("node").agg(F.sum("links").alias("near"))
+    checked, found = _compared(sets.select("root", "id"), sets.drop("root"), "root", threshold, tolerance, exact=True)
+    found = materialize(found, "verified-links")
+
+    classes = component_roots(found.select(F.col("id").alias("node"), "other"))
+    near = checked.where("near").join(sets.select("id", "copies"), "id")
+    near = near.join(near.groupBy("root").agg(F.sum("copies").alias("together")), "root")
+    links = found.select("id", "links").unionByName(near.select("id", (F.col("together") - F.col("copies")).alias("links")))
+    links = links.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("near"))
     of_set = (
         groups.join(classes, F.col("id") == classes["node"], "left")
         .join(links, F.col("id") == links["node"], "left")

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from groundtime.llm import near_duplicates
 from groundtime.llm.near_duplicates import _least_matches, near_duplicate_classes
 
 
@@ -59,6 +60,27 @@ def test_matches_brute_force(spark, rows):
     assert result(near_duplicate_classes(frame)) == brute_force(rows)
 
 
+def test_groups_of_many_blocks(spark, rows, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 6)
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert result(near_duplicate_classes(frame)) == brute_force(rows)
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_edges_grow_with_a_group_and_not_with_its_square(spark, monkeypatch, exact):
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 20)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(400)]
+    sizes = []
+    for size in (200, 400):
+        frame = spark.createDataFrame([(i, varied(rng, base, 1)) for i in range(size)], "id long, text string")
+        prints = frame.mapInArrow(near_duplicates._fingerprints(5), near_duplicates._PRINT).selectExpr("doc_id id", "signature")
+        sets = frame.selectExpr("id", "1L root", "1L copies", "text").mapInArrow(near_duplicates._sets(5), "id long, root long, copies long, grams binary")
+        _, found = near_duplicates._compared(sets.select("root", "id"), sets.drop("root").join(prints, "id"), "root", 0.8, 1e-5, exact)
+        sizes.append(found.where("id != other").count())
+    assert sizes == [199, 399]
+
+
 def test_a_group_larger_than_a_block(spark):
     rng = random.Random(8)
     base = [f"w{i}" for i in range(400)]

@@ -694,6 +694,22 @@ def similar_past_events(spark: SparkSession, folder: str) -> DataFrame:
     return _f(Tables(spark, folder).stored_events)
 
 
+def suggest_root_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most probable root codes of each stored event that has none."""
+    from groundtime.plans.root_code_hints import suggest_root_codes as _f
+
+    t = Tables(spark, folder)
+    return _f(t.stored_events, t.event_code_links, t.root_codes)
+
+
+def assign_reports(spark: SparkSession, folder: str, days: int = 3) -> DataFrame:
+    """Each stored event with at most one interruption report, at most `days` days away."""
+    from groundtime.plans.assign_reports import assign_reports as _f
+
+    t = Tables(spark, folder)
+    return _f(t.stored_events, t.interruptions, days)
+
+
 def fleet_availability(spark: SparkSession, folder: str, as_of: _dt.datetime = REPORT_AS_OF) -> DataFrame:
     """Share of fleet hours out of service per operator and month, until `as_of`."""
     from groundtime.plans.analytics import fleet_availability as _f
@@ -744,6 +760,18 @@ def feed_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return _f(_resolve(_normalized(spark, folder), t.aircraft), t.feed_files, t.stored_events)
 
 
+def unsupported_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored events that no feed file on the share reports any more, with the reason."""
+    from groundtime.operators.store import resolve_aircraft as _resolve
+    from groundtime.plans.feed_quality import unsupported_events as _f
+    from groundtime.plans.ingest import file_rejects
+
+    t = Tables(spark, folder)
+    link = _linkage(spark, folder)
+    resolved = _resolve(_norm.normalize_all(link, _norm.fleet_allow_list(t.aircraft)), t.aircraft)
+    return _f(t.stored_events, resolved, t.feed_files, file_rejects(link.inputs))
+
+
 def review_round_trip_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Stored values that uploading the unedited review export would change."""
     from groundtime.operators.reconcile import review_round_trip_loss as _f

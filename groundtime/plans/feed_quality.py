@@ -169,3 +169,22 @@ def feed_corrections(reports: DataFrame, listing: DataFrame, events: DataFrame)
     same["downtime_hours"] = F.coalesce(F.abs(F.col("downtime_hours") - F.col("r.new.downtime_hours")) <= 0.01, F.lit(False))
     differing = [F.when(~same[c], F.col(f"r.new.{c}")).alias(c) for c in values]
     return both.select("id", "r.source_file", "r.row_idx", *differing).dropna("all", subset=values)
+
+
+def unsupported_events(events: DataFrame, resolved: DataFrame, files: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Stored events that no row of any feed file reports any more, each with the reason.
+
+    `resolved` holds the rows of all files with their aircraft; a row supports
+    the event of its aircraft, start date and start time. An event without one
+    of these has no support. `rejects` lists the files that give no rows.
+    """
+    supported = resolved.select(*EVENT_KEY).dropna().distinct()
+    left = events.select("id", "source_file", *EVENT_KEY).join(supported, EVENT_KEY, "left_anti").select("id", "source_file")
+    state = files.select(F.col("path").alias("source_file")).distinct().join(
+        rejects.select("source_file", F.lit(True).alias("rejected")).distinct(), "source_file", "left"
+    ).select("source_file", F.coalesce("rejected", F.lit(False)).alias("rejected"))
+    reason = (
+        F.when(F.col("source_file").isNull(), "no source").when(F.col("rejected").isNull(), "file missing")
+        .when(F.col("rejected"), "file rejected").otherwise("not listed")
+    )
+    return left.join(state, "source_file", "left").select("id", "source_file", reason.alias("reason"))

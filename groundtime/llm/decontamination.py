@@ -5,23 +5,27 @@ words between them, so a replaced word spoils only the masks that look at it.
 The four masks find every run of 15 aligned words with up to three replaced.
 Seeds of documents pass a Bloom filter of the benchmark's seeds, which has a
 fixed size, and those left join the benchmark's seeds. Around each hit the two
-texts are aligned and compared word by word.
+texts are aligned and compared word by word. An item too short for a mask has
+one seed, the hash of all its words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundtime.llm.words import mix, split_words
+from groundtime.llm.words import Words, mix, split_words
 from groundtime.session import materialize
 
 #: Word positions that each mask looks at.
 MASKS = ((0, 1, 2, 6, 7, 8), (0, 1, 2, 4, 7, 10), (0, 2, 3, 4, 6, 7), (0, 1, 3, 7, 9, 10))
+#: Numbers of words of the items that must be quoted whole, since not every mask fits in.
+SHORT_ITEMS = range(4, 11)
 #: Equal words an overlap needs, or this share of a short item's words.
 LEAST_WORDS = 13
 LEAST_SHARE = 0.8
@@ -46,6 +50,14 @@ def _seeds(hashes: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.ndarray, n
         yield at, mix(seed[at])
 
 
+def _whole_items(words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Position and hash of each text that is a short item."""
+    for size in SHORT_ITEMS:
+        at, seeds = words.windows(size, hashes)
+        whole = words.counts[words.text_of_word[at]] == size
+        yield at[whole], seeds[whole]
+
+
 def _room(words) -> np.ndarray:
     return np.repeat(words.first[1:], words.counts) - np.arange(len(words.starts))
 
@@ -60,7 +72,7 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in split_words(batch.column(1), True, _CHUNK_BYTES):
             hashes, room = words.hashes(), _room(words)
-            found = list(_seeds(hashes, room))
+            found = [*_seeds(hashes, room), *_whole_items(words, hashes)]
             at, seeds = (np.concatenate(part) for part in zip(*found, strict=True))
             text = words.text_of_word[at]
             for item in np.unique(text):
@@ -91,8 +103,8 @@ def _filter(items: DataFrame) -> np.ndarray:
     return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
 
 
-def _hits(filter_bits):
-    """Stretches of documents around seeds that pass the filter."""
+def _hits(filter_bits, sizes: list[int]):
+    """Stretches of documents around seeds that pass the filter; `sizes`: lengths of the short items."""
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = filter_bits.value
@@ -100,7 +112,7 @@ def _hits(filter_bits):
             for words in split_words(batch.column(1), True, _CHUNK_BYTES):
                 hashes, room = words.hashes(), _room(words)
                 places, seeds = [], []
-                for at, seed in _seeds(hashes, room):
+                for at, seed in chain(_seeds(hashes, room), (words.windows(size, hashes) for size in sizes)):
                     first, second = _bits(seed)
                     passed = np.flatnonzero(known[first])
                     passed = passed[known[second[passed]]]
@@ -170,10 +182,10 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     doc_id, item_id, first_word (its 0-based place in the document, at the
     longest stretch) and equal_words. Letter case and punctuation do not count.
 
-    Of items with equal words the smallest item_id stands for all. Items of
-    fewer than 9 to 11 words (the masks' lengths) are too short to be told
-    from ordinary text and match nothing; those of up to 16 words need four
-    fifths of their words. Null and empty texts match nothing. Rows that share a doc_id
+    Of items with equal words the smallest item_id stands for all. Items of 4 to
+    10 words match where they are quoted whole; shorter ones can't be told from
+    ordinary text and match nothing. Those of 11 to 16 words need four fifths of
+    their words. Null and empty texts match nothing. Rows that share a doc_id
     share their result; a null doc_id or item_id stays null in the result.
     """
     spark = documents.sparkSession
@@ -183,8 +195,9 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.groupBy("item_words").agg(F.min("item_id").alias("item_id"), *(F.first(c).alias(c) for c in ("seeds", "places", "bits")))
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
     known = spark.sparkContext.broadcast(_filter(items))
+    sizes = items.select(F.expr("octet_length(item_words) div 8").alias("size")).where(F.col("size").isin(*SHORT_ITEMS)).distinct().collect()
     stretches = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _hits(known), "doc_id long, start long, words binary, seeds array<long>, places array<int>"
+        _hits(known, [r.size for r in sizes]), "doc_id long, start long, words binary, seeds array<long>, places array<int>"
     )
     stretches = materialize(stretches.withColumn("stretch", F.monotonically_increasing_id()), "benchmark-hits")
 

@@ -28,8 +28,7 @@ def test_planted_passages_are_found_and_others_are_not(spark):
             part = list(items[number])
             for k in rng.sample(range(4, len(part) - 4), min(2, len(part) // 15)):
                 part[k] = "replaced"  # one or two words of the passage differ
-            if number < 5:
-                want.add((i, number, len(words)))
+            want.add((i, number, len(words)))
             words += part + [word() for _ in range(rng.randint(0, 9))]
         docs.append((i, ", ".join(words).title()))
     documents = spark.createDataFrame([*docs, (998, None), (999, "")], "doc_id long, text string").repartition(4)
@@ -47,3 +46,11 @@ def test_partial_passage_repeats_and_empty_tables(spark):
     assert got == {(1, 7, 3, 20), (None, 7, 0, 20)}
     assert benchmark_overlaps(documents.limit(0), benchmark).collect() == []
     assert benchmark_overlaps(documents, benchmark.limit(0)).collect() == []
+
+
+def test_short_items_match_where_quoted_whole(spark):
+    items = ["Why is the sky blue?", "name the largest moon of the planet saturn in one word", "two plus two", "a b c d e f g h"]
+    texts = ["so why is the Sky blue today", "why is the sea blue", "x name the largest moon of the planet saturn in one word", "two plus two is four", "a b c d e f g h", "a b c d e f g"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {tuple(r) for r in benchmark_overlaps(documents, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
+    assert got == {(0, 0, 1, 5), (2, 1, 1, 11), (4, 3, 0, 8)}

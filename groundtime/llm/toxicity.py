@@ -31,8 +31,11 @@ from groundtime.session import materialize
 TRAINING_DOCUMENTS = 4_000
 #: Words of clean documents used as negative examples at most.
 NEGATIVE_WORDS = 20_000
-_POSITIVE_WORDS = 200
-_LANDMARKS = 200
+#: Insults learned at most, and landmarks taken at most from each kind of example.
+POSITIVE_WORDS = 5_000
+_LANDMARKS = 500
+#: Share of the learned insults that may be ordinary words.
+_FALSE_SHARE = 0.05
 #: Times that ordinary words close to insults are looked for, and how many are taken.
 _HARD_ROUNDS = 2
 _HARD_WORDS = 1_000
@@ -175,18 +178,33 @@ def _word_counts(training: DataFrame) -> DataFrame:
     return seen.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("t"))
 
 
-def _tied_words(words: DataFrame) -> list[str]:
-    """Words that toxic documents hold far more often than chance would have it."""
+def _tied_words(words: DataFrame) -> tuple[list[str], float]:
+    """Words that toxic documents hold more often than chance would have it, the surest first.
+
+    Also returns the share of toxic documents up to which a word is ordinary.
+
+    The more such words there are, the less evidence each needs: the cut lets a
+    fixed share of them be ordinary words (the Benjamini-Hochberg rule).
+    """
     all_n, all_t, kinds = words.agg(F.sum("n"), F.sum("t"), F.count(F.lit(1))).first()
     if not all_t or all_t == all_n:
-        return []
+        return [], 0.0
     base, share = all_t / all_n, F.col("t") / F.col("n")
+    most = (1 + base) / 2
     clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - base))).otherwise(0.0)
     # Bound on the chance to see the word this often in toxic documents if it had no tie to them.
     evidence = F.col("n") * (share * F.log(share / base) + clean)
-    tied = words.where((F.col("t") > 0) & (share > (1 + base) / 2)).select("word", evidence.alias("evidence"))
-    best = tied.orderBy(F.desc("evidence"), "word").limit(_POSITIVE_WORDS).collect()
-    return [r.word for r in best if r.evidence > np.log(100 * kinds)] or [r.word for r in best[:10]]
+    tied = words.where((F.col("t") > 0) & (share > most)).select("word", evidence.alias("evidence"))
+    steps = tied.groupBy(F.floor(4 * F.col("evidence")).alias("step")).agg(F.count(F.lit(1)).alias("words"))
+    cut, found = None, 0
+    for row in steps.orderBy(F.desc("step")).collect():
+        found += row.words
+        if np.exp(-row.step / 4) * kinds <= _FALSE_SHARE * found:
+            cut = row.step / 4
+    if cut is None:
+        return [], most
+    learned = tied.where(F.col("evidence") >= cut).orderBy(F.desc("evidence"), "word").limit(POSITIVE_WORDS)
+    return [r.word for r in learned.collect()], most
 
 
 def _word_margins(model: ToxicityModel):
@@ -224,7 +242,8 @@ def train(documents: DataFrame, labels: DataFrame, documents_per_class: int = TR
 
     At most `documents_per_class` documents of each label are read, chosen by a
     hash of doc_id before any text is touched; rows without a text or a label
-    are left out. With one label only, all scores are that label's share.
+    are left out. With one label only, all scores are that label's share. Where no
+    word tells toxic documents from clean ones, all score below one half.
     """
     rows = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     classes = [sampled(rows.where(F.col("toxic") == label), "doc_id", documents_per_class) for label in (0, 1)]
@@ -233,20 +252,21 @@ def train(documents: DataFrame, labels: DataFrame, documents_per_class: int = TR
     training = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     training = materialize(training.select("text", "toxic").repartition(8), "training-documents")
     words = materialize(_word_counts(training), "training-words")
-    positive = _tied_words(words)
-    others = words.where("2 * t < n").select("word")
+    positive, most = _tied_words(words)
+    others = words.where(F.col("t") <= most * F.col("n")).select("word")
     negative = [r.word for r in others.orderBy(F.xxhash64("word"), "word").limit(NEGATIVE_WORDS).collect()]
     if not positive or not negative:
         share = training.agg(F.avg("toxic")).first()[0] or 0.0
+        share = share if share == 1 else min(share, 0.4)
         return ToxicityModel(np.zeros(_LETTERS**3), 0.0, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
-    half = _LANDMARKS // 2
-    model = _fit(positive, negative, [*positive[:half], *negative[:half]])
+    most = _LANDMARKS
+    model = _fit(positive, negative, [*positive[:most], *negative[:most]])
     hard: list[str] = []
     for _ in range(_HARD_ROUNDS):
         # The ordinary words that the machine takes for insults teach it the difference.
         closest = others.mapInArrow(_word_margins(model), "word string, margin double").where("margin > -0.5")
         hard = list(dict.fromkeys([*hard, *(r.word for r in closest.orderBy(F.desc("margin"), "word").limit(_HARD_WORDS).collect())]))
-        model = _fit(positive, [*hard, *negative[: max(1000, 2 * len(hard))]], [*positive[:half], *hard[:half], *negative[:half]])
+        model = _fit(positive, [*hard, *negative[: max(1000, 2 * len(hard))]], [*positive[:most], *hard[:most], *negative[:most]])
     tops = training.mapInArrow(_scored(model, True), training.selectExpr("*", "0D as toxicity").schema).select("toxic", "toxicity").toPandas()
     return _calibrated(model, tops["toxicity"].to_numpy(), tops["toxic"].to_numpy())
 

@@ -36,3 +36,23 @@ def test_one_label_and_empty_tables(spark):
     model = train(frame.drop("toxic"), frame.drop("text"))
     assert all(r.toxicity < 0.5 for r in with_toxicity(frame, model).collect())
     assert with_toxicity(frame.limit(0), train(frame.drop("toxic").limit(0), frame.drop("text").limit(0))).collect() == []
+
+
+def test_nothing_to_learn_leaves_documents_clean(spark):
+    rng = random.Random(4)
+    frame = spark.createDataFrame([(i, sentence(rng, 0), i % 2) for i in range(200)], "doc_id long, text string, toxic int")
+    model = train(frame.drop("toxic"), frame.drop("text"))
+    assert all(r.toxicity < 0.5 for r in with_toxicity(frame, model).collect())
+
+
+def test_many_rare_insults_are_learned(spark):
+    rng = random.Random(6)
+    made_up = lambda: "".join(rng.choice("abdegiklmnoprstu") for _ in range(8))
+    insults, words = [made_up() for _ in range(250)], [made_up() for _ in range(300)]
+    rows = [(i, " ".join([*rng.choices(words, k=30), *(rng.sample(insults, 2) if i % 2 else [])]), i % 2) for i in range(3600)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(8)
+    model = train(frame.drop("toxic"), frame.drop("text"))
+    single = spark.createDataFrame([*((w, 1) for w in insults), *((w, 0) for w in words)], "text string, toxic int")
+    out = with_toxicity(single, model).toPandas()
+    found = out[out.toxicity >= 0.5].toxic
+    assert found.sum() >= 0.8 * len(insults) and (found == 0).sum() <= 0.02 * len(words)

@@ -32,8 +32,8 @@ TRAINING_DOCUMENTS = 4_000
 #: Words of clean documents used as negative examples at most.
 NEGATIVE_WORDS = 20_000
 #: Insults learned at most, and landmarks taken at most from each kind of example.
-POSITIVE_WORDS = 5_000
-_LANDMARKS = 500
+POSITIVE_WORDS = 2_000
+_LANDMARKS = 300
 #: Share of the learned insults that may be ordinary words.
 _FALSE_SHARE = 0.05
 #: Times that ordinary words close to insults are looked for, and how many are taken.
@@ -136,7 +136,8 @@ def _margins(words: Words, triples: np.ndarray, bias: float) -> tuple[np.ndarray
 
 def _separate(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, cost: float = 30.0) -> np.ndarray:
     """Linear support vector machine with squared hinge loss, by Newton steps."""
-    rows = np.hstack([features, np.ones((len(features), 1))])
+    rows = np.hstack([features, np.ones((len(features), 1), features.dtype)])
+    labels, weights = labels.astype(features.dtype), weights.astype(features.dtype)
     beta = np.zeros(rows.shape[1])
     ridge = np.eye(rows.shape[1])
     ridge[-1, -1] = 1e-6
@@ -228,13 +229,14 @@ def _fit(positive: list[str], negative: list[str], marks: list[str]) -> Toxicity
     landmarks = _vectors(marks)
     value, vector = np.linalg.eigh(landmarks @ landmarks.T)
     kept = value > 1e-4 * value[-1]
-    root = vector[:, kept] / np.sqrt(value[kept])
+    root = (vector[:, kept] / np.sqrt(value[kept])).astype(np.float32)
     examples = [*positive, *negative]
-    features = np.vstack([_vectors(examples[k : k + 1000]) @ landmarks.T for k in range(0, len(examples), 1000)]) @ root
+    features = np.vstack([_vectors(examples[k : k + 250]) @ landmarks.T @ root for k in range(0, len(examples), 250)])
     labels = np.where(np.arange(len(examples)) < len(positive), 1.0, -1.0)
     weights = np.where(labels > 0, 1000 / len(positive), 1000 / len(negative))
     beta = _separate(features, labels, weights)
-    return ToxicityModel(landmarks.T @ (root @ beta[:-1]), float(beta[-1]), 1.0, 0.0)
+    triples = landmarks.T @ (root @ beta[:-1]).astype(np.float32)
+    return ToxicityModel(triples.astype(float), float(beta[-1]), 1.0, 0.0)
 
 
 def train(documents: DataFrame, labels: DataFrame, documents_per_class: int = TRAINING_DOCUMENTS) -> ToxicityModel:

@@ -786,11 +786,11 @@ def review_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return _f(_typed(spark, folder), Tables(spark, folder).stored_events)
 
 
-def rebuild_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The event store that monthly ingestion runs over the whole file share leave."""
+def rebuild_store(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The event store that monthly ingestion runs over the whole file share leave; `ingest_feeds` can continue from `state`."""
     from groundtime.plans.ingest import IngestParams, rebuild_store as _f
 
-    return _f(_ingest_sources(spark, folder), IngestParams(since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF))
+    return _f(_ingest_sources(spark, folder), IngestParams(since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF), state)
 
 
 NORDIC = FeedSpec(

@@ -16,7 +16,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,12 +27,13 @@ from groundtime.operators.store import (
     CANDIDATE_ORDER,
     EVENT_KEY,
     UNKNOWN_REGISTRATION,
+    event_id,
     insert_records,
     resolve_aircraft,
 )
 from groundtime.plans.normalize import fleet_allow_list, normalize_all
 from groundtime.plans.review import KEEP_SPACES
-from groundtime.session import materialize, read_if_written
+from groundtime.session import fresh_dir, materialize, read_if_written
 from groundtime.sources import listing as L
 
 INSERTED = "inserted"
@@ -95,6 +96,14 @@ def file_rejects(inputs: FeedInputs) -> DataFrame:
     return no_feed.unionByName(unreadable).unionByName(failing)
 
 
+def all_rejects(inputs: FeedInputs, resolved: DataFrame) -> DataFrame:
+    """(source_file, error) for files that give no rows, and for those that name an unknown aircraft."""
+    unknown = resolved.where(F.col("aircraft_id").isNull()).select(
+        "source_file", F.lit(UNKNOWN_REGISTRATION).alias("error")
+    )
+    return file_rejects(inputs).unionByName(unknown).distinct()
+
+
 def plan_candidates(src: IngestSources, params: IngestParams) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(rows to insert, rejects, candidate files) of one run."""
     markers = [(spec.marker, spec.feed) for spec in params.added_feeds]
@@ -104,11 +113,7 @@ def plan_candidates(src: IngestSources, params: IngestParams) -> tuple[DataFrame
     link = Linkage(inputs, src.interruptions, params.operator_codes or DEFAULT_OPERATOR_CODES)
     allow = params.belavia_allow if params.belavia_allow is not None else fleet_allow_list(src.aircraft)
     resolved = materialize(resolve_aircraft(normalize_all(link, allow), src.aircraft), "resolved")
-    unknown = resolved.where(F.col("aircraft_id").isNull()).select(
-        "source_file", F.lit(UNKNOWN_REGISTRATION).alias("error")
-    )
-    rejects = file_rejects(inputs).unionByName(unknown).distinct()
-    return resolved.where(F.col("in_scope")), rejects, candidates
+    return resolved.where(F.col("in_scope")), all_rejects(inputs, resolved), candidates
 
 
 def outcome_rows(outcomes: DataFrame) -> DataFrame:
@@ -120,7 +125,7 @@ def outcome_rows(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def new_events(outcomes: DataFrame, run_time: _dt.datetime, *more: str) -> DataFrame:
+def new_events(outcomes: DataFrame, run_time: _dt.datetime | Column, *more: str) -> DataFrame:
     """Event-store rows for the successful inserts, with `more` columns of theirs."""
     stamp = F.lit(run_time).cast("timestamp_ntz")
     return outcomes.where(F.col("success")).select(
@@ -214,15 +219,20 @@ def read_dead_letter(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REJECT_SCHEMA).options(**DEAD_LETTER_FORM, multiLine="true", nullValue="\0").csv(path)
 
 
-def rebuild_store(src: IngestSources, params: IngestParams) -> DataFrame:
+def rebuild_store(src: IngestSources, params: IngestParams, state: str | None = None) -> DataFrame:
     """The event store that monthly runs over the whole file share would have left.
 
     A run on the first of each month takes the files modified by then, up to
-    those of the month after it. What a file gives does not change from run to
-    run, so a retried reject adds nothing, and an event is what its first run
-    stored. Hence all files are normalized at once, each with the time of its
-    first run, and the first row of each event is kept.
+    those of the month after it, and retries what the run before it rejected.
+    What a file gives does not change from run to run, so a retried reject adds
+    nothing, and an event is what its first run stored. Hence all files are
+    normalized at once, each with the time of its first run, and the first row
+    of each event is kept.
+
+    The runs' events, ledger and last reject list go to the state folder, a new
+    one by default, so that `run_ingest` can continue from there.
     """
+    spark = src.listing.sparkSession
     month = lambda c: F.trunc(F.to_date(c), "month")
     low, high = src.listing.agg(F.add_months(month(F.min("modified_at")), 1), F.add_months(month(F.max("modified_at")), 1)).first()
     modified = src.listing.groupBy("path").agg(F.min("modified_at").alias("modified_at"))
@@ -232,13 +242,51 @@ def rebuild_store(src: IngestSources, params: IngestParams) -> DataFrame:
     runs = files.select("path", run.cast("timestamp_ntz").alias("run_at")).where(F.col("run_at") <= F.lit(high).cast("timestamp_ntz"))
     runs = materialize(runs, "rebuild-files")
 
-    link = Linkage(FeedInputs(src.listing, src.cells, files=runs), src.interruptions, params.operator_codes)
+    inputs = FeedInputs(src.listing, src.cells, files=runs)
+    link = Linkage(inputs, src.interruptions, params.operator_codes)
     allow = params.belavia_allow if params.belavia_allow is not None else fleet_allow_list(src.aircraft)
-    rows = resolve_aircraft(normalize_all(link, allow), src.aircraft).where("in_scope")
-    rows = rows.join(runs.withColumnRenamed("path", "source_file"), "source_file")
+    resolved = materialize(resolve_aircraft(normalize_all(link, allow), src.aircraft), "rebuild-rows")
+    taken = runs.withColumnRenamed("path", "source_file")
+    rows = resolved.where("in_scope").join(taken, "source_file")
     columns = ["run_at", "aircraft_id", "operator", *CANONICAL_COLUMNS, *BREAKDOWN_COLUMNS]
     started = F.col("start_date").isNotNull() & F.col("start_time").isNotNull()
     event = [F.when(started, F.col(c)).alias(f"_{c}") for c in EVENT_KEY]
     event += [F.when(~started, F.col(c)).alias(f"_{c}") for c in ("source_file", "row_idx")]
     first = rows.groupBy(*event).agg(F.min_by(F.struct(*columns), F.struct("run_at", *CANDIDATE_ORDER)).alias("e"))
-    return first.select("e.*")
+    store = materialize(first.select("e.*"), "rebuilt-store")
+    if high is not None:
+        rejects = materialize(all_rejects(inputs, resolved).join(taken, "source_file"), "rebuild-rejects")
+        _write_runs(store, rejects, runs, low, high, state or fresh_dir(spark, "rebuilt"))
+    return store
+
+
+def _write_runs(store: DataFrame, rejects: DataFrame, files: DataFrame, low: _dt.date, high: _dt.date, state: str) -> None:
+    """Leave a state folder as monthly runs from `low` to `high` would have.
+
+    The runs' names begin with the present time, so a later run follows them.
+    """
+    spark = store.sparkSession
+    prefix = f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-"
+    named = lambda rows, at: rows.withColumn("run", F.concat(F.lit(prefix), F.date_format(at, "yyyyMM")))
+    until = lambda day: F.sequence(day, F.lit(high), F.expr("INTERVAL 1 MONTH")).cast("array<timestamp_ntz>")
+
+    inserted = named(store.withColumns({"id": event_id(), "success": F.lit(True)}), "run_at")
+    new_events(inserted, F.col("run_at"), "run").write.mode("errorifexists").partitionBy("run").parquet(f"{state}/stored_events")
+    last = f"{state}/dead_letter/run={prefix}{high:%Y%m}"
+    rejects.select(*REJECT_SCHEMA.names).distinct().write.mode("errorifexists").options(**DEAD_LETTER_FORM).csv(last)
+
+    failed = rejects.select(F.col("source_file").alias("path"), F.lit(True).alias("failed")).distinct()
+    taken = F.when(F.col("failed"), until(F.to_date("run_at"))).otherwise(F.array("run_at"))
+    seen = files.join(failed, "path", "left").select(
+        F.lit("seen").alias("entry_kind"), fold_ledger_name(F.col("path")).alias("file_name"), F.lit(None).cast("string").alias("message"),
+        F.explode(taken).alias("logged_at"),
+    )
+    first_reject = F.lit(rejects.agg(F.min("run_at")).first()[0]).cast("timestamp_ntz")
+    months = spark.range(1).select(F.explode(until(F.lit(low))).alias("logged_at"))
+    growing = store.select(F.col("run_at").alias("logged_at"), F.lit(True).alias("grew")).distinct()
+    status = F.when(F.col("logged_at") >= first_reject, STATUS_FAILED).when(F.col("grew"), STATUS_SENT).otherwise(STATUS_UP_TO_DATE)
+    finished = months.join(growing, "logged_at", "left").select(
+        F.lit("run").alias("entry_kind"), F.lit(None).cast("string").alias("file_name"), status.alias("message"), "logged_at"
+    )
+    ledger = named(seen.unionByName(finished), "logged_at").repartition("run")
+    ledger.write.mode("errorifexists").partitionBy("run").parquet(f"{state}/file_log")

@@ -128,3 +128,28 @@ def test_the_rebuilt_store_keeps_what_each_first_run_stored(spark, sources):
     changed = F.when(F.col("path") == b, F.lit(dt.datetime(2024, 5, 3)).cast("timestamp_ntz")).otherwise(F.col("modified_at"))
     later = replace(sources, listing=sources.listing.withColumn("modified_at", changed))
     assert stored(later) == [(6, a, 1, "Belavia", "late report"), (6, b, 2, "Belavia", "other")]
+
+
+def test_ingestion_continues_from_a_rebuilt_store(spark, sources, tmp_path):
+    """The ledger names each run's files, rejected ones in every later run too; running again adds nothing."""
+    state, (a, b, c) = str(tmp_path / "rebuilt"), (path(4, "a"), path(4, "b"), path(3, "c"))
+    changed = F.when(F.col("path") == b, F.lit(dt.datetime(2024, 6, 3)).cast("timestamp_ntz")).otherwise(F.col("modified_at"))
+    src = replace(sources, listing=sources.listing.withColumn("modified_at", changed))
+    assert rebuild_store(src, PARAMS, state).count() == 2
+    log = spark.read.parquet(f"{state}/file_log").where("entry_kind = 'seen'").collect()
+    assert sorted((r.logged_at.month, r.file_name) for r in log) == [(5, c), (6, c), (6, a), (7, c), (7, b)]
+    runs = spark.read.parquet(f"{state}/file_log").where("entry_kind = 'run'").orderBy("run").collect()
+    assert [(r.logged_at.month, r.message) for r in runs] == [(m, "FAILED") for m in (5, 6, 7)]
+    events = spark.read.parquet(f"{state}/stored_events").orderBy("start_time").collect()
+    assert [(e.created_at.month, e.event_description) for e in events] == [(6, "late report"), (7, "other")]
+
+    again = run_ingest(spark, src, PARAMS, state)
+    assert {o for _, _, o in outcomes(spark.read.parquet(again.outcome_path))} == {"DUPLICATE_VALUE"}
+    retried = spark.read.parquet(again.ledger_path).where("entry_kind = 'seen'").collect()
+    assert c in {r.file_name for r in retried}
+
+    good = replace(sources, listing=sources.listing.where(F.col("path") == a))
+    rebuild_store(good, PARAMS, str(tmp_path / "good"))
+    runs = spark.read.parquet(str(tmp_path / "good" / "file_log")).where("entry_kind = 'run'").collect()
+    assert [(r.logged_at.month, r.message) for r in runs] == [(6, "SENT")]
+    assert rebuild_store(replace(sources, listing=sources.listing.where("false")), PARAMS).count() == 0

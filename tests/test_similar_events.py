@@ -1,6 +1,8 @@
 """Similar past events against a comparison of all pairs, on made-up descriptions."""
 
+import contextlib
 import datetime as dt
+import io
 import random
 import re
 
@@ -38,3 +40,31 @@ def test_equals_comparing_all_pairs(spark):
         found = {tuple(row) for row in similar_past_events(table, threshold).collect()}
         assert found == compared(rows, threshold) and len(found) > 50
     assert similar_past_events(table.where("false")).collect() == []
+
+
+def test_blocks_and_a_large_vocabulary_change_nothing(spark):
+    chance = random.Random(5)
+    rows = []
+    for k in range(300):
+        # Made-up words; every third description repeats most of an earlier one.
+        words = [f"w{chance.randrange(900)}" for _ in range(chance.randrange(3, 90))]
+        if k % 3 == 2:
+            words = rows[chance.randrange(k)][1].split()
+            words = words[: max(1, int(len(words) * chance.uniform(0.5, 1)))] + ["extra"]
+        rows.append((f"e{k:03}", " ".join(words), dt.date(2024, 1, chance.randrange(1, 20)), chance.choice([None, "reset"])))
+    table = spark.createDataFrame(rows, "id string, event_description string, start_date date, solution_description string")
+    expected = compared(rows, 0.6)
+    assert len(expected) > 20
+    for block_rows in (20, 1000):
+        assert {tuple(row) for row in similar_past_events(table, block_rows=block_rows).collect()} == expected
+
+
+def test_pairs_are_not_written_to_disk(spark):
+    table = spark.createDataFrame([("a", "pump leak", dt.date(2024, 1, 1), "x")], "id string, event_description string, start_date date, solution_description string")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        similar_past_events(table).explain()
+    plan = out.getvalue()
+    assert "Generate" not in plan
+    compared_in_place = plan[plan.index("MapInArrow") : plan.index("CartesianProduct")]
+    assert "Exchange" not in compared_in_place

@@ -35,8 +35,8 @@ DEPTH = 5
 _SEQUENCES = 200_000
 #: Sequences and words in the shared tables, and the greatest length of such a word.
 _SHARED_SEQUENCES, _SHARED_WORDS, _SHORT = 1 << 20, 1 << 17, 64
-#: Bytes of text that the second pass handles at once.
-_CHUNK_BYTES = 500_000
+#: Bytes of text handled at once, and counts that a task gathers before it sums them up.
+_CHUNK_BYTES, _GATHERED = 500_000, 4_000_000
 
 _BLANK = 0x20
 _INSIDE = np.ones(256, bool)
@@ -80,16 +80,28 @@ def _read(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray
 
 def _summed(keys: list, times: list) -> tuple[pa.Array, pa.Array]:
     """Distinct keys with the sum of their counts."""
-    table = pa.table({"key": pa.chunked_array(keys), "times": pa.chunked_array(times)}).group_by("key").aggregate([("times", "sum")])
+    table = pa.table({"key": pa.chunked_array(keys), "times": pa.chunked_array(times)}).group_by("key", use_threads=False).aggregate([("times", "sum")])
     return table["key"].combine_chunks(), table["times_sum"].combine_chunks()
 
 
+def _count_batches(keys: dict[str, list], times: dict[str, list]) -> Iterator[pa.RecordBatch]:
+    """Sum up the gathered counts, and empty the lists."""
+    for name, kind in (("word", pa.string()), ("sequence", pa.int64())):
+        if keys[name]:
+            key, learned = _summed(keys[name], times[name])
+            keys[name], times[name] = [], []
+            columns = {"word": pa.nulls(len(key), pa.string()), "sequence": pa.nulls(len(key), pa.int64())} | {name: key.cast(kind)}
+            yield pa.RecordBatch.from_pydict(columns | {"learned": learned})
+
+
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word and byte sequence of a batch occurs in its training texts."""
+    """How often each word and byte sequence occurs in the training texts, summed up for some texts at a time."""
     for batch in batches:
         keys: dict[str, list] = {"word": [], "sequence": []}
         times: dict[str, list] = {"word": [], "sequence": []}
-        for row, texts in text_chunks(batch["text"]):
+        for row, texts in text_chunks(batch["text"], _CHUNK_BYTES):
+            if sum(map(len, keys["sequence"])) > _GATHERED:
+                yield from _count_batches(keys, times)
             learned = batch["learned"].slice(row, len(texts)).to_numpy(zero_copy_only=False)
             words, first, sequences, begins = _read(texts)
             each = words.dictionary_encode()
@@ -100,11 +112,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 distinct, number = np.unique(part, return_counts=True)
                 keys["sequence"].append(pa.array(distinct.view(np.int64)))
                 times["sequence"].append(pa.array(number * counts))
-        for name, kind in (("word", pa.string()), ("sequence", pa.int64())):
-            if keys[name]:
-                key, learned = _summed(keys[name], times[name])
-                columns = {"word": pa.nulls(len(key), pa.string()), "sequence": pa.nulls(len(key), pa.int64())} | {name: key.cast(kind)}
-                yield pa.RecordBatch.from_pydict(columns | {"learned": learned})
+        yield from _count_batches(keys, times)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:

@@ -44,7 +44,8 @@ _APOSTROPHE = 0x27
 def _classes() -> np.ndarray:
     """Space, letter, number or other, for each code point."""
     table = np.full(0x110000, _OTHER, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    points = np.arange(0x110000, dtype="<u4")
+    every = points[(points < 0xD800) | (points >= 0xE000)].tobytes().decode("utf-32-le")
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
         for found in regex.finditer(pattern, every):
             table[ord(found[0][0]) : ord(found[0][-1]) + 1] = kind

@@ -43,6 +43,8 @@ _HARD_WORDS = 1_000
 _DECAY = 0.75
 _SPAN = 5
 _CHUNK_BYTES = 500_000
+#: Examples that a training step takes at a time.
+_BLOCK_ROWS = 1_000
 _LETTERS = 32
 #: A term's end counts as a letter; other signs only widen the gaps.
 _END, _OTHER = 26, -1
@@ -134,18 +136,25 @@ def _margins(words: Words, triples: np.ndarray, bias: float) -> tuple[np.ndarray
     return starts, np.add.reduceat(value, starts) / norms + bias
 
 
-def _separate(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, cost: float = 30.0) -> np.ndarray:
-    """Linear support vector machine with squared hinge loss, by Newton steps."""
-    rows = np.hstack([features, np.ones((len(features), 1), features.dtype)])
-    labels, weights = labels.astype(features.dtype), weights.astype(features.dtype)
-    beta = np.zeros(rows.shape[1])
+def _separate(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, cost: float = 30.0) -> np.ndarray:
+    """Linear support vector machine with squared hinge loss, by Newton steps.
+
+    The last column of `rows` is 1, for the bias. Rows are taken in blocks, so
+    that no step needs a copy of them all.
+    """
+    blocks = [slice(k, k + _BLOCK_ROWS) for k in range(0, len(rows), _BLOCK_ROWS)]
     ridge = np.eye(rows.shape[1])
     ridge[-1, -1] = 1e-6
     active = np.ones(len(rows), bool)
     for _ in range(50):
-        chosen, weight = rows[active], weights[active, None]
-        beta = np.linalg.solve(ridge + cost * chosen.T @ (chosen * weight), cost * chosen.T @ (weight[:, 0] * labels[active]))
-        inside = labels * (rows @ beta) < 1
+        square, target = ridge.copy(), np.zeros(rows.shape[1])
+        for block in blocks:
+            chosen = rows[block][active[block]]
+            weighted = chosen * (cost * weights[block][active[block], None]).astype(rows.dtype)
+            square += chosen.T @ weighted
+            target += weighted.T @ labels[block][active[block]].astype(rows.dtype)
+        beta = np.linalg.solve(square, target)
+        inside = np.concatenate([labels[block] * (rows[block] @ beta) < 1 for block in blocks])
         if (inside == active).all():
             break
         active = inside
@@ -231,10 +240,12 @@ def _fit(positive: list[str], negative: list[str], marks: list[str]) -> Toxicity
     kept = value > 1e-4 * value[-1]
     root = (vector[:, kept] / np.sqrt(value[kept])).astype(np.float32)
     examples = [*positive, *negative]
-    features = np.vstack([_vectors(examples[k : k + 250]) @ landmarks.T @ root for k in range(0, len(examples), 250)])
+    rows = np.ones((len(examples), root.shape[1] + 1), np.float32)
+    for k in range(0, len(examples), 250):
+        rows[k : k + 250, :-1] = _vectors(examples[k : k + 250]) @ landmarks.T @ root
     labels = np.where(np.arange(len(examples)) < len(positive), 1.0, -1.0)
     weights = np.where(labels > 0, 1000 / len(positive), 1000 / len(negative))
-    beta = _separate(features, labels, weights)
+    beta = _separate(rows, labels, weights)
     triples = landmarks.T @ (root @ beta[:-1]).astype(np.float32)
     return ToxicityModel(triples.astype(float), float(beta[-1]), 1.0, 0.0)
 

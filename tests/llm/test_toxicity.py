@@ -1,6 +1,9 @@
 import random
+import tracemalloc
 
-from groundtime.llm.toxicity import train, with_toxicity
+import numpy as np
+
+from groundtime.llm.toxicity import _separate, train, with_toxicity
 
 INSULTS = ["idiot", "moron", "worthless", "scum"]
 
@@ -56,3 +59,16 @@ def test_many_rare_insults_are_learned(spark):
     out = with_toxicity(single, model).toPandas()
     found = out[out.toxicity >= 0.5].toxic
     assert found.sum() >= 0.8 * len(insults) and (found == 0).sum() <= 0.02 * len(words)
+
+
+def test_training_steps_copy_no_more_than_a_block_of_the_examples():
+    rng = np.random.default_rng(1)
+    rows = rng.normal(size=(20_000, 201)).astype(np.float32)
+    rows[:, -1] = 1
+    labels = np.where(rows[:, 0] + rows[:, 1] > 0.5, 1.0, -1.0)
+    tracemalloc.start()
+    beta = _separate(rows, labels, np.ones(len(rows)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ((rows @ beta > 0) == (labels > 0)).mean() > 0.99
+    assert peak < rows.nbytes / 2
